@@ -7,6 +7,8 @@ dataset each) and returns a lazy DataFrame.  Jobs that store results write
 them below the session's shared work folder (``spark.checkpoint.dir``).
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,8 +75,22 @@ def current_panel(spark, data_dir):
 
 
 def merge_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current panel: one row per product and date, latest upload winning."""
-    return current_panel(spark, data_dir)
+    """Upsert the feed into the stored current panel and return that panel.
+
+    The store lives below the session's work folder, one per input folder;
+    running the job again with the same feed leaves the panel unchanged.
+    """
+    from stockcast.plans.stores import store_root, upsert_panel
+    path = os.path.join(store_root(spark, data_dir), "panel")
+    return upsert_panel(spark, feed_table(spark, data_dir), path)
+
+
+def select_series(spark: SparkSession, data_dir: str, products=None) -> DataFrame:
+    """Current panel rows of the listed products (every product when none are listed)."""
+    panel = current_panel(spark, data_dir)
+    if products is None:
+        return panel
+    return feed.select_series(panel, products)
 
 
 def validate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +249,13 @@ def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest saved blend weight per product."""
+    """Latest saved blend weight per product, upserted into the stored weights."""
+    from stockcast.plans.stores import store_root, upsert_blend_weights
+    path = os.path.join(store_root(spark, data_dir), "blend_weights")
+    return upsert_blend_weights(spark, load_table(spark, data_dir, "blend_weights"), path)
+
+
+def latest_blend_weights(spark, data_dir):
     return blend.current_blend_weights(load_table(spark, data_dir, "blend_weights"))
 
 
@@ -245,7 +267,7 @@ def blend_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def blend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree and additive forecasts blended with the stored weights."""
     return blend.blend_forecast(clean_forecasts(spark, data_dir),
-                                current_blend_weights(spark, data_dir))
+                                latest_blend_weights(spark, data_dir))
 
 
 # -- feature importance ----------------------------------------------------

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from stockcast.plans import batch
+from stockcast.plans import batch, reports, streams
 from tests.compare import assert_same_rows, duckdb_result
 
 SQL_DIR = os.path.join(os.path.dirname(batch.__file__), "sql")
@@ -21,7 +21,7 @@ NAMES = sorted(os.path.splitext(os.path.basename(p))[0]
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, sf001, name):
-    job = getattr(batch, name)
+    job = next(getattr(m, name) for m in (batch, reports, streams) if hasattr(m, name))
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
         sql = fh.read()
     got = job(spark, sf001).toPandas()
