@@ -1,0 +1,108 @@
+"""Boosted trees per series on the 24 feature columns."""
+
+import json
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stockcast import schemas, settings
+from stockcast.forecasting import kernels_trees
+from stockcast.forecasting.common import (by_series, failed_row, model_row, models_frame,
+                                          ok_models, param, series_seed)
+
+MODEL = "gbt"
+PREDICTION_SCHEMA = "product string, date date, prediction double"
+
+
+def pack(base, trees, gain_sum, split_cnt, max_depth):
+    n_trees = trees.shape[0]
+    return np.concatenate([[base, max_depth, n_trees, len(gain_sum)], gain_sum, split_cnt,
+                           trees.ravel()])
+
+
+def unpack(state):
+    state = np.asarray(state, float)
+    base, depth, n_trees, F = state[0], int(state[1]), int(state[2]), int(state[3])
+    gain_sum, split_cnt = state[4:4 + F], state[4 + F:4 + 2 * F]
+    n_nodes = 2 ** (depth + 1) - 1
+    trees = state[4 + 2 * F:].reshape(n_trees, 3, n_nodes)
+    return base, depth, trees, gain_sum, split_cnt
+
+
+def fit_kernel(X, y, params: dict, seed: int):
+    p = dict(settings.GBT_PARAMS)
+    p.update(params)
+    return kernels_trees.fit(
+        X, y, n_trees=int(p["n_trees"]), max_depth=int(p["max_depth"]),
+        learning_rate=float(p["learning_rate"]), subsample=float(p["subsample"]),
+        colsample=float(p["colsample"]), reg_alpha=float(p["reg_alpha"]),
+        reg_lambda=float(p["reg_lambda"]), min_child_weight=float(p["min_child_weight"]),
+        seed=seed)
+
+
+def gbt_fit(features: DataFrame, feature_cols=settings.FEATURE_COLUMNS, params: dict = None,
+            seed: int = settings.SEED) -> DataFrame:
+    """One model per product fitted on its ``is_train = 1`` rows, target demand."""
+    cols = list(feature_cols)
+    params = dict(params or {})
+    train = features.filter(F.col("is_train") == 1).select(
+        "product", "date", F.col("demand").cast("double").alias("demand"),
+        *[F.col(c).cast("double").alias(c) for c in cols])
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        product = pdf["product"].iloc[0]
+        last = pdf["date"].iloc[-1]
+        try:
+            base, trees, gs, sc = fit_kernel(pdf[cols].to_numpy(float), pdf["demand"].to_numpy(float),
+                                             params, series_seed(product, seed))
+            depth = int(params.get("max_depth", settings.GBT_PARAMS["max_depth"]))
+            meta = dict(settings.GBT_PARAMS, **params, features=cols, seed=seed)
+            return models_frame([model_row(product, MODEL, last, meta,
+                                           pack(base, trees, gs, sc, depth))])
+        except Exception as exc:
+            return models_frame([failed_row(product, MODEL, last, exc)])
+
+    return by_series(train).groupBy("product").applyInPandas(fit, schemas.MODELS)
+
+
+def gbt_predict(features: DataFrame, models: DataFrame,
+                feature_cols=settings.FEATURE_COLUMNS) -> DataFrame:
+    """Score ``is_train = 0`` rows with each product's model, floored at zero."""
+    cols = list(feature_cols)
+    test = features.filter(F.col("is_train") == 0).select(
+        "product", "date", *[F.col(c).cast("double").alias(c) for c in cols])
+
+    def score(key, model_pdf: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if model_pdf.empty or rows.empty:
+            return pd.DataFrame({"product": [], "date": [], "prediction": []})
+        base, depth, trees, _, _ = unpack(model_pdf["state"].iloc[0])
+        pred = kernels_trees.predict(base, trees, rows[cols].to_numpy(float), depth)
+        return pd.DataFrame({"product": rows["product"].to_numpy(), "date": rows["date"].to_numpy(),
+                             "prediction": np.clip(pred, 0, None)})
+
+    m = ok_models(models, MODEL).select("product", "state")
+    return m.groupBy("product").cogroup(test.groupBy("product")).applyInPandas(
+        score, PREDICTION_SCHEMA)
+
+
+def gbt_importance(models: DataFrame) -> DataFrame:
+    """Normalized mean-gain importance of every feature per product, with its rank."""
+
+    def explode(batches):
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                _, _, _, gs, sc = unpack(row.state)
+                names = json.loads(row.params["features"])
+                out.append(pd.DataFrame({"product": row.product, "feature": names,
+                                         "importance": kernels_trees.importance(gs, sc)}))
+            yield (pd.concat(out) if out else
+                   pd.DataFrame({"product": [], "feature": [], "importance": []}))
+
+    imp = ok_models(models, MODEL).mapInPandas(
+        explode, "product string, feature string, importance double")
+    w = Window.partitionBy("product").orderBy(F.col("importance").desc(), F.col("feature"))
+    return imp.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -1,0 +1,217 @@
+"""Two-layer LSTM regressor in NumPy (Hochreiter and Schmidhuber, 1997).
+
+Architecture: LSTM(units) returning sequences, dropout, LSTM(units / 2),
+dropout, dense(32, ReLU), dense(1).  Trained with Adam on mean squared
+error over mini-batches; training stops after ``patience`` epochs without
+a lower training loss and the best weights are restored.  Initialization
+(Glorot-uniform inputs, orthogonal recurrences, forget-gate bias 1) and
+all sampling come from one seeded generator, so a fit repeats exactly.
+"""
+
+import numpy as np
+
+# Single precision halves the cost of the gate nonlinearities, which
+# dominate training time; the fitted weights are widened to double on save.
+DTYPE = np.float32
+
+
+def _glorot(rng, fan_in, fan_out):
+    lim = np.sqrt(6.0 / (fan_in + fan_out))
+    return rng.uniform(-lim, lim, (fan_in, fan_out))
+
+
+def _orthogonal(rng, n, m):
+    a = rng.normal(size=(max(n, m), min(n, m)))
+    q, r = np.linalg.qr(a)
+    q = q * np.sign(np.diag(r))
+    return q if n >= m else q.T
+
+
+def init(rng, units=64, dense=32):
+    u1, u2 = units, max(units // 2, 1)
+    p = {}
+    for name, n_in, u in (("l1", 1, u1), ("l2", u1, u2)):
+        p[name + "W"] = _glorot(rng, n_in, 4 * u)
+        p[name + "U"] = np.hstack([_orthogonal(rng, u, u) for _ in range(4)])
+        b = np.zeros(4 * u)
+        b[u:2 * u] = 1.0
+        p[name + "b"] = b
+    p["d1W"] = _glorot(rng, u2, dense)
+    p["d1b"] = np.zeros(dense)
+    p["d2W"] = _glorot(rng, dense, 1)
+    p["d2b"] = np.zeros(1)
+    return {k: v.astype(DTYPE) for k, v in p.items()}
+
+
+def _sig(x):
+    return 0.5 * (1.0 + np.tanh(0.5 * x))
+
+
+def _lstm_forward(x, W, U, b):
+    B, T, _ = x.shape
+    u = U.shape[0]
+    xw = (x.reshape(B * T, -1) @ W).reshape(B, T, -1) + b
+    h = np.zeros((B, u), DTYPE)
+    c = np.zeros((B, u), DTYPE)
+    hs = np.zeros((B, T, u), DTYPE)
+    hprev = np.zeros((B, T, u), DTYPE)
+    gates = np.zeros((B, T, 4 * u), DTYPE)
+    cs = np.zeros((B, T + 1, u), DTYPE)
+    tcs = np.zeros((B, T, u), DTYPE)
+    for t in range(T):
+        hprev[:, t] = h
+        z = xw[:, t] + h @ U
+        a = _sig(z)
+        g = np.tanh(z[:, 2 * u:3 * u])
+        a[:, 2 * u:3 * u] = g
+        c = a[:, u:2 * u] * c + a[:, :u] * g
+        tc = np.tanh(c)
+        h = a[:, 3 * u:] * tc
+        gates[:, t] = a
+        cs[:, t + 1] = c
+        tcs[:, t] = tc
+        hs[:, t] = h
+    return hs, (x, hprev, gates, cs, tcs)
+
+
+def _lstm_backward(dhs, cache, W, U):
+    x, hprev, gates, cs, tcs = cache
+    B, T, u = dhs.shape
+    dz_all = np.zeros((B, T, 4 * u), DTYPE)
+    dh_next = np.zeros((B, u), DTYPE)
+    dc_next = np.zeros((B, u), DTYPE)
+    UT = U.T
+    for t in reversed(range(T)):
+        a = gates[:, t]
+        i, f, g, o = a[:, :u], a[:, u:2 * u], a[:, 2 * u:3 * u], a[:, 3 * u:]
+        tc = tcs[:, t]
+        dh = dhs[:, t] + dh_next
+        dc = dc_next + dh * o * (1 - tc * tc)
+        dz = dz_all[:, t]
+        dz[:, :u] = dc * g * i * (1 - i)
+        dz[:, u:2 * u] = dc * cs[:, t] * f * (1 - f)
+        dz[:, 2 * u:3 * u] = dc * i * (1 - g * g)
+        dz[:, 3 * u:] = dh * tc * o * (1 - o)
+        dh_next = dz @ UT
+        dc_next = dc * f
+    flat_dz = dz_all.reshape(B * T, -1)
+    dW = x.reshape(B * T, -1).T @ flat_dz
+    dU = hprev.reshape(B * T, -1).T @ flat_dz
+    db = flat_dz.sum(0)
+    dx = (flat_dz @ W.T).reshape(B, T, -1)
+    return dx, dW, dU, db
+
+
+def forward(p, x, rng=None, dropout=0.0):
+    """Predictions for windows ``x`` of shape (batch, steps, 1)."""
+    h1, c1 = _lstm_forward(x, p["l1W"], p["l1U"], p["l1b"])
+    m1 = None
+    if rng is not None and dropout > 0:
+        m1 = ((rng.random(h1.shape) >= dropout) / (1 - dropout)).astype(DTYPE)
+        h1 = h1 * m1
+    h2s, c2 = _lstm_forward(h1, p["l2W"], p["l2U"], p["l2b"])
+    h2 = h2s[:, -1, :]
+    m2 = None
+    if rng is not None and dropout > 0:
+        m2 = ((rng.random(h2.shape) >= dropout) / (1 - dropout)).astype(DTYPE)
+        h2 = h2 * m2
+    a1 = h2 @ p["d1W"] + p["d1b"]
+    r1 = np.maximum(a1, 0)
+    out = r1 @ p["d2W"] + p["d2b"]
+    return out[:, 0], (h1, m1, c1, h2s, h2, m2, c2, a1, r1)
+
+
+def _grads(p, x, y, rng, dropout):
+    pred, (h1, m1, c1, h2s, h2, m2, c2, a1, r1) = forward(p, x, rng, dropout)
+    n = len(y)
+    d_out = ((2.0 / n) * (pred - y)[:, None]).astype(DTYPE)
+    g = {"d2W": r1.T @ d_out, "d2b": d_out.sum(0)}
+    dr1 = d_out @ p["d2W"].T
+    da1 = dr1 * (a1 > 0)
+    g["d1W"] = h2.T @ da1
+    g["d1b"] = da1.sum(0)
+    dh2 = da1 @ p["d1W"].T
+    if m2 is not None:
+        dh2 = dh2 * m2
+    dh2s = np.zeros_like(h2s)
+    dh2s[:, -1, :] = dh2
+    dh1, g["l2W"], g["l2U"], g["l2b"] = _lstm_backward(dh2s, c2, p["l2W"], p["l2U"])
+    if m1 is not None:
+        dh1 = dh1 * m1
+    _, g["l1W"], g["l1U"], g["l1b"] = _lstm_backward(dh1, c1, p["l1W"], p["l1U"])
+    return float(np.mean((pred - y) ** 2)), g
+
+
+def train(windows, labels, units=64, epochs=50, batch_size=32, dropout=0.2, patience=10,
+          lr=1e-3, seed=42):
+    """Fit on windows (n, steps) of scaled values; returns (params, losses)."""
+    rng = np.random.default_rng(seed)
+    X = np.asarray(windows, DTYPE)[:, :, None]
+    y = np.asarray(labels, DTYPE)
+    p = init(rng, units)
+    m = {k: np.zeros_like(v) for k, v in p.items()}
+    v = {k: np.zeros_like(v_) for k, v_ in p.items()}
+    b1, b2, eps, step = 0.9, 0.999, 1e-7, 0
+    best, best_loss, wait, losses = None, np.inf, 0, []
+    for _ in range(epochs):
+        order = rng.permutation(len(y))
+        total = 0.0
+        for s in range(0, len(y), batch_size):
+            idx = order[s:s + batch_size]
+            loss, g = _grads(p, X[idx], y[idx], rng, dropout)
+            total += loss * len(idx)
+            step += 1
+            for k in p:
+                m[k] = b1 * m[k] + (1 - b1) * g[k]
+                v[k] = b2 * v[k] + (1 - b2) * g[k] ** 2
+                mh = m[k] / (1 - b1 ** step)
+                vh = v[k] / (1 - b2 ** step)
+                p[k] = (p[k] - lr * mh / (np.sqrt(vh) + eps)).astype(DTYPE)
+        epoch_loss = float(total) / max(len(y), 1)
+        losses.append(epoch_loss)
+        if epoch_loss < best_loss:
+            best_loss, wait = epoch_loss, 0
+            best = {k: val.copy() for k, val in p.items()}
+        else:
+            wait += 1
+            if wait >= patience:
+                break
+    return (best if best is not None else p), losses
+
+
+KEYS = ("l1W", "l1U", "l1b", "l2W", "l2U", "l2b", "d1W", "d1b", "d2W", "d2b")
+
+
+def pack(p):
+    return np.concatenate([p[k].ravel().astype(float) for k in KEYS])
+
+
+def unpack(flat, units=64, dense=32):
+    u1, u2 = units, max(units // 2, 1)
+    shapes = {"l1W": (1, 4 * u1), "l1U": (u1, 4 * u1), "l1b": (4 * u1,),
+              "l2W": (u1, 4 * u2), "l2U": (u2, 4 * u2), "l2b": (4 * u2,),
+              "d1W": (u2, dense), "d1b": (dense,), "d2W": (dense, 1), "d2b": (1,)}
+    out, pos = {}, 0
+    for k in KEYS:
+        size = int(np.prod(shapes[k]))
+        out[k] = np.asarray(flat[pos:pos + size], DTYPE).reshape(shapes[k])
+        pos += size
+    return out
+
+
+def predict(p, windows):
+    x = np.asarray(windows, DTYPE)
+    if x.ndim == 2:
+        x = x[:, :, None]
+    return forward(p, x)[0].astype(float)
+
+
+def recursive(p, last_window, steps):
+    """Feed each unclipped output back as the newest input for ``steps`` steps."""
+    win = list(np.asarray(last_window, float))
+    out = []
+    for _ in range(int(steps)):
+        val = float(predict(p, np.array([win]))[0])
+        out.append(val)
+        win = win[1:] + [val]
+    return np.array(out)

@@ -1,0 +1,142 @@
+"""Gradient-boosted regression trees on histograms (squared error).
+
+Each feature is cut into at most ``MAX_BINS`` quantile bins once; trees
+then grow level by level, and every level's split search is one
+``bincount`` of gradient sums over (node, feature, bin).  Split gain,
+leaf weights, the L1/L2 leaf penalties and the minimum child weight follow
+the regularized objective of Chen and Guestrin (2016).  Rows and columns are
+sampled per tree from a seeded generator, so a fit repeats exactly.
+
+Trees are stored in a complete binary layout of depth D: node i has
+children 2i+1 and 2i+2; each node holds (feature, threshold, value), with
+feature -1 marking a leaf.
+"""
+
+import numpy as np
+
+MAX_BINS = 64
+
+
+def _bin_edges(X):
+    edges = []
+    for j in range(X.shape[1]):
+        col = X[:, j]
+        qs = np.unique(np.quantile(col, np.linspace(0, 1, MAX_BINS + 1)[1:-1]))
+        edges.append(qs)
+    return edges
+
+
+def _soft(g, alpha):
+    return np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0)
+
+
+def fit(X, y, n_trees=500, max_depth=6, learning_rate=0.05, subsample=0.8, colsample=0.8,
+        reg_alpha=0.0, reg_lambda=1.0, min_child_weight=1.0, seed=42):
+    """Fit the ensemble; returns (base, trees array, gain per feature, split count per feature)."""
+    X = np.asarray(X, float)
+    y = np.asarray(y, float)
+    n, F = X.shape
+    rng = np.random.default_rng(seed)
+    edges = _bin_edges(X)
+    B = MAX_BINS
+    n_edges = np.array([len(e) for e in edges])
+    thresholds = np.full((F, B), np.inf)
+    for j, e in enumerate(edges):
+        thresholds[j, :len(e)] = e
+    bins = np.column_stack([np.searchsorted(edges[j], X[:, j], side="left") for j in range(F)])
+    n_nodes = 2 ** (max_depth + 1) - 1
+    trees = np.zeros((n_trees, 3, n_nodes))
+    trees[:, 0, :] = -1.0
+    base = float(np.mean(y)) if n else 0.0
+    pred = np.full(n, base)
+    gain_sum = np.zeros(F)
+    split_cnt = np.zeros(F)
+    n_rows = max(1, int(round(subsample * n)))
+    n_cols = max(1, int(round(colsample * F)))
+    for t in range(n_trees):
+        rows = np.sort(rng.choice(n, n_rows, replace=False)) if n_rows < n else np.arange(n)
+        cols = np.sort(rng.choice(F, n_cols, replace=False)) if n_cols < F else np.arange(F)
+        n_c = len(cols)
+        g = pred[rows] - y[rows]
+        node = np.zeros(len(rows), dtype=np.int64)
+        tree = trees[t]
+        sub_bins = bins[np.ix_(rows, cols)]
+        col_offsets = np.arange(n_c)[None, :] * B
+        for depth in range(max_depth + 1):
+            # Only nodes that still hold rows are grown; rows of a node that
+            # stops splitting leave the loop, and prediction stops there too.
+            ids, local = np.unique(node, return_inverse=True)
+            width = len(ids)
+            G = np.bincount(local, weights=g, minlength=width)
+            H = np.bincount(local, minlength=width).astype(float)
+            Gs = _soft(G, reg_alpha) if reg_alpha > 0 else G
+            tree[2, ids] = -Gs / (H + reg_lambda) * learning_rate
+            if depth == max_depth:
+                break
+            idx = (local[:, None] * (n_c * B) + col_offsets + sub_bins).ravel()
+            size = width * n_c * B
+            gh = np.bincount(idx, weights=np.repeat(g, n_c), minlength=size)
+            hh = np.bincount(idx, minlength=size).astype(float)
+            GL = np.cumsum(gh.reshape(width, n_c, B), axis=2)
+            HL = np.cumsum(hh.reshape(width, n_c, B), axis=2)
+            GR = G[:, None, None] - GL
+            HR = H[:, None, None] - HL
+            if reg_alpha > 0:
+                GLs, GRs = _soft(GL, reg_alpha), _soft(GR, reg_alpha)
+            else:
+                GLs, GRs = GL, GR
+            gain = 0.5 * (GLs ** 2 / (HL + reg_lambda) + GRs ** 2 / (HR + reg_lambda)
+                          - (Gs ** 2 / (H + reg_lambda))[:, None, None])
+            gain = np.where((HL >= min_child_weight) & (HR >= min_child_weight), gain, -np.inf)
+            flat = gain.reshape(width, -1)
+            best = np.argmax(flat, axis=1)
+            best_gain = flat[np.arange(width), best]
+            fj = best // B
+            fb = best % B
+            feat_k = cols[fj]
+            split = np.isfinite(best_gain) & (best_gain > 0) & (fb < n_edges[feat_k])
+            ks = np.nonzero(split)[0]
+            if len(ks) == 0:
+                break
+            nid = ids[ks]
+            tree[0, nid] = feat_k[ks]
+            tree[1, nid] = thresholds[feat_k[ks], fb[ks]]
+            np.add.at(gain_sum, feat_k[ks], best_gain[ks])
+            np.add.at(split_cnt, feat_k[ks], 1.0)
+            goes = split[local]
+            left = sub_bins[np.arange(len(node)), fj[local]] <= fb[local]
+            node = np.where(left, 2 * node + 1, 2 * node + 2)[goes]
+            g, sub_bins = g[goes], sub_bins[goes]
+            if len(node) == 0:
+                break
+        pred = pred + predict_tree(tree, X, max_depth)
+    return base, trees, gain_sum, split_cnt
+
+
+def predict_tree(tree, X, max_depth):
+    n = X.shape[0]
+    node = np.zeros(n, dtype=np.int64)
+    for _ in range(max_depth):
+        feat = tree[0, node].astype(np.int64)
+        go = feat >= 0
+        if not go.any():
+            break
+        x = X[np.arange(n), np.where(go, feat, 0)]
+        nxt = np.where(x <= tree[1, node], 2 * node + 1, 2 * node + 2)
+        node = np.where(go, nxt, node)
+    return tree[2, node]
+
+
+def predict(base, trees, X, max_depth):
+    X = np.asarray(X, float)
+    out = np.full(X.shape[0], float(base))
+    for tree in trees:
+        out += predict_tree(tree, X, max_depth)
+    return out
+
+
+def importance(gain_sum, split_cnt):
+    """Mean gain per split of each feature, normalized to sum 1 (all 0 without splits)."""
+    avg = np.divide(gain_sum, split_cnt, out=np.zeros_like(gain_sum), where=split_cnt > 0)
+    total = avg.sum()
+    return avg / total if total > 0 else avg

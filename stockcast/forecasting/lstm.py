@@ -1,0 +1,127 @@
+"""Recurrent network per series on min-max scaled demand windows."""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stockcast import schemas, settings
+from stockcast.forecasting import kernels_lstm
+from stockcast.forecasting.common import (by_series, failed_row, model_row, models_frame,
+                                          ok_models, param, series_seed)
+from stockcast.operators.feed import time_split
+from stockcast.operators.features import minmax_scale
+
+MODEL = "lstm"
+FORECAST_SCHEMA = "product string, date date, mode string, prediction double"
+
+
+def scaled_series(panel: DataFrame, holdout_days: int = settings.HOLDOUT_DAYS) -> DataFrame:
+    split = time_split(panel, holdout_days)
+    scaled = minmax_scale(split)
+    return scaled.join(split.select("product", "date", "split"), ["product", "date"])
+
+
+def windows_of(values: np.ndarray, n: int):
+    """Windows of the ``n`` previous values and the next value, rows with NaN dropped."""
+    if len(values) <= n:
+        return np.zeros((0, n)), np.zeros(0)
+    w = np.lib.stride_tricks.sliding_window_view(values, n + 1)
+    ok = ~np.isnan(w).any(axis=1)
+    return w[ok, :n], w[ok, n]
+
+
+def train_kernel(values, seq_length, units, epochs, batch_size, dropout, seed, patience):
+    X, y = windows_of(np.asarray(values, float), seq_length)
+    if len(y) == 0:
+        raise ValueError(f"no complete {seq_length}-day window in the training data")
+    return kernels_lstm.train(X, y, units=units, epochs=epochs, batch_size=batch_size,
+                              dropout=dropout, patience=patience, seed=seed)
+
+
+def lstm_fit(panel: DataFrame, holdout_days: int = settings.HOLDOUT_DAYS,
+             seq_length: int = settings.LSTM_SEQUENCE_LENGTH, units: int = settings.LSTM_UNITS,
+             epochs: int = settings.LSTM_EPOCHS, batch_size: int = settings.LSTM_BATCH_SIZE,
+             dropout: float = settings.LSTM_DROPOUT, patience: int = settings.LSTM_PATIENCE,
+             seed: int = settings.SEED) -> DataFrame:
+    """Train each product's network on its scaled train demand."""
+    rows = scaled_series(panel, holdout_days).filter(F.col("split") == "train").select(
+        "product", "date", "scaled", "lo", "hi")
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        product = pdf["product"].iloc[0]
+        last = pdf["date"].iloc[-1]
+        try:
+            if pdf["lo"].isna().all():
+                raise ValueError("no train demand to scale")
+            params, losses = train_kernel(pdf["scaled"].to_numpy(float), seq_length, units, epochs,
+                                          batch_size, dropout, series_seed(product, seed), patience)
+            state = np.concatenate([[pdf["lo"].iloc[0], pdf["hi"].iloc[0]],
+                                    kernels_lstm.pack(params)])
+            meta = {"seq_length": seq_length, "units": units, "epochs_run": len(losses),
+                    "final_loss": float(min(losses)), "batch_size": batch_size,
+                    "dropout": dropout, "seed": seed}
+            return models_frame([model_row(product, MODEL, last, meta, state)])
+        except Exception as exc:
+            return models_frame([failed_row(product, MODEL, last, exc)])
+
+    return by_series(rows).groupBy("product").applyInPandas(fit, schemas.MODELS)
+
+
+def _net(model_row_pdf):
+    row = model_row_pdf.iloc[0]
+    state = np.asarray(row["state"], float)
+    lo, hi = state[0], state[1]
+    units = param(row["params"], "units", int)
+    seq = param(row["params"], "seq_length", int)
+    return kernels_lstm.unpack(state[2:], units), lo, hi, seq
+
+
+def _unscale(v, lo, hi):
+    rng = hi - lo
+    return lo + np.asarray(v) * (rng if rng != 0 else 1.0)
+
+
+def lstm_forecast(panel: DataFrame, models: DataFrame, modes=("one_step", "recursive"),
+                  holdout_days: int = settings.HOLDOUT_DAYS,
+                  horizon: int = settings.FUTURE_HORIZON_DAYS) -> DataFrame:
+    """One-step hold-out predictions and/or a recursive forecast past the last date.
+
+    One-step: each test row with ``seq_length`` earlier rows is predicted from
+    the previous scaled actuals.  Recursive: the ``horizon`` days after the
+    product's last date, each step feeding back its unclipped output.
+    Predictions are unscaled and floored at zero.
+    """
+    series = scaled_series(panel, holdout_days).select("product", "date", "scaled", "split")
+
+    def score(key, model_pdf: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        cols = {"product": [], "date": [], "mode": [], "prediction": []}
+        if model_pdf.empty or rows.empty:
+            return pd.DataFrame(cols)
+        net, lo, hi, seq = _net(model_pdf)
+        rows = rows.sort_values("date").reset_index(drop=True)
+        vals = rows["scaled"].to_numpy(float)
+        product = rows["product"].iloc[0]
+        parts = []
+        if "one_step" in modes:
+            test_idx = [i for i in np.nonzero((rows["split"] == "test").to_numpy())[0]
+                        if i >= seq and not np.isnan(vals[i - seq:i]).any()]
+            if test_idx:
+                X = np.stack([vals[i - seq:i] for i in test_idx])
+                pred = _unscale(kernels_lstm.predict(net, X), lo, hi)
+                parts.append(pd.DataFrame({"product": product, "date": rows["date"].iloc[test_idx].to_numpy(),
+                                           "mode": "one_step", "prediction": np.clip(pred, 0, None)}))
+        if "recursive" in modes:
+            tail = vals[~np.isnan(vals)][-seq:]
+            if len(tail) == seq:
+                path = _unscale(kernels_lstm.recursive(net, tail, horizon), lo, hi)
+                last = pd.Timestamp(rows["date"].iloc[-1])
+                dates = pd.date_range(last + pd.Timedelta(days=1), periods=horizon, freq="D").date
+                parts.append(pd.DataFrame({"product": product, "date": dates, "mode": "recursive",
+                                           "prediction": np.clip(path, 0, None)}))
+        return pd.concat(parts) if parts else pd.DataFrame(cols)
+
+    m = ok_models(models, MODEL).select("product", "state", "params")
+    return m.groupBy("product").cogroup(by_series(series).groupBy("product")).applyInPandas(
+        score, FORECAST_SCHEMA)

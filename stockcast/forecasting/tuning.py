@@ -1,0 +1,158 @@
+"""Hyperparameter search per series, scored on a validation tail of the train rows.
+
+Trial settings are drawn once, from a seeded generator, and shared by all
+series, so trial k means the same settings everywhere.  Each series runs
+its trials inside its own group: the last ``validation_days`` of its train
+rows are held out, every trial fits on the rest and is scored by RMSE on
+the tail, and the lowest RMSE is marked best (ties: lowest trial number).
+"""
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stockcast import settings
+from stockcast.forecasting import gbt as gbt_jobs
+from stockcast.forecasting import kernels_lstm, kernels_trees
+from stockcast.forecasting.common import by_series, series_seed
+from stockcast.forecasting.lstm import scaled_series, windows_of
+from stockcast.operators.feed import time_split
+
+GBT_TRIAL_SCHEMA = ("product string, trial int, n_trees int, max_depth int, learning_rate double, "
+                    "subsample double, colsample double, reg_alpha double, reg_lambda double, "
+                    "min_child_weight int, rmse double")
+LSTM_TRIAL_SCHEMA = ("product string, trial int, seq_length int, units int, dropout double, "
+                     "epochs int, batch_size int, rmse double")
+
+
+def _log_uniform(rng, lo, hi):
+    return float(math.exp(rng.uniform(math.log(lo), math.log(hi))))
+
+
+def draw_gbt_trials(n: int, seed: int = settings.SEED) -> list:
+    """Trees 100-1000 by 50, depth 3-10, log-scaled rate and penalties, sampling 0.5-1."""
+    rng = np.random.default_rng(seed)
+    out = []
+    for k in range(n):
+        out.append({
+            "trial": k,
+            "n_trees": int(rng.choice(np.arange(100, 1001, 50))),
+            "max_depth": int(rng.integers(3, 11)),
+            "learning_rate": _log_uniform(rng, 0.01, 0.3),
+            "subsample": float(rng.uniform(0.5, 1.0)),
+            "colsample": float(rng.uniform(0.5, 1.0)),
+            "reg_alpha": _log_uniform(rng, 1e-8, 10.0),
+            "reg_lambda": _log_uniform(rng, 1e-8, 10.0),
+            "min_child_weight": int(rng.integers(1, 11)),
+        })
+    return out
+
+
+def draw_lstm_trials(n: int, seed: int = settings.SEED) -> list:
+    """Window 7-56 by 7, units 32-128 by 16, dropout 0.1-0.5, epochs 20-80 by 10, batch 16/32/64."""
+    rng = np.random.default_rng(seed)
+    return [{"trial": k,
+             "seq_length": int(rng.choice(np.arange(7, 57, 7))),
+             "units": int(rng.choice(np.arange(32, 129, 16))),
+             "dropout": float(rng.uniform(0.1, 0.5)),
+             "epochs": int(rng.choice(np.arange(20, 81, 10))),
+             "batch_size": int(rng.choice([16, 32, 64]))} for k in range(n)]
+
+
+def mark_best(trials: DataFrame) -> DataFrame:
+    """best = 1 on each product's lowest-RMSE trial (nulls never win)."""
+    w = Window.partitionBy("product").orderBy(F.col("rmse").asc_nulls_last(), F.col("trial"))
+    ranked = trials.withColumn("_r", F.row_number().over(w))
+    best = (F.col("_r") == 1) & F.col("rmse").isNotNull()
+    return ranked.withColumn("best", best.cast("int")).drop("_r")
+
+
+def tune_gbt(features: DataFrame, n_trials: int = 50, seed: int = settings.SEED,
+             validation_days: int = settings.HOLDOUT_DAYS,
+             feature_cols=settings.FEATURE_COLUMNS) -> DataFrame:
+    """One row per (product, trial) with the trial's validation RMSE and a best flag."""
+    cols = list(feature_cols)
+    trials = draw_gbt_trials(n_trials, seed)
+    train = features.filter(F.col("is_train") == 1).select(
+        "product", "date", F.col("demand").cast("double").alias("demand"),
+        *[F.col(c).cast("double").alias(c) for c in cols])
+
+    def search(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        product = pdf["product"].iloc[0]
+        cut = pd.Timestamp(pdf["date"].iloc[-1]) - pd.Timedelta(days=validation_days)
+        is_val = pd.to_datetime(pdf["date"]) > cut
+        fit_part, val_part = pdf[~is_val], pdf[is_val]
+        out = []
+        for tr in trials:
+            rmse = None
+            try:
+                if len(fit_part) < 2 or len(val_part) == 0:
+                    raise ValueError("not enough rows to fit and validate")
+                params = {k: v for k, v in tr.items() if k != "trial"}
+                base, trees, _, _ = gbt_jobs.fit_kernel(
+                    fit_part[cols].to_numpy(float), fit_part["demand"].to_numpy(float), params,
+                    series_seed(product, seed + tr["trial"]))
+                pred = np.clip(kernels_trees.predict(base, trees, val_part[cols].to_numpy(float),
+                                                     params["max_depth"]), 0, None)
+                rmse = float(np.sqrt(np.mean((val_part["demand"].to_numpy(float) - pred) ** 2)))
+            except Exception:
+                rmse = None
+            out.append(dict(tr, product=product, rmse=rmse))
+        return pd.DataFrame(out, columns=[c.split()[0] for c in GBT_TRIAL_SCHEMA.split(", ")])
+
+    scored = by_series(train).groupBy("product").applyInPandas(search, GBT_TRIAL_SCHEMA)
+    return mark_best(scored)
+
+
+def tune_lstm(panel: DataFrame, n_trials: int = 20, seed: int = settings.SEED,
+              holdout_days: int = settings.HOLDOUT_DAYS, validation_days: int = settings.HOLDOUT_DAYS,
+              patience: int = settings.LSTM_PATIENCE) -> DataFrame:
+    """One row per (product, trial); failed trials score infinity.
+
+    The validation tail is the last ``validation_days`` of the train rows;
+    scaling fits on the rows before it only.
+    """
+    trials = draw_lstm_trials(n_trials, seed)
+    split = time_split(panel, holdout_days)
+    train = split.filter(F.col("split") == "train").select("product", "date", "demand")
+
+    def search(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date").reset_index(drop=True)
+        product = pdf["product"].iloc[0]
+        cut = pd.Timestamp(pdf["date"].iloc[-1]) - pd.Timedelta(days=validation_days)
+        is_val = (pd.to_datetime(pdf["date"]) > cut).to_numpy()
+        d = pdf["demand"].to_numpy(float)
+        fit_vals = d[~is_val]
+        out = []
+        for tr in trials:
+            rmse = float("inf")
+            try:
+                lo, hi = np.nanmin(fit_vals), np.nanmax(fit_vals)
+                span = (hi - lo) if hi != lo else 1.0
+                scaled = (d - lo) / span
+                seq = tr["seq_length"]
+                X, y = windows_of(scaled[~is_val], seq)
+                if len(y) == 0:
+                    raise ValueError("no training window")
+                net, _ = kernels_lstm.train(X, y, units=tr["units"], epochs=tr["epochs"],
+                                            batch_size=tr["batch_size"], dropout=tr["dropout"],
+                                            patience=patience,
+                                            seed=series_seed(product, seed + tr["trial"]))
+                val_idx = [i for i in np.nonzero(is_val)[0]
+                           if i >= seq and not np.isnan(scaled[i - seq:i + 1]).any()]
+                if not val_idx:
+                    raise ValueError("no validation window")
+                Xv = np.stack([scaled[i - seq:i] for i in val_idx])
+                pred = np.clip(lo + kernels_lstm.predict(net, Xv) * span, 0, None)
+                rmse = float(np.sqrt(np.mean((d[val_idx] - pred) ** 2)))
+            except Exception:
+                rmse = float("inf")
+            out.append(dict(tr, product=product, rmse=rmse))
+        return pd.DataFrame(out, columns=[c.split()[0] for c in LSTM_TRIAL_SCHEMA.split(", ")])
+
+    scored = by_series(train).groupBy("product").applyInPandas(search, LSTM_TRIAL_SCHEMA)
+    return mark_best(scored)

@@ -378,3 +378,17 @@ def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily demand panel per product category from raw invoice lines."""
     return retail.build_category_panel(lines(spark, data_dir), rules(spark, data_dir))
+
+
+def ingest_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the invoice-line exports of a folder into a typed transactions table.
+
+    Writes the table (and a load report) below the work root, replacing
+    earlier output, and returns the written rows.
+    """
+    from stockcast.sources.ingest import ingest_retail_lines as ingest
+    from stockcast.sources.storage import new_run_dir
+    from stockcast.sources.tables import table_path
+    root = new_run_dir(spark, "ingest")
+    return ingest(spark, [table_path(data_dir, "retail_lines")],
+                  os.path.join(root, "transactions"), os.path.join(root, "load_report"))
