@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 
 def not_cancelled(invoice_col: str = "invoice") -> Column:
     """True unless the invoice starts with an upper-case C (null invoices pass)."""
-    return ~F.coalesce(F.col(invoice_col).startswith("C"), F.lit(False))
+    inv = F.col(invoice_col)
+    return inv.isNull() | ~inv.startswith("C")
 
 
 def is_positive() -> Column:
-    """quantity > 0 and price > 0; null or NaN fails."""
+    """quantity > 0 and price > 0; null fails (a filter drops null), NaN fails.
+
+    Written without null-coalescing wrappers so that the comparisons reach
+    the Parquet scan as pushed filters.
+    """
     q, p = F.col("quantity"), F.col("price")
-    return F.coalesce((q > 0) & (p > 0) & ~F.isnan(p), F.lit(False))
+    return (q > 0) & (p > 0) & ~F.isnan(p)
 
 
 def is_complete() -> Column:

@@ -14,6 +14,7 @@ from stockcast.functions.calendar import basic_calendar
 from stockcast.functions.numeric import round_half_even
 from stockcast.operators import cleaning
 from stockcast.operators.categorize import categorize_descriptions
+from stockcast.sources.storage import materialize
 
 # Line prices are summed as doubles, the plain floating-point mean that a
 # spreadsheet or a pandas user computes; its rounding ties then resolve the
@@ -113,9 +114,11 @@ def _fill_price(df: DataFrame, key: str) -> DataFrame:
 def densify_global(series: DataFrame, key: str, value_cols=("demand",)) -> DataFrame:
     """Every date from the global first to last date, for every key.
 
-    The two bounds are scalar subqueries, so no row meets another row: each
-    key generates its own calendar and is then left-joined to its data.
+    ``series`` (one row per key and day, already aggregated) is materialized
+    once; the two bounds are scalar subqueries over it, each key generates
+    its own calendar from them and is left-joined to its data.
     """
+    series = materialize(series)
     bounds = series.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     lo = bounds.select("lo").scalar()
     hi = bounds.select("hi").scalar()
@@ -125,7 +128,12 @@ def densify_global(series: DataFrame, key: str, value_cols=("demand",)) -> DataF
 
 
 def densify_own_range(series: DataFrame, key: str) -> DataFrame:
-    """Every date from each key's own first to its own last date."""
+    """Every date from each key's own first to its own last date.
+
+    ``series`` (one row per key and day, already aggregated) is materialized
+    once and read for both the spans and the join.
+    """
+    series = materialize(series)
     spans = series.groupBy(key).agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     grid = spans.select(key, F.explode(F.sequence("lo", "hi")).alias("date"))
     return grid.join(series, [key, "date"], "left")

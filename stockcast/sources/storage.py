@@ -34,6 +34,17 @@ def work_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[key]
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for small aggregates that a plan reads several times (bounds,
+    grids, joins); the checkpoint files live in the shared work folder, so
+    they survive the loss of an executor.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job: ``<root>/stockcast/<name>/<uuid>``."""
     return os.path.join(work_root(spark), "stockcast", name, uuid.uuid4().hex)
