@@ -72,8 +72,13 @@ def mark_best(trials: DataFrame) -> DataFrame:
 
 def tune_gbt(features: DataFrame, n_trials: int = 50, seed: int = settings.SEED,
              validation_days: int = settings.HOLDOUT_DAYS,
-             feature_cols=settings.FEATURE_COLUMNS) -> DataFrame:
-    """One row per (product, trial) with the trial's validation RMSE and a best flag."""
+             feature_cols=settings.FEATURE_COLUMNS, tree_budget: int = None) -> DataFrame:
+    """One row per (product, trial) with the trial's validation RMSE and a best flag.
+
+    ``tree_budget`` optionally caps the trees grown per series over all
+    trials: trials run in order and one that no longer fits the budget is
+    not scored (rmse null), so the search is deterministic and bounded.
+    """
     cols = list(feature_cols)
     trials = draw_gbt_trials(n_trials, seed)
     train = features.filter(F.col("is_train") == 1).select(
@@ -87,8 +92,14 @@ def tune_gbt(features: DataFrame, n_trials: int = 50, seed: int = settings.SEED,
         is_val = pd.to_datetime(pdf["date"]) > cut
         fit_part, val_part = pdf[~is_val], pdf[is_val]
         out = []
+        left = tree_budget
         for tr in trials:
             rmse = None
+            if left is not None:
+                if tr["n_trees"] > left:
+                    out.append(dict(tr, product=product, rmse=None))
+                    continue
+                left -= tr["n_trees"]
             try:
                 if len(fit_part) < 2 or len(val_part) == 0:
                     raise ValueError("not enough rows to fit and validate")
@@ -110,9 +121,12 @@ def tune_gbt(features: DataFrame, n_trials: int = 50, seed: int = settings.SEED,
 
 def tune_lstm(panel: DataFrame, n_trials: int = 20, seed: int = settings.SEED,
               holdout_days: int = settings.HOLDOUT_DAYS, validation_days: int = settings.HOLDOUT_DAYS,
-              patience: int = settings.LSTM_PATIENCE) -> DataFrame:
+              patience: int = settings.LSTM_PATIENCE, epoch_budget: int = None) -> DataFrame:
     """One row per (product, trial); failed trials score infinity.
 
+    ``epoch_budget`` optionally caps the training epochs per series over all
+    trials; a trial that no longer fits is not trained and scores infinity.
+
     The validation tail is the last ``validation_days`` of the train rows;
     scaling fits on the rows before it only.
     """
@@ -128,8 +142,14 @@ def tune_lstm(panel: DataFrame, n_trials: int = 20, seed: int = settings.SEED,
         d = pdf["demand"].to_numpy(float)
         fit_vals = d[~is_val]
         out = []
+        left = epoch_budget
         for tr in trials:
             rmse = float("inf")
+            if left is not None:
+                if tr["epochs"] > left:
+                    out.append(dict(tr, product=product, rmse=rmse))
+                    continue
+                left -= tr["epochs"]
             try:
                 lo, hi = np.nanmin(fit_vals), np.nanmax(fit_vals)
                 span = (hi - lo) if hi != lo else 1.0

@@ -180,3 +180,28 @@ def model_win_counts(leaderboard: DataFrame) -> DataFrame:
     share = round_half_even(100 * F.col("wins") / n_products, 2)
     return per_model.select("model", "n_products", "wins", share.alias("win_share"),
                             "avg_rmse", "avg_mae", "avg_r2")
+
+
+def predictions_long(wide: DataFrame, keys=("product", "date")) -> DataFrame:
+    """Inverse of ``predictions_wide``: every other column but ``actual`` is a model."""
+    models = [c for c in wide.columns if c not in (*keys, "actual")]
+    long = wide.unpivot([*keys, "actual"], models, "model", "prediction")
+    return long.filter(F.col("prediction").isNotNull()).select(
+        "product", "model", "date", "actual", "prediction")
+
+
+def interval_coverage(clean: DataFrame) -> DataFrame:
+    """How well each model's 95% intervals cover the actuals, per product.
+
+    Rows without both bounds are ignored; coverage is the percent of actuals
+    inside [lower, upper] and width the mean interval width.
+    """
+    rows = clean.filter(F.col("lower").isNotNull() & F.col("upper").isNotNull())
+    inside = (F.col("actual") >= F.col("lower")) & (F.col("actual") <= F.col("upper"))
+    out = rows.groupBy("product", "model").agg(
+        F.count(F.lit(1)).cast("long").alias("n"),
+        F.count_if(inside).cast("long").alias("n_inside"),
+        F.avg(F.col("upper") - F.col("lower")).alias("mean_width"))
+    return out.select("product", "model", "n", "n_inside",
+                      round_half_even(100 * F.col("n_inside") / F.col("n"), 2).alias("coverage_pct"),
+                      "mean_width")

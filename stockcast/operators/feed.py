@@ -37,8 +37,11 @@ def merge_daily_feed(feed: DataFrame) -> DataFrame:
     non-null value, the largest when they disagree; NaN prices count as
     null.  Calendar columns are recomputed from the date.
     """
+    # Hashing by product alone satisfies this aggregate and every later
+    # per-product window (features, splits, fills), so the whole chain needs
+    # one shuffle.  A product's rows are bounded by its calendar.
     rows = feed.select("product", "date", "loaded_at", "demand",
-                       nan_to_null("price").alias("price"), "promotion")
+                       nan_to_null("price").alias("price"), "promotion").repartition("product")
     merged = rows.groupBy("product", "date").agg(
         F.max("loaded_at").alias("loaded_at"),
         _latest_nonnull("demand").alias("demand"),
@@ -149,3 +152,16 @@ def moving_average(panel: DataFrame, window: int = 30) -> DataFrame:
     w = Window.partitionBy("product").orderBy("date").rowsBetween(-(window - 1), 0)
     ma = F.when(F.count("demand").over(w) == window, F.avg("demand").over(w))
     return panel.select("product", "date", "demand", ma.alias(f"ma_{window}"))
+
+
+def sort_series(df: DataFrame, keys=("product",)) -> DataFrame:
+    """Rows ordered by series key, then date; for output only (a global sort)."""
+    return df.orderBy(*keys, "date")
+
+
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Concatenate batches by column name, keeping repeats; missing columns become null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -18,12 +18,14 @@ def _partitions(df: DataFrame, parts) -> int:
 
 
 def global_running(df: DataFrame, order: list, value, parts: int = None,
-                   running_name: str = "_running", position_name: str = "_position") -> DataFrame:
+                   running_name: str = "_running", position_name: str = "_position",
+                   total_name: str = None, count_name: str = None) -> DataFrame:
     """Add the inclusive running sum of ``value`` and the 1-based position in ``order``.
 
     ``order`` is a list of sort Columns whose combination is unique per row
     (add a key column to break ties), so the result does not depend on the
-    partitioning.
+    partitioning.  ``total_name`` and ``count_name`` optionally add the grand
+    total of ``value`` and the row count, taken from the per-range table.
     """
     value = F.col(value) if isinstance(value, str) else value
     n = _partitions(df, parts)
@@ -31,21 +33,32 @@ def global_running(df: DataFrame, order: list, value, parts: int = None,
               .withColumn("_part", F.spark_partition_id()))
     totals = ranged.groupBy("_part").agg(F.sum("_value").alias("_psum"),
                                          F.count(F.lit(1)).alias("_pcnt"))
+    # One row per range: the ordered window over it is bounded by the partition count.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
     offsets = totals.select(
         "_part",
         F.coalesce(F.sum("_psum").over(before), F.lit(0)).alias("_sum_before"),
-        F.coalesce(F.sum("_pcnt").over(before), F.lit(0)).alias("_cnt_before"))
+        F.coalesce(F.sum("_pcnt").over(before), F.lit(0)).alias("_cnt_before"),
+        F.sum("_psum").over(everything).alias("_grand_total"),
+        F.sum("_pcnt").over(everything).alias("_grand_count"))
     w = Window.partitionBy("_part").orderBy(*order)
     local = ranged.withColumns({
         "_lsum": F.sum("_value").over(w.rowsBetween(Window.unboundedPreceding, 0)),
         "_lpos": F.row_number().over(w),
     })
     out = local.join(F.broadcast(offsets), "_part")
+    extra = {}
+    if total_name:
+        extra[total_name] = F.col("_grand_total")
+    if count_name:
+        extra[count_name] = F.col("_grand_count").cast("long")
     return out.withColumns({
         running_name: F.col("_sum_before") + F.col("_lsum"),
         position_name: (F.col("_cnt_before") + F.col("_lpos")).cast("long"),
-    }).drop("_part", "_value", "_lsum", "_lpos", "_sum_before", "_cnt_before")
+        **extra,
+    }).drop("_part", "_value", "_lsum", "_lpos", "_sum_before", "_cnt_before",
+            "_grand_total", "_grand_count")
 
 
 def average_percent_ranks(df: DataFrame, columns: dict, key: str, parts: int = None) -> DataFrame:
@@ -64,8 +77,10 @@ def average_percent_ranks(df: DataFrame, columns: dict, key: str, parts: int = N
         for i, c in enumerate(names)])).alias("_s")).select(key, "_s._idx", "_s._v")
     counts = stacked.groupBy("_idx", "_v").agg(F.count(F.lit(1)).alias("_cnt"))
     ranked = global_running(counts, [F.col("_idx").asc(), F.col("_v").asc_nulls_first()],
-                            "_cnt", parts, running_name="_through")
-    n = df.agg(F.count(F.lit(1))).scalar()
+                            "_cnt", parts, running_name="_through", total_name="_all")
+    # Every column contributes one count per row, so the row count is the
+    # grand total over the number of columns.
+    n = F.col("_all") / len(names)
     avg_rank = (F.col("_through") - F.col("_cnt") - F.col("_idx") * n) + (F.col("_cnt") + 1) / 2.0
     lookup = ranked.select(F.col("_idx").alias("_lidx"), F.col("_v").alias("_lv"),
                            (avg_rank / n).alias("_pct"))

@@ -44,8 +44,9 @@ def categorized_daily(lines: DataFrame, rules: DataFrame,
     (description, day), so the join never sees raw lines.
     """
     cleaned = cleaning.clean_lines(lines)
-    cats = categorize_descriptions(cleaned.select("description"), rules)
-    cats = cats.select("description", "category")
+    # One row per distinct description: computed once, then sized and joined.
+    cats = materialize(categorize_descriptions(cleaned.select("description"), rules)
+                       .select("description", "category"))
     if cats.count() <= broadcast_limit:
         rows = cleaned.join(F.broadcast(cats), "description").select(
             F.col("category").alias("product"), F.to_date("invoice_ts").alias("date"),
@@ -64,27 +65,41 @@ def categorized_daily(lines: DataFrame, rules: DataFrame,
                     "n_lines"))
 
 
-def cleaning_funnel(lines: DataFrame, rules: DataFrame) -> DataFrame:
-    """Rows surviving each cleaning stage, in one scan plus one join.
+def stage_counts_by_description(lines: DataFrame) -> DataFrame:
+    """Per description: lines surviving each cleaning stage, in one scan.
 
-    Stages: raw, no_cancellation, positive, complete, categorized.
+    Map-side partial aggregation collapses each description's lines (also a
+    hot one) before the shuffle; the result has one row per distinct text.
     """
     nc = cleaning.not_cancelled() if "invoice" in lines.columns else F.lit(True)
     pos = nc & cleaning.is_positive()
     comp = pos & cleaning.is_complete()
-    counts = lines.agg(
+    return lines.groupBy("description").agg(
         F.count(F.lit(1)).alias("raw"),
         F.count_if(nc).alias("no_cancellation"),
         F.count_if(pos).alias("positive"),
         F.count_if(comp).alias("complete"))
-    per_text = (cleaning.clean_lines(lines).groupBy("description")
-                .agg(F.count(F.lit(1)).alias("n")))
-    cats = categorize_descriptions(per_text.select("description"), rules)
-    categorized = (per_text.join(cats, "description")
-                   .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("categorized")))
+
+
+def _complete_by_category(per_text: DataFrame, rules: DataFrame) -> DataFrame:
+    texts = per_text.filter(F.col("complete") > 0)
+    cats = categorize_descriptions(texts.select("description"), rules)
+    return texts.join(cats, "description").select("description", "category", "complete")
+
+
+def cleaning_funnel(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rows surviving each cleaning stage, from one scan of the lines.
+
+    Stages: raw, no_cancellation, positive, complete, categorized.
+    """
+    per_text = materialize(stage_counts_by_description(lines))
+    counts = per_text.agg(*[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in STAGES[:4]])
+    categorized = _complete_by_category(per_text, rules).agg(
+        F.coalesce(F.sum("complete"), F.lit(0)).alias("categorized"))
     wide = counts.select("*", categorized.scalar().alias("categorized"))
     stack = ", ".join(f"{i + 1}, '{s}', {s}" for i, s in enumerate(STAGES))
     long = wide.selectExpr(f"stack({len(STAGES)}, {stack}) as (stage_order, stage, rows)")
+    # Five rows: the ordered window over them is trivially small.
     prev = F.lag("rows").over(Window.orderBy("stage_order"))
     return long.select(
         F.col("stage_order").cast("int"), "stage", F.col("rows").cast("long"),
@@ -93,11 +108,9 @@ def cleaning_funnel(lines: DataFrame, rules: DataFrame) -> DataFrame:
 
 def category_counts(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Cleaned, categorized lines per category and the number of categories."""
-    per_text = (cleaning.clean_lines(lines).groupBy("description")
-                .agg(F.count(F.lit(1)).alias("n")))
-    cats = categorize_descriptions(per_text.select("description"), rules)
-    per_cat = (per_text.join(cats, "description").groupBy("category")
-               .agg(F.sum("n").cast("long").alias("transactions")))
+    per_text = materialize(stage_counts_by_description(lines))
+    per_cat = (_complete_by_category(per_text, rules).groupBy("category")
+               .agg(F.sum("complete").cast("long").alias("transactions")))
     # One row per category: the whole-table window sees only those rows.
     return per_cat.select("category", "transactions",
                           F.count(F.lit(1)).over(Window.partitionBy()).cast("long")

@@ -238,6 +238,11 @@ def best_model_forecast(spark: SparkSession, data_dir: str, override: str = None
     return evaluation.best_model_forecast(clean, best, override)
 
 
+def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of hold-out actuals inside each model's 95% interval."""
+    return evaluation.interval_coverage(clean_forecasts(spark, data_dir))
+
+
 def predictions_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per product and date with one prediction column per model."""
     return evaluation.predictions_wide(clean_forecasts(spark, data_dir))
@@ -375,9 +380,21 @@ def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                        warehouses(spark, data_dir))
 
 
-def build_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap-free daily demand panel per product category from raw invoice lines."""
-    return retail.build_category_panel(lines(spark, data_dir), rules(spark, data_dir))
+def build_daily_panel(spark: SparkSession, data_dir: str, output_root: str = None) -> DataFrame:
+    """Gap-free daily demand panel per product category from raw invoice lines.
+
+    Writes the panel and the cleaning-stage row counts below ``output_root``
+    (a fresh folder below the work root by default), replacing earlier
+    output, and returns the written panel.
+    """
+    from stockcast.sources.storage import new_run_dir
+    root = output_root or new_run_dir(spark, "daily_panel")
+    lines_df, rules_df = lines(spark, data_dir), rules(spark, data_dir)
+    retail.cleaning_funnel(lines_df, rules_df).write.mode("overwrite").parquet(
+        os.path.join(root, "stage_counts"))
+    retail.build_category_panel(lines_df, rules_df).write.mode("overwrite").parquet(
+        os.path.join(root, "panel"))
+    return spark.read.parquet(os.path.join(root, "panel"))
 
 
 def ingest_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:

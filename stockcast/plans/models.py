@@ -82,17 +82,28 @@ def lstm_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return lstm.lstm_forecast(batch.current_panel(spark, data_dir), lstm_fit(spark, data_dir))
 
 
-def tune_gbt(spark: SparkSession, data_dir: str, n_trials: int = 50) -> DataFrame:
-    """Boosted-tree trials per product with validation RMSE; best settings are stored."""
-    trials = _store_table(spark, tuning.tune_gbt(batch.build_features(spark, data_dir), n_trials),
-                          "tune_gbt")
-    return trials
+def tune_gbt(spark: SparkSession, data_dir: str, n_trials: int = 50,
+             tree_budget: int = 10_000) -> DataFrame:
+    """Boosted-tree trials per product with validation RMSE; best settings are stored.
+
+    By default each series may grow at most 10,000 trees over its trials;
+    pass ``tree_budget=None`` for the unbounded search.
+    """
+    trials = tuning.tune_gbt(batch.build_features(spark, data_dir), n_trials,
+                             tree_budget=tree_budget)
+    return _store_table(spark, trials, "tune_gbt")
 
 
-def tune_lstm(spark: SparkSession, data_dir: str, n_trials: int = 20) -> DataFrame:
-    """Recurrent-network trials per product with validation RMSE; best settings are stored."""
-    return _store_table(spark, tuning.tune_lstm(batch.current_panel(spark, data_dir), n_trials),
-                        "tune_lstm")
+def tune_lstm(spark: SparkSession, data_dir: str, n_trials: int = 20,
+              epoch_budget: int = 150) -> DataFrame:
+    """Recurrent-network trials per product with validation RMSE; best settings are stored.
+
+    By default each series may train at most 150 epochs over its trials;
+    pass ``epoch_budget=None`` for the unbounded search.
+    """
+    trials = tuning.tune_lstm(batch.current_panel(spark, data_dir), n_trials,
+                              epoch_budget=epoch_budget)
+    return _store_table(spark, trials, "tune_lstm")
 
 
 def backtest_models(spark: SparkSession, data_dir: str) -> DataFrame:

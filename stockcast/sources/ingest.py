@@ -13,6 +13,40 @@ from pyspark.sql import types as T
 from stockcast import schemas
 from stockcast.functions.numeric import nan_to_null
 
+# Raw export headers are matched case-insensitively after trimming, first
+# rule first: (words that must all occur, words that must not occur, name).
+HEADER_RULES = (
+    (("invoice", "date"), (), "invoice_ts"),
+    (("quantity",), (), "quantity"),
+    (("price",), ("stock",), "price"),
+    (("description",), (), "description"),
+    (("stock", "code"), (), "stock_code"),
+    (("invoice",), ("date",), "invoice"),
+)
+
+
+def canonical_name(header: str) -> str:
+    """Canonical column name of a raw header (unmatched headers pass through, trimmed)."""
+    h = header.strip()
+    low = h.lower()
+    for must, must_not, name in HEADER_RULES:
+        if all(w in low for w in must) and not any(w in low for w in must_not):
+            return name
+    return h
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename raw export headers to the canonical transaction columns.
+
+    Raises ``ValueError`` when two headers map to the same name.
+    """
+    names = [canonical_name(c) for c in df.columns]
+    dupes = sorted({n for n in names if names.count(n) > 1})
+    if dupes:
+        raise ValueError(f"several headers map to {dupes}: {df.columns}")
+    return df.toDF(*names)
+
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("status", T.StringType()),
@@ -23,7 +57,15 @@ REPORT_SCHEMA = T.StructType([
 def _read_source(spark: SparkSession, path: str) -> DataFrame:
     schema = schemas.RETAIL_LINES
     if path.lower().endswith(".csv"):
-        return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+        # Headers are matched to the schema by name after normalization, and
+        # every value is cast to its declared type (a bad value becomes null).
+        raw = normalize_columns(spark.read.option("header", True).option("mode", "FAILFAST")
+                                .csv(path))
+        missing = [f.name for f in schema if f.name not in raw.columns]
+        if missing:
+            raise ValueError(f"missing columns {missing}")
+        return raw.select(*[F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})")
+                            .alias(f.name) for f in schema])
     # Opening the footer checks the file and its columns before any data is read.
     found = spark.read.parquet(path).schema
     missing = [f.name for f in schema if f.name not in found.fieldNames()]
