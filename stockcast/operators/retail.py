@@ -124,12 +124,26 @@ def _fill_price(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn("price", F.coalesce(fwd, bwd))
 
 
-def densify_global(series: DataFrame, key: str, value_cols=("demand",)) -> DataFrame:
+def _fill_grid(grid: DataFrame, series: DataFrame, key: str) -> DataFrame:
+    """Left-join a (key, date) grid to one-row-per-(key, date) data, by union.
+
+    Grid rows carry nulls; ``max`` per (key, date) keeps the data's values.
+    Hashing by the key alone satisfies both this aggregate and the per-key
+    windows that follow, so filling a calendar costs a single shuffle.
+    """
+    values = [c for c in series.columns if c not in (key, "date")]
+    empty = grid.select(key, "date", *[F.lit(None).cast(series.schema[c].dataType).alias(c)
+                                       for c in values])
+    both = empty.unionByName(series.select(key, "date", *values)).repartition(key)
+    return both.groupBy(key, "date").agg(*[F.max(c).alias(c) for c in values])
+
+
+def densify_global(series: DataFrame, key: str) -> DataFrame:
     """Every date from the global first to last date, for every key.
 
     ``series`` (one row per key and day, already aggregated) is materialized
-    once; the two bounds are scalar subqueries over it, each key generates
-    its own calendar from them and is left-joined to its data.
+    once; the two bounds are scalar subqueries over it and each key
+    generates its own calendar from them.
     """
     series = materialize(series)
     bounds = series.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
@@ -137,19 +151,19 @@ def densify_global(series: DataFrame, key: str, value_cols=("demand",)) -> DataF
     hi = bounds.select("hi").scalar()
     keys = series.select(key).distinct()
     grid = keys.select(key, F.explode(F.sequence(lo, hi)).alias("date"))
-    return grid.join(series, [key, "date"], "left")
+    return _fill_grid(grid, series, key)
 
 
 def densify_own_range(series: DataFrame, key: str) -> DataFrame:
     """Every date from each key's own first to its own last date.
 
     ``series`` (one row per key and day, already aggregated) is materialized
-    once and read for both the spans and the join.
+    once and read for both the spans and the fill.
     """
     series = materialize(series)
     spans = series.groupBy(key).agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     grid = spans.select(key, F.explode(F.sequence("lo", "hi")).alias("date"))
-    return grid.join(series, [key, "date"], "left")
+    return _fill_grid(grid, series, key)
 
 
 def build_category_panel(lines: DataFrame, rules: DataFrame) -> DataFrame:
