@@ -144,7 +144,7 @@ def _forecast(spark, values, product="P"):
                                  "product string, date date, prediction double")
 
 
-def test_inventory_reference_values(spark):
+def test_inventory_worked_values(spark):
     m, s = 2654199 / 365, 4454.4
     fc = _forecast(spark, [m - s, m + s]).withColumn("model", F.lit("x"))
     r = inventory.inventory_policy(fc).collect()[0]
@@ -215,7 +215,7 @@ def test_binned_range_join_equals_broadcast(spark):
     assert small == big
 
 
-def test_route_priority_reference_scores(spark):
+def test_route_priority_worked_scores(spark):
     stats = [("P1", 7271.8, 17843.8, 0.613), ("P2", 1651.4, 16842.2, 1.097),
              ("P3", 6218.5, 15481.3, 0.627), ("P4", 3659.5, 7311.8, 0.478),
              ("P5", 1282.5, 5083.5, 0.654)]

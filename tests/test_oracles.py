@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the rows that SQL returns (sf0.01)."""
+"""Every job that has DuckDB SQL stating its result returns the rows that SQL returns (sf0.01)."""
 
 import glob
 import os
