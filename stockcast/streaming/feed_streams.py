@@ -66,13 +66,58 @@ def _committed_batches(spark: SparkSession, root: str) -> list:
     return out
 
 
+def _batch_id(path: str) -> int:
+    return int(path.rstrip("/").rsplit("batch_id=", 1)[1])
+
+
+def _latest_snapshot(spark: SparkSession, root: str):
+    """(batch id, folder) of the newest committed snapshot of ``root``, if any."""
+    snaps = root.rstrip("/") + "_snapshots"
+    found = [int(n.split("=", 1)[1]) for n in list_dirs(spark, snaps)
+             if n.startswith("through=") and path_exists(spark, f"{snaps}/{n}/_SUCCESS")]
+    if not found:
+        return None, None
+    n = max(found)
+    return n, f"{snaps}/through={n}"
+
+
 def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Rows of the latest snapshot (tagged with its batch id) and of every later batch."""
     from pyspark.sql import types as T
+    with_id = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    through, snap = _latest_snapshot(spark, root)
+    dirs = [d for d in _committed_batches(spark, root)
+            if through is None or _batch_id(d) > through]
+    frames = []
+    if snap is not None:
+        frames.append(spark.read.schema(with_id).parquet(snap))
+    if dirs:
+        frames.append(spark.read.option("basePath", root).parquet(*dirs)
+                      .select(*with_id.fieldNames()))
+    if not frames:
+        return spark.createDataFrame([], with_id)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def compact(spark: SparkSession, root: str, reader) -> int:
+    """Fold the stored micro-batches of ``root`` into a snapshot; returns its batch id.
+
+    ``reader`` returns the job's rows in its stored layout (``read_upserted_panel``,
+    ``baseline_state`` or ``category_state``);
+    its result is stored once, tagged with the newest batch id it covers, and
+    later reads start from it and add only newer batches.  Nothing is
+    deleted, and a read gives the same rows before and after compaction.
+    """
     dirs = _committed_batches(spark, root)
     if not dirs:
-        with_id = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-        return spark.createDataFrame([], with_id)
-    return spark.read.option("basePath", root).parquet(*dirs)
+        return -1
+    newest = max(_batch_id(d) for d in dirs)
+    current = reader(spark, root).withColumn("batch_id", F.lit(newest).cast("long"))
+    current.write.mode("overwrite").parquet(root.rstrip("/") + f"_snapshots/through={newest}")
+    return newest
 
 
 def _batch_writer(root: str, transform):
@@ -151,22 +196,24 @@ def stream_baselines(spark: SparkSession, source: str, root: str, checkpoint: st
     return read_baselines(spark, root)
 
 
-def read_baselines(spark: SparkSession, root: str) -> DataFrame:
+def baseline_state(spark: SparkSession, root: str) -> DataFrame:
+    """The newest running sums per product, in the stored state layout."""
     from pyspark.sql import types as T
     schema = T._parse_datatype_string(BASELINE_STATE)
     updates = _read_batches(spark, root, schema)
-    latest = updates.groupBy("product").agg(
-        F.max_by(F.struct(*[c for c in schema.fieldNames() if c != "product"]), "batch_id")
-        .alias("s"))
-    s = "s."
-    return latest.select(
+    cols = [c for c in schema.fieldNames() if c != "product"]
+    latest = updates.groupBy("product").agg(F.max_by(F.struct(*cols), "batch_id").alias("s"))
+    return latest.select("product", *[F.col(f"s.{c}").alias(c) for c in cols])
+
+
+def read_baselines(spark: SparkSession, root: str) -> DataFrame:
+    """Mean demand, mean price, latest date and row count per product."""
+    st = baseline_state(spark, root)
+    return st.select(
         "product",
-        F.when(F.col(s + "demand_n") > 0, F.col(s + "demand_sum") / F.col(s + "demand_n"))
-        .alias("avg_demand"),
-        F.when(F.col(s + "price_n") > 0, F.col(s + "price_sum") / F.col(s + "price_n"))
-        .alias("avg_price"),
-        F.col(s + "last_date").alias("last_date"),
-        F.col(s + "n_rows").cast("long").alias("n_rows"))
+        F.when(F.col("demand_n") > 0, F.col("demand_sum") / F.col("demand_n")).alias("avg_demand"),
+        F.when(F.col("price_n") > 0, F.col("price_sum") / F.col("price_n")).alias("avg_price"),
+        "last_date", F.col("n_rows").cast("long").alias("n_rows"))
 
 
 # -- change log ------------------------------------------------------------
@@ -238,13 +285,21 @@ def stream_category_daily_demand(spark: SparkSession, source: str, rules: DataFr
     return read_category_daily(spark, root)
 
 
-def read_category_daily(spark: SparkSession, root: str) -> DataFrame:
+CATEGORY_STATE = "product string, date date, demand bigint, price_sum double, n_lines bigint"
+
+
+def category_state(spark: SparkSession, root: str) -> DataFrame:
+    """The newest running sums per (category, day), in the stored state layout."""
     from pyspark.sql import types as T
-    schema = T._parse_datatype_string(
-        "product string, date date, demand bigint, price_sum double, n_lines bigint")
-    updates = _read_batches(spark, root, schema)
+    updates = _read_batches(spark, root, T._parse_datatype_string(CATEGORY_STATE))
     latest = updates.groupBy("product", "date").agg(
         F.max_by(F.struct("demand", "price_sum", "n_lines"), "batch_id").alias("s"))
-    return latest.select("product", "date", F.col("s.demand").cast("long").alias("demand"),
-                         (F.col("s.price_sum") / F.col("s.n_lines")).alias("price"),
-                         F.col("s.n_lines").cast("long").alias("n_lines"))
+    return latest.select("product", "date", "s.demand", "s.price_sum", "s.n_lines")
+
+
+def read_category_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Demand, unrounded mean line price and line count per category and day."""
+    st = category_state(spark, root)
+    return st.select("product", "date", F.col("demand").cast("long").alias("demand"),
+                     (F.col("price_sum") / F.col("n_lines")).alias("price"),
+                     F.col("n_lines").cast("long").alias("n_lines"))

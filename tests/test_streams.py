@@ -88,3 +88,17 @@ def test_category_stream_counts_every_line_once(spark, sf0001):
                                                     max_files_per_trigger=1)
     want = categorized_daily(lines, rules)
     assert_same_rows(got.toPandas(), want.toPandas())
+
+
+def test_compaction_keeps_results(spark, sf0001):
+    feed_df = load_table(spark, sf0001, "daily_demand")
+    src = _split_files(spark, feed_df, 4)
+    out, ck = _dirs()
+    before = feed_streams.stream_upsert_daily(spark, src, out, ck, max_files_per_trigger=2)
+    assert feed_streams.compact(spark, out, feed_streams.read_upserted_panel) >= 0
+    after = feed_streams.read_upserted_panel(spark, out)
+    assert_same_rows(after.toPandas(), before.toPandas())
+    b_out, b_ck = _dirs()
+    base = feed_streams.stream_baselines(spark, src, b_out, b_ck, max_files_per_trigger=2)
+    feed_streams.compact(spark, b_out, feed_streams.baseline_state)
+    assert_same_rows(feed_streams.read_baselines(spark, b_out).toPandas(), base.toPandas())
