@@ -119,3 +119,46 @@ def test_additive_job_modes(spark):
     future = additive.additive_forecast(panel, models, "future").toPandas()
     assert len(test) == 2 * 90 and len(future) == 2 * 30
     assert (test["lower"] <= test["upper"]).all() and (test["prediction"] >= 0).all()
+
+
+def test_lstm_beats_mean_on_held_out_signal():
+    i = np.arange(700)
+    y = 0.5 + 0.4 * np.sin(2 * np.pi * i / 14)
+    w = np.lib.stride_tricks.sliding_window_view(y, 31)
+    X, t = w[:, :30], w[:, 30]
+    net, losses = kernels_lstm.train(X[:550], t[:550], units=16, epochs=12, seed=3)
+    pred = kernels_lstm.predict(net, X[550:])
+    assert np.sqrt(np.mean((pred - t[550:]) ** 2)) < 0.5 * np.std(t[550:])
+    again, _ = kernels_lstm.train(X[:550], t[:550], units=16, epochs=12, seed=3)
+    assert np.allclose(kernels_lstm.predict(again, X[550:]), pred)
+
+
+def test_tuning_marks_one_best_trial_and_respects_the_budget(spark):
+    from stockcast.forecasting import tuning
+    panel = synthetic_panel(spark, n_days=300)
+    trials = tuning.tune_gbt(build_features(panel), n_trials=4, tree_budget=600).toPandas()
+    assert len(trials) == 2 * 4
+    drawn = tuning.draw_gbt_trials(4)
+    used, expected_scored = 0, []
+    for tr in drawn:
+        ok = used + tr["n_trees"] <= 600
+        used += tr["n_trees"] if ok else 0
+        expected_scored.append(ok)
+    for _, grp in trials.groupby("product"):
+        grp = grp.sort_values("trial")
+        assert list(grp["rmse"].notna()) == expected_scored
+        assert grp["best"].sum() == 1
+        best = grp[grp["best"] == 1].iloc[0]
+        assert best["rmse"] == grp["rmse"].min()
+
+
+def test_backtest_returns_every_model_and_status(spark):
+    from stockcast.forecasting import backtest
+    panel = synthetic_panel(spark, n_days=300)
+    forecasts, status = backtest.backtest_models(panel, lstm_epochs=2, gbt_params={"n_trees": 20})
+    fc = forecasts.toPandas()
+    assert set(fc["model"]) == {"sarima", "additive", "gbt", "lstm", "blend"}
+    assert (fc["prediction"] >= 0).all()
+    assert fc.groupby(["product", "model"]).size().max() <= 90
+    st = status.toPandas()
+    assert len(st) == 2 * 4 and (st["status"] == "ok").all()
