@@ -34,7 +34,8 @@ def _daily_partials(lines: DataFrame, key: str) -> DataFrame:
 
 
 def categorized_daily(lines: DataFrame, rules: DataFrame,
-                      broadcast_limit: int = settings.BROADCAST_ROW_LIMIT) -> DataFrame:
+                      broadcast_limit: int = settings.BROADCAST_ROW_LIMIT,
+                      categories: DataFrame = None) -> DataFrame:
     """Per category and day: demand, unrounded mean line price and line count.
 
     When the description-to-category map is small (its size is checked),
@@ -45,8 +46,9 @@ def categorized_daily(lines: DataFrame, rules: DataFrame,
     """
     cleaned = cleaning.clean_lines(lines)
     # One row per distinct description: computed once, then sized and joined.
-    cats = materialize(categorize_descriptions(cleaned.select("description"), rules)
-                       .select("description", "category"))
+    if categories is None:
+        categories = materialize(categorize_descriptions(cleaned.select("description"), rules))
+    cats = categories.select("description", "category")
     if cats.count() <= broadcast_limit:
         rows = cleaned.join(F.broadcast(cats), "description").select(
             F.col("category").alias("product"), F.to_date("invoice_ts").alias("date"),
@@ -87,14 +89,28 @@ def _complete_by_category(per_text: DataFrame, rules: DataFrame) -> DataFrame:
     return texts.join(cats, "description").select("description", "category", "complete")
 
 
-def cleaning_funnel(lines: DataFrame, rules: DataFrame) -> DataFrame:
+def categories_of_clean_lines(per_text: DataFrame, rules: DataFrame) -> DataFrame:
+    """Category of every description that survives cleaning, from the per-text counts."""
+    texts = per_text.filter(F.col("complete") > 0).select("description")
+    return materialize(categorize_descriptions(texts, rules))
+
+
+def cleaning_funnel(lines: DataFrame, rules: DataFrame, per_text: DataFrame = None,
+                    categories: DataFrame = None) -> DataFrame:
     """Rows surviving each cleaning stage, from one scan of the lines.
 
-    Stages: raw, no_cancellation, positive, complete, categorized.
+    Stages: raw, no_cancellation, positive, complete, categorized.  A caller
+    that already holds the per-description counts or their categories
+    passes them in to skip recomputing them.
     """
-    per_text = materialize(stage_counts_by_description(lines))
+    if per_text is None:
+        per_text = materialize(stage_counts_by_description(lines))
     counts = per_text.agg(*[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in STAGES[:4]])
-    categorized = _complete_by_category(per_text, rules).agg(
+    if categories is None:
+        categories = categories_of_clean_lines(per_text, rules)
+    with_cat = per_text.filter(F.col("complete") > 0).join(
+        categories.select("description", "category"), "description")
+    categorized = with_cat.agg(
         F.coalesce(F.sum("complete"), F.lit(0)).alias("categorized"))
     wide = counts.select("*", categorized.scalar().alias("categorized"))
     stack = ", ".join(f"{i + 1}, '{s}', {s}" for i, s in enumerate(STAGES))
@@ -166,7 +182,8 @@ def densify_own_range(series: DataFrame, key: str) -> DataFrame:
     return _fill_grid(grid, series, key)
 
 
-def build_category_panel(lines: DataFrame, rules: DataFrame) -> DataFrame:
+def build_category_panel(lines: DataFrame, rules: DataFrame,
+                         categories: DataFrame = None) -> DataFrame:
     """Gap-free daily panel per category with price, calendar and spike flag.
 
     Demand is the daily sum of quantities (0 on days without sales); price
@@ -174,7 +191,7 @@ def build_category_panel(lines: DataFrame, rules: DataFrame) -> DataFrame:
     within the category and rounded to 2 places; ``promotion`` marks days
     whose demand is above the category's mean plus two sample deviations.
     """
-    daily = categorized_daily(lines, rules).drop("n_lines")
+    daily = categorized_daily(lines, rules, categories=categories).drop("n_lines")
     dense = densify_global(daily, "product")
     dense = dense.withColumn("demand", F.coalesce("demand", F.lit(0)).cast("long"))
     dense = _fill_price(dense, "product")

@@ -389,11 +389,16 @@ def build_daily_panel(spark: SparkSession, data_dir: str, output_root: str = Non
     """
     from stockcast.sources.storage import new_run_dir
     root = output_root or new_run_dir(spark, "daily_panel")
+    from stockcast.sources.storage import materialize
     lines_df, rules_df = lines(spark, data_dir), rules(spark, data_dir)
-    retail.cleaning_funnel(lines_df, rules_df).write.mode("overwrite").parquet(
-        os.path.join(root, "stage_counts"))
-    retail.build_category_panel(lines_df, rules_df).write.mode("overwrite").parquet(
-        os.path.join(root, "panel"))
+    # The per-description counts serve both the stage counts and the
+    # categorization, so the lines are scanned once for them.
+    per_text = materialize(retail.stage_counts_by_description(lines_df))
+    cats = retail.categories_of_clean_lines(per_text, rules_df)
+    retail.cleaning_funnel(lines_df, rules_df, per_text=per_text, categories=cats).write.mode(
+        "overwrite").parquet(os.path.join(root, "stage_counts"))
+    retail.build_category_panel(lines_df, rules_df, categories=cats).write.mode(
+        "overwrite").parquet(os.path.join(root, "panel"))
     return spark.read.parquet(os.path.join(root, "panel"))
 
 
