@@ -128,8 +128,9 @@ def forecast_to_plan(spark: SparkSession, data_dir: str, output_root: str = None
     """
     from stockcast.operators import evaluation, inventory
     from stockcast.plans.reports import logistics_tables
+    from stockcast.plans.stores import upsert_panel
     root = output_root or new_run_dir(spark, "forecast_to_plan")
-    panel = batch.merge_daily_feed(spark, data_dir)
+    panel = upsert_panel(spark, batch.feed_table(spark, data_dir), os.path.join(root, "panel_store"))
     forecasts, status = backtest.backtest_models(panel, models_path=os.path.join(root, "models"))
     tables = {"forecasts": forecasts, "model_status": status}
     written = {}
