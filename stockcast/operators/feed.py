@@ -37,11 +37,11 @@ def merge_daily_feed(feed: DataFrame) -> DataFrame:
     non-null value, the largest when they disagree; NaN prices count as
     null.  Calendar columns are recomputed from the date.
     """
-    # Hashing by product alone satisfies this aggregate and every later
-    # per-product window (features, splits, fills), so the whole chain needs
-    # one shuffle.  A product's rows are bounded by its calendar.
+    # The aggregate keeps its map-side partial step, so repeated copies of a
+    # row collapse before the shuffle even if one key carries a large share
+    # of the feed; later per-product windows reshuffle only the merged rows.
     rows = feed.select("product", "date", "loaded_at", "demand",
-                       nan_to_null("price").alias("price"), "promotion").repartition("product")
+                       nan_to_null("price").alias("price"), "promotion")
     merged = rows.groupBy("product", "date").agg(
         F.max("loaded_at").alias("loaded_at"),
         _latest_nonnull("demand").alias("demand"),
