@@ -33,7 +33,10 @@ def refresh_changed_series(spark: SparkSession, panel: DataFrame, changed: DataF
     tagged = panel.withColumn("bucket", product_bucket(buckets=buckets))
     scope = tagged.join(F.broadcast(touched), "bucket", "left_semi").drop("bucket")
     feats = build_features(scope).withColumn("bucket", product_bucket(buckets=buckets))
-    (feats.repartition("bucket").write.mode("overwrite")
+    # The rows are already spread over tasks by product (the feature windows);
+    # sorting each task's rows by bucket lets it write one bucket at a time
+    # instead of funnelling a whole bucket through a single task.
+    (feats.sortWithinPartitions("bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(store))
     stored = spark.read.parquet(store)
     return (stored.join(names, "product", "left_semi").select(*FEATURE_TABLE_COLUMNS))
