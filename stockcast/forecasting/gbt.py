@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockcast import schemas, settings
 from stockcast.forecasting import kernels_trees
 from stockcast.forecasting.common import (by_series, failed_row, model_row, models_frame,
-                                          ok_models, param, series_seed)
+                                          ok_models, series_seed)
 
 MODEL = "gbt"
 PREDICTION_SCHEMA = "product string, date date, prediction double"

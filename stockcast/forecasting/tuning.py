@@ -18,7 +18,7 @@ from stockcast import settings
 from stockcast.forecasting import gbt as gbt_jobs
 from stockcast.forecasting import kernels_lstm, kernels_trees
 from stockcast.forecasting.common import by_series, series_seed
-from stockcast.forecasting.lstm import scaled_series, windows_of
+from stockcast.forecasting.lstm import windows_of
 from stockcast.operators.feed import time_split
 
 GBT_TRIAL_SCHEMA = ("product string, trial int, n_trees int, max_depth int, learning_rate double, "

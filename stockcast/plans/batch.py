@@ -10,7 +10,6 @@ them below the session's shared work folder (``spark.checkpoint.dir``).
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockcast import settings
 from stockcast.operators import (blend, categorize, cleaning, evaluation, features, feed,

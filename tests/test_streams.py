@@ -5,7 +5,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from stockcast import schemas
 from stockcast.operators import feed
 from stockcast.sources.tables import load_table
 from stockcast.streaming import feed_streams
