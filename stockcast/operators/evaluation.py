@@ -205,3 +205,19 @@ def interval_coverage(clean: DataFrame) -> DataFrame:
     return out.select("product", "model", "n", "n_inside",
                       round_half_even(100 * F.col("n_inside") / F.col("n"), 2).alias("coverage_pct"),
                       "mean_width")
+
+
+def forecast_bias(clean: DataFrame) -> DataFrame:
+    """Systematic over- or under-forecasting per product and model.
+
+    bias = mean of actual - prediction (positive: the model forecasts too
+    low); tracking_signal = sum of errors / mean absolute error, null when
+    every error is 0.
+    """
+    e = F.col("actual") - F.col("prediction")
+    agg = clean.groupBy("product", "model").agg(
+        F.count(F.lit(1)).cast("long").alias("n"),
+        F.avg(e).alias("bias"), F.sum(e).alias("_sum"), F.avg(F.abs(e)).alias("_mae"))
+    return agg.select("product", "model", "n", "bias",
+                      F.when(F.col("_mae") > 0, F.col("_sum") / F.col("_mae"))
+                      .alias("tracking_signal"))

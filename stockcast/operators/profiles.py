@@ -102,3 +102,21 @@ def factor_projection(baselines: DataFrame,
            * F.element_at(weekdays, dow + 1) * weekend * trend)
     return dates.select("product", "date",
                         F.greatest(raw.cast("long"), F.lit(1).cast("long")).alias("projected"))
+
+
+def demand_spikes(panel: DataFrame, sigmas: float = 2.0) -> DataFrame:
+    """Days whose demand is above the product's mean plus ``sigmas`` sample deviations.
+
+    The same rule that flags promotion days in the category panel, applied
+    to the current panel as an anomaly report; mean and deviation are over the
+    product's non-null demand.
+    """
+    from pyspark.sql import Window
+    whole = Window.partitionBy("product")
+    mean = F.avg("demand").over(whole)
+    std = F.stddev_samp("demand").over(whole)
+    out = panel.select("product", "date", "demand", mean.alias("mean_demand"),
+                       std.alias("std_demand"))
+    limit = F.col("mean_demand") + F.lit(float(sigmas)) * F.col("std_demand")
+    return out.filter(F.col("demand") > limit).withColumn(
+        "excess", F.col("demand") - F.col("mean_demand"))

@@ -237,6 +237,16 @@ def best_model_forecast(spark: SparkSession, data_dir: str, override: str = None
     return evaluation.best_model_forecast(clean, best, override)
 
 
+def forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean signed error and tracking signal per product and model."""
+    return evaluation.forecast_bias(clean_forecasts(spark, data_dir))
+
+
+def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of unusually high demand per product in the current panel."""
+    return profiles.demand_spikes(current_panel(spark, data_dir))
+
+
 def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of hold-out actuals inside each model's 95% interval."""
     return evaluation.interval_coverage(clean_forecasts(spark, data_dir))
