@@ -258,3 +258,24 @@ def test_validate_requires_columns(spark):
     df = spark.createDataFrame([("P", day(0))], "product string, date date")
     with pytest.raises(ValueError):
         feed.validate_daily(df)
+
+
+def test_display_labels(spark):
+    from stockcast.functions import labels
+    df = spark.createDataFrame([(dt.date(2024, 3, 4), 2654199.0, 23.72)], "d date, v double, p double")
+    r = df.select(labels.month_label("d").alias("m"), labels.day_label("d").alias("w"),
+                  labels.grouped_number("v").alias("g"), labels.money("v").alias("c"),
+                  labels.percent("p").alias("pc")).collect()[0]
+    assert (r.m, r.w, r.g, r.c, r.pc) == ("Mar", "Mon", "2,654,199", "$2,654,199.00", "23.7%")
+
+
+def test_wide_predictions_round_trip(spark, sf0001):
+    from stockcast.sources.tables import load_table
+    clean = evaluation.clean_forecasts(load_table(spark, sf0001, "forecasts"))
+    back = evaluation.predictions_long(evaluation.predictions_wide(clean))
+    want = clean.select("product", "model", "date", "actual", "prediction")
+    # The wide table keeps one actual per date: compare on the largest one.
+    per_date = clean.groupBy("product", "date").agg(F.max("actual").alias("actual"))
+    want = want.drop("actual").join(per_date, ["product", "date"]).select(
+        "product", "model", "date", "actual", "prediction")
+    assert sorted(back.collect()) == sorted(want.collect())

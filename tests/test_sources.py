@@ -58,3 +58,25 @@ def test_panel_store_upsert_is_idempotent(spark, sf0001):
     second = stores.upsert_panel(spark, feed_df, path)
     assert_same_rows(second.toPandas(), first.toPandas())
     assert_same_rows(first.toPandas(), feed.merge_daily_feed(feed_df).toPandas())
+
+
+def test_csv_export_with_raw_headers_is_normalized(spark, sf0001):
+    src = load_table(spark, sf0001, "retail_lines").limit(50)
+    raw = src.select(
+        src.invoice.alias(" Invoice "), src.stock_code.alias("StockCode"),
+        src.description.alias("Description"), src.quantity.alias("Quantity"),
+        src.invoice_ts.alias("InvoiceDate"), src.price.alias("Price"),
+        src.customer_id.alias("customer_id"), src.country.alias("country"),
+        src.sheet.alias("sheet"))
+    path = os.path.join(tempfile.mkdtemp(prefix="export-"), "sheet.csv")
+    raw.coalesce(1).write.option("header", True).csv(path)
+    lines, report = ingest.read_sources(spark, [path])
+    assert [r.status for r in report.collect()] == ["loaded"]
+    assert lines.columns == schemas.RETAIL_LINES.fieldNames()
+    assert lines.count() == 50
+
+
+def test_two_headers_for_one_column_are_rejected(spark):
+    df = spark.createDataFrame([(1, 2)], "`Unit Price` int, `Price` int")
+    with pytest.raises(ValueError):
+        ingest.normalize_columns(df)
