@@ -168,6 +168,9 @@ def train(windows, labels, units=64, epochs=50, batch_size=32, dropout=0.2, pati
                 vh = v[k] / (1 - b2 ** step)
                 p[k] = (p[k] - lr * mh / (np.sqrt(vh) + eps)).astype(DTYPE)
         epoch_loss = float(total) / max(len(y), 1)
+        if not np.isfinite(epoch_loss):
+            # Diverged: keep the best weights seen so far.
+            break
         losses.append(epoch_loss)
         if epoch_loss < best_loss:
             best_loss, wait = epoch_loss, 0
@@ -176,7 +179,9 @@ def train(windows, labels, units=64, epochs=50, batch_size=32, dropout=0.2, pati
             wait += 1
             if wait >= patience:
                 break
-    return (best if best is not None else p), losses
+    if best is None:
+        raise FloatingPointError("training diverged in the first epoch")
+    return best, losses
 
 
 KEYS = ("l1W", "l1U", "l1b", "l2W", "l2U", "l2b", "d1W", "d1b", "d2W", "d2b")

@@ -80,7 +80,9 @@ def _net(model_row_pdf):
 
 def _unscale(v, lo, hi):
     rng = hi - lo
-    return lo + np.asarray(v) * (rng if rng != 0 else 1.0)
+    out = lo + np.asarray(v) * (rng if rng != 0 else 1.0)
+    # A non-finite network output falls back to the bottom of the train range.
+    return np.where(np.isfinite(out), out, lo)
 
 
 def lstm_forecast(panel: DataFrame, models: DataFrame, modes=("one_step", "recursive"),
