@@ -42,24 +42,47 @@ def fit_kernel(X, y, params: dict, seed: int):
         seed=seed)
 
 
+TUNED_COLUMNS = ("n_trees", "max_depth", "learning_rate", "subsample", "colsample",
+                 "reg_alpha", "reg_lambda", "min_child_weight")
+
+
 def gbt_fit(features: DataFrame, feature_cols=settings.FEATURE_COLUMNS, params: dict = None,
-            seed: int = settings.SEED) -> DataFrame:
-    """One model per product fitted on its ``is_train = 1`` rows, target demand."""
+            seed: int = settings.SEED, tuned: DataFrame = None) -> DataFrame:
+    """One model per product fitted on its ``is_train = 1`` rows, target demand.
+
+    ``params`` overrides the defaults for every product; ``tuned`` optionally
+    holds per-product settings (a ``product`` column and any of the tuning
+    columns, for example the ``best = 1`` rows of a tuning run), which take
+    precedence for the products it lists.
+    """
     cols = list(feature_cols)
     params = dict(params or {})
     train = features.filter(F.col("is_train") == 1).select(
         "product", "date", F.col("demand").cast("double").alias("demand"),
         *[F.col(c).cast("double").alias(c) for c in cols])
+    tuned_cols = []
+    if tuned is not None:
+        tuned_cols = [c for c in TUNED_COLUMNS if c in tuned.columns]
+        # One settings row per product; joined by product, so each series
+        # carries its own settings into its fit.
+        per_product = tuned.select("product", *[F.col(c).cast("double").alias(f"_p_{c}")
+                                                for c in tuned_cols]).dropDuplicates(["product"])
+        train = train.join(per_product, "product", "left")
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
         product = pdf["product"].iloc[0]
         last = pdf["date"].iloc[-1]
+        own = dict(params)
+        for c in tuned_cols:
+            v = pdf[f"_p_{c}"].iloc[0]
+            if pd.notna(v):
+                own[c] = v
         try:
             base, trees, gs, sc = fit_kernel(pdf[cols].to_numpy(float), pdf["demand"].to_numpy(float),
-                                             params, series_seed(product, seed))
-            depth = int(params.get("max_depth", settings.GBT_PARAMS["max_depth"]))
-            meta = dict(settings.GBT_PARAMS, **params, features=cols, seed=seed)
+                                             own, series_seed(product, seed))
+            depth = int(own.get("max_depth", settings.GBT_PARAMS["max_depth"]))
+            meta = dict(settings.GBT_PARAMS, **own, features=cols, seed=seed)
             return models_frame([model_row(product, MODEL, last, meta,
                                            pack(base, trees, gs, sc, depth))])
         except Exception as exc:

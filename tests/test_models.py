@@ -161,3 +161,14 @@ def test_backtest_returns_every_model_and_status(spark):
     assert fc.groupby(["product", "model"]).size().max() <= 90
     st = status.toPandas()
     assert len(st) == 2 * 4 and (st["status"] == "ok").all()
+
+
+def test_gbt_fit_takes_per_product_settings(spark):
+    panel = synthetic_panel(spark, n_days=300)
+    feats = build_features(panel)
+    tuned = spark.createDataFrame([("A", 15, 2)], "product string, n_trees int, max_depth int")
+    models = {r.product: r for r in gbt.gbt_fit(feats, params={"n_trees": 30}, tuned=tuned).collect()}
+    assert models["A"].params["n_trees"] == "15.0" and models["A"].params["max_depth"] == "2.0"
+    assert models["B"].params["n_trees"] == "30"
+    base, depth, trees, _, _ = gbt.unpack(models["A"].state)
+    assert depth == 2 and trees.shape[0] == 15
