@@ -161,6 +161,7 @@ def test_backtest_returns_every_model_and_status(spark):
     assert fc.groupby(["product", "model"]).size().max() <= 90
     st = status.toPandas()
     assert len(st) == 2 * 4 and (st["status"] == "ok").all()
+    assert dict(zip(st["model"], st["kind"]))["sarima"] == "multi_step"
 
 
 def test_gbt_fit_takes_per_product_settings(spark):
