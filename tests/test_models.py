@@ -173,3 +173,15 @@ def test_gbt_fit_takes_per_product_settings(spark):
     assert models["B"].params["n_trees"] == "30"
     base, depth, trees, _, _ = gbt.unpack(models["A"].state)
     assert depth == 2 and trees.shape[0] == 15
+
+
+def test_backtest_blend_weight_from_validation_window(spark):
+    from stockcast.forecasting import backtest
+    panel = synthetic_panel(spark, n_days=400)
+    weights = backtest.validation_blend_weights(panel, 90, 60, {"n_trees": 20}).toPandas()
+    assert set(weights["product"]) == {"A", "B"}
+    assert weights["n"].eq(60).all() and weights["alpha"].between(0, 1).all()
+    forecasts, _ = backtest.backtest_models(panel, lstm_epochs=1, gbt_params={"n_trees": 20},
+                                            blend_validation_days=60)
+    blended = forecasts.filter("model = 'blend'").toPandas()
+    assert len(blended) == 2 * 90 and (blended["prediction"] >= 0).all()
