@@ -279,3 +279,29 @@ def test_wide_predictions_round_trip(spark, sf0001):
     want = want.drop("actual").join(per_date, ["product", "date"]).select(
         "product", "model", "date", "actual", "prediction")
     assert sorted(back.collect()) == sorted(want.collect())
+
+
+def test_empty_forecasts_give_empty_typed_plans(spark):
+    fc = spark.createDataFrame([], "product string, model string, date date, actual double, "
+                                   "prediction double")
+    demand = logistics.product_demand(fc)
+    wh = _warehouses(spark)
+    assert inventory.inventory_policy(fc).count() == 0
+    assert logistics.plan_shipments(fc).count() == 0
+    alloc = logistics.allocate_warehouses(demand, wh)
+    assert alloc.count() == 0 and "allocated_units" in alloc.columns
+    assert logistics.route_priority(demand).count() == 0
+    costs = logistics.logistics_costs(alloc).collect()
+    assert [(r.warehouse, r.shipping_cost, r.total_units, r.avg_cost_per_unit) for r in costs] == \
+        [(None, 0.0, 0, 0.0)]
+    summary = {r.warehouse: (r.units, r.shipping_cost, r.unit_share_pct)
+               for r in logistics.warehouse_summary(alloc, wh).collect()}
+    assert summary == {"A": (0, 0.0, 0.0), "B": (0, 0.0, 0.0), "C": (0, 0.0, 0.0)}
+
+
+def test_single_product_route_is_critical(spark):
+    demand = spark.createDataFrame([("P", 100.0, 10.0, 20.0, 5.0)],
+                                   "product string, total_demand double, mean_demand double, "
+                                   "peak double, std double")
+    r = logistics.route_priority(demand).collect()[0]
+    assert (r.priority_score, r.priority_level, r.route_rank) == (100.0, "Critical", 1)
