@@ -1,4 +1,4 @@
-"""Every job that has DuckDB SQL stating its result returns the rows that SQL returns (sf0.01)."""
+"""Every job that has DuckDB SQL stating its result returns the rows that SQL returns."""
 
 import glob
 import os
@@ -19,11 +19,19 @@ NAMES = sorted(os.path.splitext(os.path.basename(p))[0]
                for p in glob.glob(os.path.join(SQL_DIR, "*.sql")))
 
 
+# sf0.01 is the regular data; "odd" is a small copy with nulls, repeated rows
+# and repeated keys in every table.
+FOLDERS = ("sf0.01", "odd")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_sql(spark, sf001, name):
+def test_job_matches_sql(spark, name, folder):
+    from tests.conftest import data_root
+    data_dir = os.path.join(data_root(), folder)
     job = next(getattr(m, name) for m in (batch, reports, streams) if hasattr(m, name))
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
         sql = fh.read()
-    got = job(spark, sf001).toPandas()
-    want = duckdb_result(sql, sf001)
+    got = job(spark, data_dir).toPandas()
+    want = duckdb_result(sql, data_dir)
     assert_same_rows(got, want, abs_tol=0.0100001 if name in CENT_TOLERANT else 1e-6)
