@@ -13,8 +13,8 @@
    centres of their own, for members that are near each other but not near
    the centre of the larger bucket.
 5. Candidate links are confirmed on the full sets, and linked texts form
-   components.  Buckets that still hold several components then try centres
-   drawn at random, until a round finds no link.
+   components.  Buckets that still hold several components then propose links
+   to further centres, drawn at random.
 """
 
 from collections.abc import Iterator
@@ -32,6 +32,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BINS = 128
 BAND_BINS = 4
+RANDOM_CENTRES = 8
 
 _EMPTY = np.uint64((1 << 64) - 1)
 
@@ -90,7 +91,7 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, n: int) -> DataFrame:
-    """Per text: size of its set, a 128-bit digest of the set, and its band keys."""
+    """Per text: size of its set, a 128-bit digest of the set, band keys, and 16 bits of each bin."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch):
@@ -99,17 +100,19 @@ def _sketches(docs: DataFrame, n: int) -> DataFrame:
                 digests = np.zeros((2, n_rows), np.uint64)
                 for i in range(2):
                     np.add.at(digests[i], rows, mix(keys + np.uint64(i)))
-                bands = band_keys(signatures(rows, keys, n_rows)).view(np.int64)
+                signature = signatures(rows, keys, n_rows)
+                bands = band_keys(signature).view(np.int64)
                 offsets = pa.array(np.arange(n_rows + 1) * bands.shape[1], pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [block.rows.column("doc_id"), pa.array(np.bincount(rows, minlength=n_rows)),
                      *(pa.array(d.view(np.int64)) for d in digests),
-                     pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                     pa.ListArray.from_arrays(offsets, pa.array(bands.ravel())),
+                     pa.array([line.tobytes() for line in signature.astype(np.uint16)], pa.binary())],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "bands", "bins"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_shingles long, set_a long, set_b long, bands array<long>")
+        run, f"doc_id {kind}, n_shingles long, set_a long, set_b long, bands array<long>, bins binary")
 
 
 def _bucket_members(classes: DataFrame) -> DataFrame:
@@ -119,43 +122,60 @@ def _bucket_members(classes: DataFrame) -> DataFrame:
     return materialize(members.join(shared, "band"))
 
 
-def _star_links(members: DataFrame, order: list[Column], min_percent: float) -> DataFrame:
-    """Candidate links (a, b) from the members of each bucket to its centre, the last in ``order``.
+def _star_links(members: DataFrame, order: list[Column], min_percent: float, stars: list[str]) -> DataFrame:
+    """Candidate links (a, b) from the members of each star to its centre, the last in ``order``.
 
     Members that earlier links have joined to the centre's component get none.
     """
     centre = F.struct(*order, "doc_id", "n_shingles", "component")
-    centres = (members.groupBy("band").agg(F.max(centre).alias("centre"))
-               .select("band", F.col("centre.doc_id").alias("b"), F.col("centre.n_shingles").alias("n_b"),
+    centres = (members.groupBy(stars).agg(F.max(centre).alias("centre"))
+               .select(*stars, F.col("centre.doc_id").alias("b"), F.col("centre.n_shingles").alias("n_b"),
                        F.col("centre.component").alias("component_b")))
-    return (members.join(centres, "band").where("component != component_b")
+    return (members.join(centres, stars).where("component != component_b")
             .where(100 * F.least("n_shingles", "n_b") >= min_percent * F.greatest("n_shingles", "n_b"))
-            .select(F.col("doc_id").alias("a"), "b").distinct())
+            .select(F.col("doc_id").alias("a"), "b", F.least("n_shingles", "n_b").alias("n")).distinct())
+
+
+def _likely(links: DataFrame, sketches: DataFrame, min_percent: float) -> DataFrame:
+    """Links whose bins agree often enough; a link of the similarity asked for is five deviations away."""
+    bins = sketches.select("doc_id", "bins")
+    pairs = links.join(bins.toDF("a", "bins_a"), "a").join(bins.toDF("b", "bins_b"), "b")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, BINS)
+                    for c in ("bins_a", "bins_b"))
+            least = min_percent / 100
+            spread = np.sqrt(least * (1 - least) / np.minimum(BINS, batch.column("n").to_numpy()))
+            yield batch.filter(pa.array((a == b).mean(axis=1) >= least - 5 * spread)).select(["a", "b"])
+
+    return pairs.mapInArrow(run, links.select("a", "b").schema)
 
 
 def _link_classes(classes: DataFrame, docs: DataFrame, n: int, min_percent: float) -> DataFrame:
     """Components (id, component) of the texts that have links."""
     members = _bucket_members(classes)
-    met = members.groupBy("doc_id").agg(F.sum("size").alias("met"))
+    met = materialize(members.groupBy("doc_id").agg(F.sum("size").alias("met")))
+    sketches = materialize(classes.join(met, "doc_id", "left_semi").select("doc_id", "bins"))
+    texts = materialize(docs.select("doc_id", "text").join(met.hint("shuffle_hash"), "doc_id", "left_semi"))
+
     first = members.join(met, "doc_id").withColumn("component", F.col("doc_id"))
-    links = _confirm(_star_links(first, [F.col("met")], min_percent), docs, n, min_percent)
-    components = materialize(connected_components(links))
-    attempt = 0
-    while True:
-        attempt += 1
-        labelled = (members.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                    .withColumn("component", F.coalesce("component", "doc_id")))
-        drawn = F.xxhash64("doc_id", "band", F.lit(attempt))
-        more = materialize(_confirm(_star_links(labelled, [drawn], min_percent), docs, n, min_percent))
-        if more.isEmpty():
-            return components
-        known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        components = materialize(connected_components(known.union(more)))
+    links = _likely(_star_links(first, [F.col("met")], min_percent, ["band"]), sketches, min_percent)
+    components = materialize(connected_components(_confirm(links, texts, n, min_percent)))
+
+    labelled = (members.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                .withColumn("component", F.coalesce("component", "doc_id")))
+    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    drawn = (labelled.join(mixed.where("low != high").select("band"), "band")
+             .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(RANDOM_CENTRES)))))
+    order = [F.xxhash64("doc_id", "band", "draw")]
+    links = _likely(_star_links(drawn, order, min_percent, ["band", "draw"]), sketches, min_percent)
+    known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.union(_confirm(links, texts, n, min_percent)))
 
 
-def _confirm(links: DataFrame, docs: DataFrame, n: int, min_percent: float) -> DataFrame:
+def _confirm(links: DataFrame, texts: DataFrame, n: int, min_percent: float) -> DataFrame:
     """The links whose full sets have the similarity asked for."""
-    texts = docs.select("doc_id", "text")
     pairs = (links.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
              .select("a", "b", "text_a", "text_b"))
 
