@@ -32,7 +32,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BINS = 128
 BAND_BINS = 4
-RANDOM_CENTRES = 8
+RANDOM_CENTRES = 4
 
 _EMPTY = np.uint64((1 << 64) - 1)
 
