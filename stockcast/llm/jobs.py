@@ -5,8 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockcast.llm import (
-    byte_bpe, decontamination, importance_resampling, line_dedup, near_dedup, quality_rules, secret_scan,
-    token_counts, toxicity,
+    byte_bpe, decontamination, importance_resampling, line_dedup, near_dedup, quality_rules, repeat_removal,
+    secret_scan, token_counts, toxicity,
 )
 from stockcast.sources.storage import work_root
 
@@ -15,6 +15,11 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def repeats_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the strings of 100 bytes that start earlier in the corpus, as digests."""
+    return repeat_removal.remove_repeats(_table(spark, sf_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the item and the share of it that they hold."""
     return decontamination.find_leaks(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
