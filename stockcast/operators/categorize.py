@@ -9,22 +9,14 @@ The work runs on distinct descriptions, never on lines: a hot product's
 lines collapse to one description before any matching, and lines reach
 their category through an equi-join.
 
-Matching uses one of two exact plans:
-
-* small rule tables (the usual case, a few hundred keywords) are
-  broadcast after their size is checked, and each description is tested
-  against every keyword with ``contains``;
-* large rule tables are joined by equality on substrings: every
-  description emits its substrings of each distinct keyword length, and
-  those are joined to the keywords.  This shuffles on the keyword text
-  and needs no broadcast.
+Matching is an equality join: every description emits its substrings of each
+distinct keyword length, and those are joined to the keywords, so the number
+of keywords does not change the plan.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast import settings
-
 
 def _normalized_rules(rules: DataFrame) -> DataFrame:
     return (rules.filter(F.col("keyword").isNotNull() & F.col("category").isNotNull()
@@ -32,10 +24,6 @@ def _normalized_rules(rules: DataFrame) -> DataFrame:
             .select("priority", "category", "keyword").distinct())
 
 
-def _match_broadcast(texts: DataFrame, rules: DataFrame) -> DataFrame:
-    return texts.join(F.broadcast(rules), F.col("lowered").contains(F.col("keyword")))
-
-
 def _match_substrings(texts: DataFrame, rules: DataFrame) -> DataFrame:
     lengths = rules.select(F.length("keyword").alias("klen")).distinct()
     # Each description meets only the keyword lengths, a handful of rows.
@@ -47,8 +35,7 @@ def _match_substrings(texts: DataFrame, rules: DataFrame) -> DataFrame:
     return grams.join(rules, "keyword").select("description", "priority", "category")
 
 
-def categorize_descriptions(descriptions: DataFrame, rules: DataFrame,
-                            broadcast_limit: int = settings.BROADCAST_ROW_LIMIT) -> DataFrame:
+def categorize_descriptions(descriptions: DataFrame, rules: DataFrame) -> DataFrame:
     """Map each distinct non-null description to its category.
 
     ``descriptions`` has a ``description`` column (repeats allowed).  Returns
@@ -57,12 +44,7 @@ def categorize_descriptions(descriptions: DataFrame, rules: DataFrame,
     rules = _normalized_rules(rules)
     texts = (descriptions.select("description").filter(F.col("description").isNotNull())
              .distinct().withColumn("lowered", F.lower("description")))
-    n_rules = rules.count()
-    if n_rules <= broadcast_limit:
-        hits = _match_broadcast(texts, rules)
-    else:
-        hits = _match_substrings(texts, rules)
-    best = hits.groupBy("description").agg(
+    best = _match_substrings(texts, rules).groupBy("description").agg(
         F.min(F.struct("priority", "category")).alias("best"))
     return best.select(
         "description",
@@ -70,6 +52,6 @@ def categorize_descriptions(descriptions: DataFrame, rules: DataFrame,
         F.col("best.priority").cast("int").alias("priority"))
 
 
-def categorize_products(lines: DataFrame, rules: DataFrame, **kw) -> DataFrame:
+def categorize_products(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Category of every distinct line description; unmatched ones are absent."""
-    return categorize_descriptions(lines.select("description"), rules, **kw)
+    return categorize_descriptions(lines.select("description"), rules)

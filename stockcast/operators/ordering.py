@@ -10,6 +10,8 @@ carries them back is bounded by the partition count, not by the data.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockcast.sources.storage import materialize
+
 
 def _partitions(df: DataFrame, parts) -> int:
     if parts:
@@ -29,8 +31,10 @@ def global_running(df: DataFrame, order: list, value, parts: int = None,
     """
     value = F.col(value) if isinstance(value, str) else value
     n = _partitions(df, parts)
-    ranged = (df.withColumn("_value", value).repartitionByRange(n, *order)
-              .withColumn("_part", F.spark_partition_id()))
+    # Range bounds are sampled anew each time a plan runs, so the ranges are stored
+    # before their totals and their rows are read from them.
+    ranged = materialize(df.withColumn("_value", value).repartitionByRange(n, *order)
+                         .withColumn("_part", F.spark_partition_id()))
     totals = ranged.groupBy("_part").agg(F.sum("_value").alias("_psum"),
                                          F.count(F.lit(1)).alias("_pcnt"))
     # One row per range: the ordered window over it is bounded by the partition count.

@@ -16,10 +16,9 @@ from stockcast.operators import cleaning
 from stockcast.operators.categorize import categorize_descriptions
 from stockcast.sources.storage import materialize
 
-# Line prices are summed as doubles, the plain floating-point mean that a
-# spreadsheet or a pandas user computes; its rounding ties then resolve the
-# same way.
-_PRICE_SUM_TYPE = "double"
+# Line prices are summed as decimals: their sum, and so the rounded mean, does
+# not depend on the order in which Spark adds them.
+_PRICE_SUM_TYPE = "decimal(18,6)"
 
 STAGES = ("raw", "no_cancellation", "positive", "complete", "categorized")
 
@@ -34,36 +33,23 @@ def _daily_partials(lines: DataFrame, key: str) -> DataFrame:
 
 
 def categorized_daily(lines: DataFrame, rules: DataFrame,
-                      broadcast_limit: int = settings.BROADCAST_ROW_LIMIT,
                       categories: DataFrame = None) -> DataFrame:
     """Per category and day: demand, unrounded mean line price and line count.
 
-    When the description-to-category map is small (its size is checked),
-    it is broadcast and lines are summed straight into (category, day);
-    the map-side partial aggregation then collapses a hot description
-    before the shuffle.  A larger map is joined to lines pre-aggregated per
-    (description, day), so the join never sees raw lines.
+    Lines are summed per (description, day) before the join to their
+    category, so a hot description meets it as one row per day.
     """
-    cleaned = cleaning.clean_lines(lines)
-    # One row per distinct description: computed once, then sized and joined.
     if categories is None:
-        categories = materialize(categorize_descriptions(cleaned.select("description"), rules))
-    cats = categories.select("description", "category")
-    if cats.count() <= broadcast_limit:
-        rows = cleaned.join(F.broadcast(cats), "description").select(
-            F.col("category").alias("product"), F.to_date("invoice_ts").alias("date"),
-            "quantity", F.col("price").cast(_PRICE_SUM_TYPE).alias("price_sum"),
-            F.lit(1).alias("n_lines"))
-    else:
-        partials = _daily_partials(lines, "description")
-        rows = partials.join(cats, "description").select(
-            F.col("category").alias("product"), "date", "quantity", "price_sum", "n_lines")
+        categories = materialize(categorize_descriptions(
+            cleaning.clean_lines(lines).select("description"), rules))
+    rows = _daily_partials(lines, "description").join(
+        categories.select("description", "category"), "description").withColumnRenamed("category", "product")
     return (rows.groupBy("product", "date")
             .agg(F.sum("quantity").alias("demand"),
                  F.sum("price_sum").alias("price_sum"),
                  F.sum("n_lines").alias("n_lines"))
             .select("product", "date", "demand",
-                    (F.col("price_sum") / F.col("n_lines")).cast("double").alias("price"),
+                    (F.col("price_sum").cast("double") / F.col("n_lines")).alias("price"),
                     "n_lines"))
 
 
@@ -217,7 +203,7 @@ def build_sku_panel(lines: DataFrame) -> DataFrame:
     partials = _daily_partials(lines, "stock_code")
     daily = partials.select(
         "stock_code", "date", F.col("quantity").alias("demand"),
-        (F.col("price_sum") / F.col("n_lines")).cast("double").alias("price"))
+        (F.col("price_sum").cast("double") / F.col("n_lines")).alias("price"))
     dense = densify_own_range(daily, "stock_code")
     dense = dense.withColumn("demand", F.coalesce("demand", F.lit(0)).cast("long"))
     dense = _fill_price(dense, "stock_code")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockcast import settings
 from stockcast.operators import (blend, categorize, cleaning, evaluation, features, feed,
                                  importance, inventory, logistics, profiles, retail)
-from stockcast.sources.tables import load_table
+from stockcast.sources.tables import load_table, table_path
 
 
 # -- invoice lines ---------------------------------------------------------
@@ -93,8 +93,8 @@ def select_series(spark: SparkSession, data_dir: str, products=None) -> DataFram
 
 
 def validate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule violations of the daily feed as delivered."""
-    return feed.validate_daily(feed_table(spark, data_dir))
+    """Rule violations of the daily feed as delivered; fails when the file lacks a required column."""
+    return feed.validate_daily(spark.read.parquet(table_path(data_dir, "daily_demand")))
 
 
 def distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,7 +419,6 @@ def ingest_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from stockcast.sources.ingest import ingest_retail_lines as ingest
     from stockcast.sources.storage import new_run_dir
-    from stockcast.sources.tables import table_path
     root = new_run_dir(spark, "ingest")
     return ingest(spark, [table_path(data_dir, "retail_lines")],
                   os.path.join(root, "transactions"), os.path.join(root, "load_report"))

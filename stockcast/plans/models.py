@@ -1,4 +1,4 @@
-"""Model jobs over a data folder: fit, store, score and tune per series.
+"""Model jobs over a data folder: fit, store and score per series.
 
 Fitted models are written as a table below the work root and read back,
 so scoring reads stored models instead of re-running the fits.
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast import schemas
-from stockcast.forecasting import additive, backtest, gbt, lstm, sarima, tuning
+from stockcast.forecasting import additive, backtest, gbt, lstm, sarima
 from stockcast.operators.feed import time_split
 from stockcast.plans import batch
 from stockcast.sources.storage import new_run_dir
@@ -82,30 +82,6 @@ def lstm_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return lstm.lstm_forecast(batch.current_panel(spark, data_dir), lstm_fit(spark, data_dir))
 
 
-def tune_gbt(spark: SparkSession, data_dir: str, n_trials: int = 50,
-             tree_budget: int = 10_000) -> DataFrame:
-    """Boosted-tree trials per product with validation RMSE; best settings are stored.
-
-    By default each series may grow at most 10,000 trees over its trials;
-    pass ``tree_budget=None`` for the unbounded search.
-    """
-    trials = tuning.tune_gbt(batch.build_features(spark, data_dir), n_trials,
-                             tree_budget=tree_budget)
-    return _store_table(spark, trials, "tune_gbt")
-
-
-def tune_lstm(spark: SparkSession, data_dir: str, n_trials: int = 20,
-              epoch_budget: int = 150) -> DataFrame:
-    """Recurrent-network trials per product with validation RMSE; best settings are stored.
-
-    By default each series may train at most 150 epochs over its trials;
-    pass ``epoch_budget=None`` for the unbounded search.
-    """
-    trials = tuning.tune_lstm(batch.current_panel(spark, data_dir), n_trials,
-                              epoch_budget=epoch_budget)
-    return _store_table(spark, trials, "tune_lstm")
-
-
 def backtest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out forecasts of all four forecasters and the blend for every product."""
     root = new_run_dir(spark, "backtest")

@@ -13,26 +13,23 @@ from pyspark.sql import types as T
 from stockcast import schemas
 from stockcast.functions.numeric import nan_to_null
 
-# Raw export headers are matched case-insensitively after trimming, first
-# rule first: (words that must all occur, words that must not occur, name).
-HEADER_RULES = (
-    (("invoice", "date"), (), "invoice_ts"),
-    (("quantity",), (), "quantity"),
-    (("price",), ("stock",), "price"),
-    (("description",), (), "description"),
-    (("stock", "code"), (), "stock_code"),
-    (("invoice",), ("date",), "invoice"),
-)
+#: Spellings of each column's header, as lower-case letters only.
+HEADERS = {
+    "invoice": ("invoice", "invoiceno", "invoicenumber"),
+    "stock_code": ("stockcode", "sku"),
+    "description": ("description", "productdescription"),
+    "quantity": ("quantity", "qty"),
+    "invoice_ts": ("invoicets", "invoicedate", "invoicetime"),
+    "price": ("price", "unitprice"),
+    "customer_id": ("customerid",),
+}
+_COLUMN_OF = {spelling: column for column, spellings in HEADERS.items() for spelling in spellings}
 
 
 def canonical_name(header: str) -> str:
-    """Canonical column name of a raw header (unmatched headers pass through, trimmed)."""
-    h = header.strip()
-    low = h.lower()
-    for must, must_not, name in HEADER_RULES:
-        if all(w in low for w in must) and not any(w in low for w in must_not):
-            return name
-    return h
+    """Canonical column name of a raw header (unknown headers pass through, trimmed)."""
+    letters = "".join(c for c in header.lower() if c.isalpha())
+    return _COLUMN_OF.get(letters, header.strip())
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
@@ -66,12 +63,28 @@ def _read_source(spark: SparkSession, path: str) -> DataFrame:
             raise ValueError(f"missing columns {missing}")
         return raw.select(*[F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})")
                             .alias(f.name) for f in schema])
-    # Opening the footer checks the file and its columns before any data is read.
-    found = spark.read.parquet(path).schema
+    found = spark.read.option("ignoreCorruptFiles", True).parquet(path).schema
     missing = [f.name for f in schema if f.name not in found.fieldNames()]
     if missing:
         raise ValueError(f"missing columns {missing}")
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(path)
+
+
+def _broken_files(spark: SparkSession, path: str, lines: DataFrame) -> list:
+    """Files of a Parquet source that gave no rows because they can't be read, with the error."""
+    def plain(column):
+        return F.regexp_replace(column, "^file:/+", "/")
+
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+             .select(plain("path").alias("file")))
+    silent = files.join(lines.select(plain(F.input_file_name()).alias("file")).distinct(), "file", "left_anti")
+    broken = []
+    for row in silent.toLocalIterator():
+        try:
+            spark.read.schema(schemas.RETAIL_LINES).parquet(row.file).limit(1).collect()
+        except Exception as exc:  # reported by name; the other files still load
+            broken.append((row.file, "skipped", str(exc).splitlines()[0]))
+    return broken
 
 
 def read_sources(spark: SparkSession, sources: list):
@@ -79,10 +92,12 @@ def read_sources(spark: SparkSession, sources: list):
     frames, report = [], []
     for src in sources:
         try:
-            frames.append(_read_source(spark, src))
-            report.append((src, "loaded", None))
+            lines = _read_source(spark, src)
+            broken = [] if src.lower().endswith(".csv") else _broken_files(spark, src, lines)
+            frames.append(lines)
+            report += [(src, "loaded", None), *broken]
         except Exception as exc:  # a broken export must not stop the others
-            report.append((src, "skipped", str(exc).splitlines()[0][:500]))
+            report.append((src, "skipped", str(exc).splitlines()[0]))
     report_df = spark.createDataFrame(report, REPORT_SCHEMA)
     if not frames:
         raise RuntimeError(f"no source could be loaded: {[r[0] for r in report]}")

@@ -58,13 +58,13 @@ def test_categories_match_inside_words_and_first_priority_wins(spark):
     assert got == {"LEATHER WALLET": "Home & Living", "HEART MUG": "Kitchen & Dining"}
 
 
-def test_substring_plan_equals_broadcast_plan(spark):
+def test_keywords_match_inside_words(spark):
     rules = spark.createDataFrame(RULES, schemas.CATEGORY_RULES)
     texts = spark.createDataFrame([("LEATHER WALLET",), ("HEART MUG",), ("XYZ",),
                                    ("Framed WALL art",), ("mugwallet",)], "description string")
-    small = categorize.categorize_descriptions(texts, rules).collect()
-    large = categorize.categorize_descriptions(texts, rules, broadcast_limit=0).collect()
-    assert sorted(small) == sorted(large)
+    got = {r.description: r.category for r in categorize.categorize_descriptions(texts, rules).collect()}
+    assert got == {"LEATHER WALLET": "Home & Living", "HEART MUG": "Kitchen & Dining",
+                   "Framed WALL art": "Home & Living", "mugwallet": "Home & Living"}
 
 
 def test_daily_price_is_unweighted_mean(spark):
@@ -207,12 +207,20 @@ def test_allocation_overflow_is_unmet(spark):
     assert got == {"X": (30000.0, 1000.0, 0), "Y": (0.0, 500.0, 0)}
 
 
-def test_binned_range_join_equals_broadcast(spark):
-    demand = _demand(spark, [("X", 15000), ("Y", 9000), ("Z", 4000)])
-    wh = _warehouses(spark)
-    small = sorted(logistics.allocation_rows(demand, wh).collect())
-    big = sorted(logistics.allocation_rows(demand, wh, broadcast_limit=0).collect())
-    assert small == big
+def test_many_fractional_demands_are_placed_in_full(spark):
+    demand = spark.range(20_000).selectExpr(
+        "concat('P', id) as product", "pmod(xxhash64(id), 1000000) / 1000 + 0.1 as total_demand")
+    wh = spark.createDataFrame([("A", 3e6, 10.0), ("B", 9e6, 20.0)], "warehouse string, capacity double, distance_km double")
+    rows = logistics.unmet_demand(demand, wh)
+    assert rows.count() == 20_000
+    assert rows.where("fully_allocated = 0 or unmet_units != 0 or allocated != total_demand").count() == 0
+
+
+def test_percent_ranks_of_many_rows_equal_pandas(spark):
+    df = spark.range(20_000).selectExpr("id as k", "pmod(xxhash64(id), 5000) / 7 as v", "-id / 3 as w")
+    got = average_percent_ranks(df, {"v": "rv", "w": "rw"}, "k").toPandas()
+    for value, rank in (("v", "rv"), ("w", "rw")):
+        assert (got[rank] - got[value].rank(pct=True)).abs().max() < 1e-12
 
 
 def test_route_priority_worked_scores(spark):

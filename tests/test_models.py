@@ -132,25 +132,6 @@ def test_lstm_beats_mean_on_held_out_signal():
     assert np.allclose(kernels_lstm.predict(again, X[550:]), pred)
 
 
-def test_tuning_marks_one_best_trial_and_respects_the_budget(spark):
-    from stockcast.forecasting import tuning
-    panel = synthetic_panel(spark, n_days=300)
-    trials = tuning.tune_gbt(build_features(panel), n_trials=4, tree_budget=600).toPandas()
-    assert len(trials) == 2 * 4
-    drawn = tuning.draw_gbt_trials(4)
-    used, expected_scored = 0, []
-    for tr in drawn:
-        ok = used + tr["n_trees"] <= 600
-        used += tr["n_trees"] if ok else 0
-        expected_scored.append(ok)
-    for _, grp in trials.groupby("product"):
-        grp = grp.sort_values("trial")
-        assert list(grp["rmse"].notna()) == expected_scored
-        assert grp["best"].sum() == 1
-        best = grp[grp["best"] == 1].iloc[0]
-        assert best["rmse"] == grp["rmse"].min()
-
-
 def test_backtest_returns_every_model_and_status(spark):
     from stockcast.forecasting import backtest
     panel = synthetic_panel(spark, n_days=300)

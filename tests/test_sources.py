@@ -7,7 +7,7 @@ import pytest
 
 from stockcast import schemas
 from stockcast.operators import evaluation, feed
-from stockcast.plans import stores
+from stockcast.plans import batch, stores
 from stockcast.sources import daily_files, ingest, results
 from stockcast.sources.tables import load_table, table_path
 from tests.compare import assert_same_rows
@@ -80,3 +80,22 @@ def test_two_headers_for_one_column_are_rejected(spark):
     df = spark.createDataFrame([(1, 2)], "`Unit Price` int, `Price` int")
     with pytest.raises(ValueError):
         ingest.normalize_columns(df)
+
+
+def test_one_unreadable_file_is_skipped_and_named(spark, sf0001):
+    folder = os.path.join(tempfile.mkdtemp(prefix="exports-"), "retail_lines.parquet")
+    load_table(spark, sf0001, "retail_lines").limit(40).repartition(2).write.parquet(folder)
+    # Made up for the test: a file that is no Parquet file.
+    with open(os.path.join(folder, "part-broken.parquet"), "w") as fh:
+        fh.write("not a table")
+    lines, report = ingest.read_sources(spark, [folder])
+    assert lines.count() == 40
+    named = {os.path.basename(r.source): r.status for r in report.collect()}
+    assert named == {"retail_lines.parquet": "loaded", "part-broken.parquet": "skipped"}
+
+
+def test_feed_without_a_required_column_fails_validation(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    load_table(spark, sf0001, "daily_demand").limit(5).drop("promotion").write.parquet(f"{folder}/daily_demand.parquet")
+    with pytest.raises(ValueError):
+        batch.validate_daily(spark, folder)
