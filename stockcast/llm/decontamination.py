@@ -145,7 +145,10 @@ def _sketch(passages: list[np.ndarray], weigh: _Weigher, random: np.ndarray) ->
     """The passages' matrix, transposed, times its product with ``random``."""
     product, row, place, weight = _rows(passages, weigh, random)
     out = np.zeros_like(random)
-    np.add.at(out, place, product[row] * weight[:, None])
+    order = np.argsort(place)
+    used, starts = np.unique(place[order], return_index=True)
+    if len(used):
+        out[used] = np.add.reduceat((product[row] * weight[:, None])[order], starts)
     return out
 
 
@@ -228,19 +231,25 @@ def find_leaks(docs: DataFrame, items: DataFrame, dimensions: int = DIMENSIONS)
         targets = unit(_rows(benchmark.pieces, weigh, basis)[0])
         pieces = [p.tolist() for p in benchmark.pieces]
         masks = [(_masks(p), _masks(p[-ANSWER_WORDS:])) for p in pieces]
+        sizes = np.array([len(p) for p in pieces])
+        counts = np.zeros((len(benchmark.vocabulary), len(pieces)), np.uint8)
+        for j, piece in enumerate(benchmark.pieces):
+            np.add.at(counts[:, j], weigh(piece)[1], 1)
         for batch in batches:
             found = []
             near = unit(_rows(_unpacked(batch), weigh, basis)[0]) @ targets.T >= MIN_COSINE
             ids, words = (batch.column(c).to_pylist() for c in ("doc_id", "words"))
             for i in np.flatnonzero(near.any(axis=1)):
-                passage = np.frombuffer(words[i], np.uint64).tolist()
-                distinct = set(passage)
-                for j in np.flatnonzero(near[i]):
-                    size, (whole, answer) = len(pieces[j]), masks[j]
-                    if sum(w in distinct for w in pieces[j]) < LIKELY_SHARE * size:
-                        continue
-                    share = common_words(whole, size, passage) / size
-                    n_answer = min(size, ANSWER_WORDS)
+                keys = np.frombuffer(words[i], np.uint64)
+                place = np.unique(weigh(keys)[1])
+                # A common subsequence can't be longer than the words that both have.
+                both = counts[place[place >= 0]].sum(axis=0, dtype=np.int64)
+                passage = None
+                for j in np.flatnonzero(near[i] & (both >= LIKELY_SHARE * sizes)):
+                    passage = passage or keys.tolist()
+                    size, (whole, answer) = sizes[j], masks[j]
+                    share = common_words(whole, int(size), passage) / float(size)
+                    n_answer = min(int(size), ANSWER_WORDS)
                     if share >= SURE_SHARE or (share >= LIKELY_SHARE and common_words(
                             answer, n_answer, passage) >= MIN_ANSWER_SHARE * n_answer):
                         found.append((ids[i], benchmark.item_ids[j], share))
