@@ -13,7 +13,8 @@ are settled together:
    out its whole run.
 2. Runs with equal bytes repeat each other string by string.
 3. Only the first run of each kind, where its anchor also has runs of another
-   kind, is taken apart into single suffixes.
+   kind, goes on.  Its strings are filed again under longer anchors, which
+   fewer other strings share, and at last under all their bytes.
 """
 
 import hashlib
@@ -25,10 +26,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from stockcast.llm.word_arrays import Block, range_keys, text_blocks
 from stockcast.session import ship_package
-from stockcast.sources.storage import materialize
+from stockcast.sources.storage import new_run_dir
 
 LENGTH = 100
-ANCHOR_BYTES = 16
+ANCHOR_SHARES = (0.16, 0.5, 1)
 _PLACE_BITS = np.uint64(30)
 
 
@@ -42,18 +43,24 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:])
 
 
-def anchored_runs(block: Block, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of strings with a common anchor: row, first start, number of strings, anchor key, key of all bytes."""
+def anchored_runs(block: Block, length: int, anchor_bytes: int,
+                  wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Runs of strings with a common anchor: row, first start, number of strings, anchor key, key of all bytes.
+
+    ``wanted`` tells for each byte whether the string that starts there counts.
+    """
     data, offsets = block.data, block.offsets
     if len(data) < length:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
-    place = np.arange(len(data) - ANCHOR_BYTES + 1)
-    pieces = range_keys(data, place, [place + ANCHOR_BYTES])[0]
+    place = np.arange(len(data) - anchor_bytes + 1)
+    pieces = range_keys(data, place, [place + anchor_bytes])[0]
     ordered = (pieces >> _PLACE_BITS << _PLACE_BITS) | place.astype(np.uint64)
-    anchor = (_sliding_minimum(ordered, length - ANCHOR_BYTES + 1)
+    anchor = (_sliding_minimum(ordered, length - anchor_bytes + 1)
               & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(anchor)]
     inside = np.arange(len(anchor)) + length <= offsets[row + 1]
+    if wanted is not None:
+        inside &= wanted[:len(anchor)]
     begins = inside.copy()
     begins[1:] &= (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]) | ~inside[:-1]
     start = np.flatnonzero(begins)
@@ -62,11 +69,22 @@ def anchored_runs(block: Block, length: int) -> tuple[np.ndarray, ...]:
     return row[start], start, n, pieces[anchor[start]], range_keys(data, start, [start + n + length - 1])[0]
 
 
-def _runs(texts: DataFrame, length: int) -> DataFrame:
+def _marked(block: Block) -> np.ndarray:
+    """For each byte of a block: whether it lies in one of the ranges (start, n) of its row."""
+    lists = block.rows.column("ranges")
+    start, n = (lists.flatten().field(i).to_numpy() for i in range(2))
+    start = start + np.repeat(block.offsets[:-1], lists.value_lengths().to_numpy())
+    size = len(block.data) + 1
+    return np.cumsum(np.bincount(start, minlength=size) - np.bincount(start + n, minlength=size))[:-1] > 0
+
+
+def _runs(texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
+    """Runs of all strings, or of those that start in the ``ranges`` of the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch):
-                row, start, n, anchor, content = anchored_runs(block, length)
+                wanted = _marked(block) if "ranges" in batch.schema.names else None
+                row, start, n, anchor, content = anchored_runs(block, length, anchor_bytes, wanted)
                 yield pa.RecordBatch.from_arrays(
                     [block.rows.column("doc_id").take(pa.array(row)), pa.array(start - block.offsets[row]), pa.array(n),
                      pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
@@ -76,51 +94,31 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, f"doc_id {kind}, start long, n long, anchor long, content long")
 
 
-def _suffixes(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """The single strings of ``runs``: ``doc_id``, ``start``, ``anchor``, ``content``."""
-    wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("runs"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch):
-                lists = block.rows.column("runs")
-                start, n, anchor = (lists.flatten().field(i).to_numpy() for i in range(3))
-                row = np.repeat(np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), n)
-                place = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
-                at = place + block.offsets[row]
-                content = range_keys(block.data, at, [at + length])[0]
-                yield pa.RecordBatch.from_arrays(
-                    [block.rows.column("doc_id").take(pa.array(row)), pa.array(place), pa.array(np.repeat(anchor, n)),
-                     pa.array(content.view(np.int64))], ["doc_id", "start", "anchor", "content"])
-
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return (texts.join(wanted, "doc_id").select("doc_id", "text", "runs")
-            .mapInArrow(run, f"doc_id {kind}, start long, anchor long, content long"))
-
-
-def _mark_first(rows: DataFrame) -> DataFrame:
-    """Rows whose anchor and content occur elsewhere too, with ``first``: where they occur first."""
-    intervals = (rows.groupBy("anchor", "content")
-                 .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies")))
-    return rows.join(intervals.where("copies > 1").drop("copies"), ["anchor", "content"])
+def _stored(runs: DataFrame) -> DataFrame:
+    """Runs written as Parquet, which takes a third of the space of a checkpoint."""
+    path = new_run_dir(runs.sparkSession, "repeat_removal")
+    runs.write.parquet(path)
+    return runs.sparkSession.read.schema(runs.schema).parquet(path)
 
 
 def later_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte ranges (``doc_id``, ``start``, ``end``) made of strings that also start earlier; they may overlap."""
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    runs = _runs(texts, length)
-    shared = runs.groupBy("anchor").agg(
-        F.count("*").alias("runs"), (F.min("content") != F.max("content")).alias("varied")).where("runs > 1")
-    runs = materialize(runs.join(shared.drop("runs"), "anchor"))
-    firsts = runs.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "n", "varied")).alias("first"))
-    later = (runs.join(firsts, ["anchor", "content"])
-             .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
-             .select("doc_id", "start", (F.col("start") + F.col("n") + length - 1).alias("end")))
-    open_runs = firsts.where("first.varied").select("first.doc_id", "first.start", "first.n", "anchor")
-    single = (_mark_first(_suffixes(texts, open_runs, length))
-              .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
-              .select("doc_id", "start", (F.col("start") + length).alias("end")))
-    return later.union(single)
+    still_open, found = texts, None
+    for share in ANCHOR_SHARES:
+        runs = _runs(still_open, length, max(1, int(share * length)))
+        shared = runs.groupBy("anchor").count().where("count > 1")
+        runs = _stored(runs.join(shared, "anchor", "left_semi"))
+        firsts = runs.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "n")).alias("first"))
+        later = (runs.join(firsts, ["anchor", "content"])
+                 .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
+                 .select("doc_id", "start", (F.col("start") + F.col("n") + length - 1).alias("end")))
+        found = later if found is None else found.union(later)
+        varied = firsts.groupBy("anchor").count().where("count > 1")
+        ranges = (firsts.join(varied, "anchor", "left_semi").groupBy("first.doc_id")
+                  .agg(F.collect_list(F.struct("first.start", "first.n")).alias("ranges")))
+        still_open = texts.join(ranges, "doc_id")
+    return found
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = False) -> DataFrame:
