@@ -1,92 +1,83 @@
-"""Model jobs over a data folder: fit, store and score per series.
+"""Model jobs over a data folder: fit, store and score.
 
-Fitted models are written as a table below the work root and read back,
-so scoring reads stored models instead of re-running the fits.
+The fitted models of an input folder live at a fixed place below the work
+root.  A fit job stores a new version there; forecast jobs read the newest
+one, and fit only where none is stored yet.
 """
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast import schemas
-from stockcast.forecasting import additive, backtest, gbt, lstm, sarima
+from stockcast.forecasting import additive, backtest, pooled_trees, sarima
 from stockcast.operators.feed import time_split
 from stockcast.plans import batch
-from stockcast.sources.storage import new_run_dir
+from stockcast.plans.stores import store_root
+from stockcast.sources.storage import VersionedTable, materialize, new_run_dir
 
 
-def store_models(spark: SparkSession, models: DataFrame, name: str) -> DataFrame:
-    path = os.path.join(new_run_dir(spark, name), "models")
-    models.write.mode("overwrite").parquet(path)
-    return spark.read.schema(schemas.MODELS).parquet(path)
+def model_store(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
+    """Where the fitted models called ``name`` of an input folder are kept."""
+    return VersionedTable(spark, os.path.join(store_root(spark, data_dir), "models", name), schemas.MODELS)
 
 
-def _store_table(spark, df, name):
-    path = os.path.join(new_run_dir(spark, name), "table")
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _stored(spark: SparkSession, data_dir: str, name: str,
+            fit: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    store = model_store(spark, data_dir, name)
+    return fit(spark, data_dir) if store.current_version() is None else store.read()
 
 
 def sarima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store a seasonal ARIMA per product on its regularized train series."""
-    return store_models(spark, sarima.sarima_fit(batch.current_panel(spark, data_dir)), "sarima")
+    store = model_store(spark, data_dir, "sarima")
+    store.write(sarima.sarima_fit(batch.current_panel(spark, data_dir)))
+    return store.read()
 
 
 def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasonal ARIMA forecasts of each product's 90 hold-out days."""
-    return sarima.sarima_forecast(sarima_fit(spark, data_dir))
+    """Seasonal ARIMA forecasts of each product's 90 hold-out days, from stored models."""
+    return sarima.sarima_forecast(_stored(spark, data_dir, "sarima", sarima_fit))
 
 
 def sarima_predict_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored seasonal ARIMA models scored on each product's test dates."""
     panel = batch.current_panel(spark, data_dir)
     requests = time_split(panel).filter(F.col("split") == "test").select("product", "date")
-    return sarima.sarima_predict_range(sarima_fit(spark, data_dir), requests)
+    return sarima.sarima_predict_range(_stored(spark, data_dir, "sarima", sarima_fit), requests)
 
 
 def additive_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the additive trend-and-seasons model per product."""
-    return store_models(spark, additive.additive_fit(batch.current_panel(spark, data_dir)),
-                        "additive")
+    store = model_store(spark, data_dir, "additive")
+    store.write(additive.additive_fit(batch.current_panel(spark, data_dir)))
+    return store.read()
 
 
 def additive_forecast(spark: SparkSession, data_dir: str, mode: str = "test") -> DataFrame:
-    """Additive-model forecasts with 95% intervals (hold-out by default)."""
+    """Additive-model forecasts with 95% intervals (hold-out by default), from stored models."""
     return additive.additive_forecast(batch.current_panel(spark, data_dir),
-                                      additive_fit(spark, data_dir), mode)
+                                      _stored(spark, data_dir, "additive", additive_fit), mode)
 
 
-def gbt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and store one boosted-tree model per product."""
-    return store_models(spark, gbt.gbt_fit(batch.build_features(spark, data_dir)), "gbt")
+def pooled_trees_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out predictions of boosted trees that learn from all products together."""
+    features = materialize(batch.build_features(spark, data_dir))
+    return pooled_trees.pooled_trees_forecast(features, pooled_trees.pooled_trees_fit(features))
 
 
-def gbt_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted-tree predictions of each product's hold-out rows."""
-    return gbt.gbt_predict(batch.build_features(spark, data_dir), gbt_fit(spark, data_dir))
-
-
-def gbt_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalized gain importance of the 24 features per product."""
-    return gbt.gbt_importance(gbt_fit(spark, data_dir))
-
-
-def lstm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and store the recurrent network per product."""
-    return store_models(spark, lstm.lstm_fit(batch.current_panel(spark, data_dir)), "lstm")
-
-
-def lstm_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-step hold-out and 30-day recursive recurrent-network forecasts."""
-    return lstm.lstm_forecast(batch.current_panel(spark, data_dir), lstm_fit(spark, data_dir))
+def pooled_trees_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the shared boosted trees rely on: importance and rank of the 24 features."""
+    features = materialize(batch.build_features(spark, data_dir))
+    return pooled_trees.pooled_trees_importance(features, pooled_trees.pooled_trees_fit(features))
 
 
 def backtest_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out forecasts of all four forecasters and the blend for every product."""
+    """Hold-out forecasts of the three forecasters and the blend for every product."""
     root = new_run_dir(spark, "backtest")
-    forecasts, status = backtest.backtest_models(
-        batch.current_panel(spark, data_dir), models_path=os.path.join(root, "models"))
+    forecasts, status = backtest.backtest_models(batch.current_panel(spark, data_dir))
     forecasts.write.mode("overwrite").parquet(os.path.join(root, "forecasts"))
     status.write.mode("overwrite").parquet(os.path.join(root, "status"))
     return spark.read.schema(schemas.FORECASTS).parquet(os.path.join(root, "forecasts"))
@@ -107,7 +98,7 @@ def forecast_to_plan(spark: SparkSession, data_dir: str, output_root: str = None
     from stockcast.plans.stores import upsert_panel
     root = output_root or new_run_dir(spark, "forecast_to_plan")
     panel = upsert_panel(spark, batch.feed_table(spark, data_dir), os.path.join(root, "panel_store"))
-    forecasts, status = backtest.backtest_models(panel, models_path=os.path.join(root, "models"))
+    forecasts, status = backtest.backtest_models(panel)
     tables = {"forecasts": forecasts, "model_status": status}
     written = {}
     for name, df in tables.items():

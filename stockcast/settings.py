@@ -13,25 +13,14 @@ SEED = 42
 SARIMA_ORDER = (1, 1, 1)
 SARIMA_SEASONAL_ORDER = (1, 1, 1, 7)
 
-# Boosted trees: number of trees, depth, learning rate, row and column sampling.
-GBT_PARAMS = {
-    "n_trees": 500,
-    "max_depth": 6,
-    "learning_rate": 0.05,
-    "subsample": 0.8,
-    "colsample": 0.8,
-    "reg_alpha": 0.0,
-    "reg_lambda": 1.0,
-    "min_child_weight": 1.0,
-}
+# Boosted trees of the model that all products share.
+POOLED_TREES = 40
 
-# Recurrent network: input window, epochs, batch size, units of the first layer.
-LSTM_SEQUENCE_LENGTH = 30
-LSTM_EPOCHS = 50
-LSTM_BATCH_SIZE = 32
-LSTM_UNITS = 64
-LSTM_DROPOUT = 0.2
-LSTM_PATIENCE = 10
+# Days at the end of train that choose the blend weights of a backtest.
+BLEND_VALIDATION_DAYS = 60
+
+# Days in each window of past demand.
+SEQUENCE_LENGTH = 30
 
 # Inventory: holding cost per unit-year, cost per order, lead time, service level.
 HOLDING_COST = 2.50

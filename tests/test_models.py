@@ -3,12 +3,11 @@
 import datetime as dt
 
 import numpy as np
-import pytest
 
 from stockcast import schemas
-from stockcast.forecasting import (additive, gbt, kernels_additive, kernels_arima, kernels_lstm,
-                                   kernels_trees, sarima)
+from stockcast.forecasting import additive, backtest, kernels_additive, kernels_arima, pooled_trees, sarima
 from stockcast.operators.features import build_features
+from stockcast.plans import models
 
 START = dt.date(2023, 1, 1)
 
@@ -54,41 +53,6 @@ def test_additive_interval_contains_point():
     assert np.sqrt(np.mean((yhat - y[-7:]) ** 2)) < 2.0
 
 
-def test_trees_recover_signal_and_repeat_exactly():
-    rng = np.random.default_rng(3)
-    X = rng.normal(size=(600, 5))
-    y = 4 * X[:, 0] + np.where(X[:, 1] > 0, 3, -3) + rng.normal(0, 0.1, 600)
-    a = kernels_trees.fit(X[:500], y[:500], n_trees=150, seed=11)
-    b = kernels_trees.fit(X[:500], y[:500], n_trees=150, seed=11)
-    assert np.array_equal(a[1], b[1])
-    pred = kernels_trees.predict(a[0], a[1], X[500:], 6)
-    assert np.sqrt(np.mean((pred - y[500:]) ** 2)) < 0.5 * np.std(y)
-    imp = kernels_trees.importance(a[2], a[3])
-    assert abs(imp.sum() - 1) < 1e-9 and np.argmax(imp) in (0, 1)
-
-
-def test_lstm_gradients_match_finite_differences():
-    rng = np.random.default_rng(1)
-    p = kernels_lstm.init(rng, units=4, dense=3)
-    p = {k: v.astype(np.float64) for k, v in p.items()}
-    old = kernels_lstm.DTYPE
-    kernels_lstm.DTYPE = np.float64
-    try:
-        x, y = rng.normal(size=(5, 6, 1)), rng.normal(size=5)
-        _, g = kernels_lstm._grads(p, x, y, None, 0.0)
-        for k in ("l1U", "l2W", "d1W", "l1b"):
-            idx = (0,) * p[k].ndim
-            eps = 1e-6
-            p[k][idx] += eps
-            up = np.mean((kernels_lstm.forward(p, x)[0] - y) ** 2)
-            p[k][idx] -= 2 * eps
-            down = np.mean((kernels_lstm.forward(p, x)[0] - y) ** 2)
-            p[k][idx] += eps
-            assert g[k][idx] == pytest.approx((up - down) / (2 * eps), rel=1e-4, abs=1e-9)
-    finally:
-        kernels_lstm.DTYPE = old
-
-
 def test_sarima_jobs_keep_going_when_one_series_fails(spark):
     good = synthetic_panel(spark, n_days=200, products=("good",))
     short = synthetic_panel(spark, n_days=100, products=("short",))
@@ -99,16 +63,23 @@ def test_sarima_jobs_keep_going_when_one_series_fails(spark):
     assert set(fc["product"]) == {"good"} and len(fc) == 90 and (fc["prediction"] >= 0).all()
 
 
-def test_gbt_job_predicts_every_test_row(spark):
+def test_pooled_trees_predict_every_test_row_better_than_the_mean(spark):
     panel = synthetic_panel(spark, n_days=400)
-    feats = build_features(panel)
-    models = gbt.gbt_fit(feats, params={"n_trees": 60}).cache()
-    preds = gbt.gbt_predict(feats, models).toPandas()
-    test_rows = feats.filter("is_train = 0").count()
-    assert len(preds) == test_rows and (preds["prediction"] >= 0).all()
-    imp = gbt.gbt_importance(models).toPandas()
-    assert len(imp) == 2 * 24
-    assert np.allclose(imp.groupby("product")["importance"].sum(), 1.0)
+    late = synthetic_panel(spark, n_days=40, products=("late",))
+    feats = build_features(panel.unionByName(late)).cache()
+    model = pooled_trees.pooled_trees_fit(feats, n_trees=15)
+    preds = pooled_trees.pooled_trees_forecast(feats, model).toPandas()
+    assert len(preds) == feats.filter("is_train = 0").count() == 2 * 90 + 40
+    assert preds["prediction"].notna().all() and (preds["prediction"] >= 0).all()
+    rows = feats.toPandas()
+    for product in ("A", "B"):
+        own = rows[rows["product"] == product]
+        test = own[own["is_train"] == 0].merge(preds, on=["product", "date"])
+        rmse = np.sqrt(np.mean((test["prediction"] - test["demand"]) ** 2))
+        mean = own.loc[own["is_train"] == 1, "demand"].mean()
+        assert rmse < 0.6 * np.sqrt(np.mean((mean - test["demand"]) ** 2))
+    shares = pooled_trees.pooled_trees_importance(feats, model).toPandas()
+    assert len(shares) == 24 and abs(shares["importance"].sum() - 1) < 1e-6 and set(shares["rank"]) == {*range(1, 25)}
 
 
 def test_additive_job_modes(spark):
@@ -120,49 +91,33 @@ def test_additive_job_modes(spark):
     assert (test["lower"] <= test["upper"]).all() and (test["prediction"] >= 0).all()
 
 
-def test_lstm_beats_mean_on_held_out_signal():
-    i = np.arange(700)
-    y = 0.5 + 0.4 * np.sin(2 * np.pi * i / 14)
-    w = np.lib.stride_tricks.sliding_window_view(y, 31)
-    X, t = w[:, :30], w[:, 30]
-    net, losses = kernels_lstm.train(X[:550], t[:550], units=16, epochs=12, seed=3)
-    pred = kernels_lstm.predict(net, X[550:])
-    assert np.sqrt(np.mean((pred - t[550:]) ** 2)) < 0.5 * np.std(t[550:])
-    again, _ = kernels_lstm.train(X[:550], t[:550], units=16, epochs=12, seed=3)
-    assert np.allclose(kernels_lstm.predict(again, X[550:]), pred)
-
-
 def test_backtest_returns_every_model_and_status(spark):
-    from stockcast.forecasting import backtest
     panel = synthetic_panel(spark, n_days=300)
-    forecasts, status = backtest.backtest_models(panel, lstm_epochs=2, gbt_params={"n_trees": 20})
+    forecasts, status = backtest.backtest_models(panel, n_trees=5)
     fc = forecasts.toPandas()
-    assert set(fc["model"]) == {"sarima", "additive", "gbt", "lstm", "blend"}
+    assert set(fc["model"]) == {"sarima", "additive", "pooled_trees", "blend"}
     assert (fc["prediction"] >= 0).all()
-    assert fc.groupby(["product", "model"]).size().max() <= 90
+    assert (fc.groupby(["product", "model"]).size() == 90).all()
     st = status.toPandas()
-    assert len(st) == 2 * 4 and (st["status"] == "ok").all()
+    assert len(st) == 2 * 3 and (st["status"] == "ok").all()
     assert dict(zip(st["model"], st["kind"]))["sarima"] == "multi_step"
 
 
-def test_gbt_fit_takes_per_product_settings(spark):
-    panel = synthetic_panel(spark, n_days=300)
-    feats = build_features(panel)
-    tuned = spark.createDataFrame([("A", 15, 2)], "product string, n_trees int, max_depth int")
-    models = {r.product: r for r in gbt.gbt_fit(feats, params={"n_trees": 30}, tuned=tuned).collect()}
-    assert models["A"].params["n_trees"] == "15.0" and models["A"].params["max_depth"] == "2.0"
-    assert models["B"].params["n_trees"] == "30"
-    base, depth, trees, _, _ = gbt.unpack(models["A"].state)
-    assert depth == 2 and trees.shape[0] == 15
+def test_backtest_of_series_without_train_rows_names_the_failure(spark):
+    forecasts, status = backtest.backtest_models(synthetic_panel(spark, n_days=50), n_trees=5)
+    assert forecasts.filter("model = 'pooled_trees'").count() == 0
+    failed = status.filter("model = 'pooled_trees'").collect()
+    assert len(failed) == 2 and all(r.status == "failed" and r.error for r in failed)
 
 
-def test_backtest_blend_weight_from_validation_window(spark):
-    from stockcast.forecasting import backtest
-    panel = synthetic_panel(spark, n_days=400)
-    weights = backtest.validation_blend_weights(panel, 90, 60, {"n_trees": 20}).toPandas()
-    assert set(weights["product"]) == {"A", "B"}
-    assert weights["n"].eq(60).all() and weights["alpha"].between(0, 1).all()
-    forecasts, _ = backtest.backtest_models(panel, lstm_epochs=1, gbt_params={"n_trees": 20},
-                                            blend_validation_days=60)
-    blended = forecasts.filter("model = 'blend'").toPandas()
-    assert len(blended) == 2 * 90 and (blended["prediction"] >= 0).all()
+def test_forecasts_read_stored_models(spark, tmp_path, monkeypatch):
+    data_dir = str(tmp_path)
+    synthetic_panel(spark, n_days=200, products=("A",)).write.parquet(f"{data_dir}/daily_demand.parquet")
+    assert models.sarima_fit(spark, data_dir).count() == 1
+
+    def refuse(*_):
+        raise AssertionError("fitted again")
+
+    monkeypatch.setattr(sarima, "sarima_fit", refuse)
+    assert models.sarima_forecast(spark, data_dir).count() == 90
+    assert models.sarima_predict_range(spark, data_dir).count() == 90
