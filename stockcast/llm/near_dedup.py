@@ -15,13 +15,16 @@
 5. Candidate links are confirmed on the full sets, and linked texts form
    components.  Buckets that still hold several components then propose links
    to further centres, drawn at random.
+6. What is still outside the largest component of a bucket is compared with
+   all texts of such buckets by its rarest shingles.  Two sets that are alike
+   enough share one of them, so no link between components is left out.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from stockcast.llm.components import connected_components
 from stockcast.llm.word_arrays import Block, mix, ngram_keys, split_words, text_blocks
@@ -32,7 +35,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BINS = 128
 BAND_BINS = 4
-RANDOM_CENTRES = 4
+RANDOM_CENTRES = 8
+TEXTS_PER_PART = 1000
 
 _EMPTY = np.uint64((1 << 64) - 1)
 
@@ -163,15 +167,74 @@ def _link_classes(classes: DataFrame, docs: DataFrame, n: int, min_percent: floa
     links = _likely(_star_links(first, [F.col("met")], min_percent, ["band"]), sketches, min_percent)
     components = materialize(connected_components(_confirm(links, texts, n, min_percent)))
 
-    labelled = (members.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                .withColumn("component", F.coalesce("component", "doc_id")))
+    labelled = _labelled(members, components)
     mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     drawn = (labelled.join(mixed.where("low != high").select("band"), "band")
              .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(RANDOM_CENTRES)))))
     order = [F.xxhash64("doc_id", "band", "draw")]
     links = _likely(_star_links(drawn, order, min_percent, ["band", "draw"]), sketches, min_percent)
+    components = _extended(components, _confirm(links, texts, n, min_percent))
+
+    links = _likely(_rare_links(_labelled(members, components), texts, n, min_percent), sketches, min_percent)
+    return _extended(components, _confirm(links, texts, n, min_percent))
+
+
+def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Bucket members with their component; a text without links is one of its own."""
+    return (members.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id")))
+
+
+def _extended(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after further links."""
     known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    return connected_components(known.union(_confirm(links, texts, n, min_percent)))
+    return materialize(connected_components(known.union(links)))
+
+
+def _rare_links(labelled: DataFrame, texts: DataFrame, n: int, min_percent: float) -> DataFrame:
+    """All links (a, b) that are possible between components that share a bucket.
+
+    Shingles are ordered from rare to common.  The first one that two sets
+    share bounds what they have in common by what comes after it in each.
+    Texts of a common shingle are dealt to parts, so that no task gets them all.
+    """
+    sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("size"))
+    mixed = (sizes.groupBy("band").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("n"))
+             .where("n > 1").select("band", F.col("top.component").alias("largest")))
+    open_texts = materialize(labelled.join(mixed, "band").groupBy("doc_id", "n_shingles", "component").agg(
+        F.max(F.col("component") != F.col("largest")).alias("outside")))
+
+    keys = materialize(_shingle_rows(texts.join(open_texts, "doc_id", "left_semi"), n))
+    shared = keys.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1")
+    common_first = Window.partitionBy("doc_id").orderBy(F.desc("copies"), "key")
+    rare = (keys.join(shared, "key").withColumn("most", F.row_number().over(common_first))
+            .join(open_texts, "doc_id").where(100 * F.col("most") >= min_percent * F.col("n_shingles"))
+            .withColumn("parts", F.ceil(F.col("copies") / TEXTS_PER_PART).cast("int")))
+    rare = materialize(rare.select("doc_id", "key", "most", "n_shingles", "component", "outside", "parts"))
+    left = (rare.where("outside").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select("key", "part", F.col("doc_id").alias("a"), F.col("most").alias("most_a"),
+                    F.col("n_shingles").alias("n_a"), F.col("component").alias("component_a")))
+    right = rare.select("key", F.pmod(F.hash("doc_id"), "parts").alias("part"), F.col("doc_id").alias("b"),
+                        F.col("most").alias("most_b"), F.col("n_shingles").alias("n_b"),
+                        F.col("component").alias("component_b"), F.col("outside").alias("outside_b"))
+    common = F.least("most_a", "most_b")
+    possible = ((F.col("component_a") != F.col("component_b")) & (~F.col("outside_b") | (F.col("a") < F.col("b")))
+                & (100 * common >= min_percent * (F.col("n_a") + F.col("n_b") - common)))
+    return (left.join(right, ["key", "part"]).where(possible)
+            .select("a", "b", F.least("n_a", "n_b").alias("n")).distinct())
+
+
+def _shingle_rows(texts: DataFrame, n: int) -> DataFrame:
+    """A row (doc_id, key) for each distinct shingle of each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch):
+                rows, keys = shingle_sets(block, n)
+                yield pa.RecordBatch.from_arrays(
+                    [block.rows.column("doc_id").take(pa.array(rows)), pa.array(keys.view(np.int64))], ["doc_id", "key"])
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, key long")
 
 
 def _confirm(links: DataFrame, texts: DataFrame, n: int, min_percent: float) -> DataFrame:

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -94,6 +95,24 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert kept.columns == docs.columns and kept.count() == sum(r.kept for r in got.values())
 
 
+def test_edited_copies_of_an_absent_text_are_grouped_as_by_all_pairs(spark):
+    n, draw, base = 300, np.random.default_rng(3), [f"w{i}" for i in range(200)]
+    rows, whole = [], np.ones((n, 199), bool)
+    for i in range(n):
+        text = base.copy()
+        for place in draw.choice(np.arange(1, 199), draw.integers(4, 12), replace=False):
+            text[place] = f"e{i}x{place}"
+            whole[i, place - 1:place + 1] = False
+        rows.append((i, " ".join(text), "s", "x"))
+    common = whole.astype(int) @ whole.T.astype(int)
+    component = np.arange(n)
+    alike = 100 * common >= 80 * (2 * 199 - common)
+    while (lower := np.where(alike, component, n).min(axis=1)).tolist() != component.tolist():
+        component = lower
+    got = by_id(near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA), shingle_words=2))
+    assert [got[i].component_id for i in range(n)] == component.tolist()
+
+
 def test_encoding_equals_the_library_and_round_trips(docs, texts):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.VOCABULARY))
     for doc_id, row in by_id(byte_bpe.encode_texts(docs)).items():
