@@ -1,12 +1,10 @@
 """Removal of repeated runs of lines, in DataFrame operations only.
 
-The suffixes of all texts, taken as sequences of lines, are grouped by their
-first line, then by their first 2, 4, 8 ... lines (prefix doubling): the name
-of a block of 2n lines is made from the names of its halves, and only blocks
-whose halves both occur elsewhere go on.  A group is an interval of suffixes
-with that many lines in common.  A maximal repeated run of n lines is covered
-by the two longest blocks at its ends, so the later copies of blocks of all
-sizes, put together, are the later copies of the maximal runs.
+A run counts from a least number of characters on.  For every line, the
+shortest run of that length that starts with it and the shortest one that ends
+with it get a name from their lines, and runs of the same name are copies.  A
+longer repeated run is made up of such runs, each repeated too, so the later
+copies of the shortest runs, put together, are the later copies of all runs.
 """
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -21,8 +19,8 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def _first_blocks(docs: DataFrame) -> DataFrame:
-    """Every line with a word as a block of its own; it takes the blank lines after it."""
+def _filled_lines(docs: DataFrame) -> DataFrame:
+    """Every line with a word, and the characters of such lines before it; it takes the blank lines after it."""
     lines = _lines(F.col("text"))
     named = F.transform(lines, lambda line, i: F.struct(
         i.alias("line"), F.xxhash64(line).alias("name"), F.length(line).cast("long").alias("chars"),
@@ -30,38 +28,35 @@ def _first_blocks(docs: DataFrame) -> DataFrame:
     filled = docs.select("doc_id", F.size(lines).alias("n_lines"),
                          F.filter(named, lambda x: x["filled"]).alias("filled"))
     with_next = F.arrays_zip("filled", F.slice("filled", F.lit(2), F.size("filled")).alias("next"))
-    return (filled.select("doc_id", "n_lines", F.posexplode(with_next).alias("place", "at"))
-            .select("doc_id", "place", F.col("at.filled.name").alias("name"),
-                    F.col("at.filled.chars").alias("chars"), F.col("at.filled.line").alias("from_line"),
+    rows = (filled.select("doc_id", "n_lines", F.explode(with_next).alias("at"))
+            .select("doc_id", F.col("at.filled.name").alias("name"), F.col("at.filled.chars").alias("chars"),
+                    F.col("at.filled.line").alias("from_line"),
                     F.coalesce(F.col("at.next.line"), "n_lines").alias("to_line")))
+    before = Window.partitionBy("doc_id").orderBy("from_line").rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.withColumn("end", F.sum("chars").over(before))
+            .withColumn("start", F.col("end") - F.col("chars")))
 
 
 def repeated_line_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Line ranges that repeat an earlier run: ``doc_id``, ``from_line``, ``to_line`` (exclusive).
 
     Earlier means a smaller ``doc_id``, or the same one and an earlier line.
-    Ranges of a text do not touch.  Runs count by their blocks of 1, 2, 4 ...
-    lines with ``min_chars`` characters or more.
+    Ranges of a text do not touch.  Runs count from ``min_chars`` characters
+    on, those of all their lines with a word together.
     """
-    blocks, width, found = _first_blocks(docs), 1, None
-    while True:
-        shared = (blocks.groupBy("name", "chars")
-                  .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("copies"))
-                  .where("copies > 1").drop("copies"))
-        blocks = materialize(blocks.join(shared, ["name", "chars"]).withColumn(
-            "later", F.struct("doc_id", "place") != F.col("first")).drop("first"))
-        later = (blocks.where(F.col("later") & (F.col("chars") >= min_chars))
-                 .select("doc_id", "from_line", "to_line"))
-        found = later if found is None else found.union(later)
-        if blocks.isEmpty():
-            return _joined(found)
-        second = blocks.select("doc_id", (F.col("place") - width).alias("place"), F.col("name").alias("name_2"),
-                               F.col("chars").alias("chars_2"), F.col("to_line").alias("to_line_2"))
-        blocks = (blocks.join(second, ["doc_id", "place"])
-                  .select("doc_id", "place", F.xxhash64("name", "name_2").alias("name"),
-                          (F.col("chars") + F.col("chars_2")).alias("chars"), "from_line",
-                          F.col("to_line_2").alias("to_line")))
-        width *= 2
+    in_text = Window.partitionBy("doc_id")
+    from_here = in_text.orderBy("start").rangeBetween(0, max(min_chars, 1) - 1)
+    up_to_here = in_text.orderBy("end").rangeBetween(1 - max(min_chars, 1), 0)
+    shortest = [F.struct(F.xxhash64(F.collect_list("name").over(w)).alias("name"), F.sum("chars").over(w).alias("chars"),
+                         F.min("from_line").over(w).alias("from_line"), F.max("to_line").over(w).alias("to_line"))
+                for w in (from_here, up_to_here)]
+    both = _filled_lines(docs).select("doc_id", F.array_distinct(F.array(*shortest)).alias("runs"))
+    runs = materialize(both.select("doc_id", F.inline("runs")).where(F.col("chars") >= min_chars))
+    shared = (runs.groupBy("name", "chars")
+              .agg(F.min(F.struct("doc_id", "from_line")).alias("first"), F.count("*").alias("copies"))
+              .where("copies > 1").drop("copies"))
+    later = runs.join(shared, ["name", "chars"]).where(F.struct("doc_id", "from_line") != F.col("first"))
+    return _joined(later.select("doc_id", "from_line", "to_line"))
 
 
 def _joined(ranges: DataFrame) -> DataFrame:
@@ -80,9 +75,8 @@ def delete_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     """The rows of ``docs`` with later copies of repeated line runs taken out of ``text``.
 
     All columns stay, and so does every row: a text whose lines all repeat
-    earlier ones becomes empty.  ``doc_id`` must identify a row.  Null and
-    empty texts stay as they are, and blank lines go only with the line before
-    them.
+    earlier ones becomes empty.  ``doc_id`` must identify a row.  Null and empty texts
+    stay as they are, and blank lines go only with the line before them.
     """
     removed = repeated_line_runs(docs, min_chars).groupBy("doc_id").agg(
         F.array_sort(F.collect_list(F.struct("from_line", "to_line"))).alias("ranges"))

@@ -76,6 +76,15 @@ def test_later_copies_of_line_runs_are_deleted(docs, texts):
     assert got[5].n_words == "x"
 
 
+def test_line_runs_count_by_all_their_characters(spark):
+    short, long = [f"line {i} abcde" for i in range(9)], ["a" * 114, "b" * 114, "c" * 57]
+    alone = [[f"{x}{i}", *short[3 * i:3 * i + 3], f"{x}-{i}"] for x in "xy" for i in range(3)]
+    rows = [["p", *short, "q"], ["r", *short, "s"], [*long, "t"], ["u", *long], sum(alone, [])]
+    df = spark.createDataFrame([(i, "\n".join(r), "s", "x") for i, r in enumerate(rows)], SCHEMA)
+    got = by_id(line_dedup.delete_repeated_lines(df))
+    assert [got[i].text for i in range(5)] == ["\n".join(r) for r in (rows[0], ["r", "s"], rows[2], ["u"], rows[4])]
+
+
 def test_quality_counts_and_verdicts(docs, texts):
     got = by_id(quality_rules.quality_rules(docs))
     for doc_id, text in texts.items():
