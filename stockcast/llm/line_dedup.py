@@ -20,7 +20,10 @@ def _lines(text: Column) -> Column:
 
 
 def _filled_lines(docs: DataFrame) -> DataFrame:
-    """Every line with a word, and the characters of such lines before it; it takes the blank lines after it."""
+    """Every line with a word, and the characters of such lines before it; it takes the blank lines after it.
+
+    Repeated rows of a document give one set of lines.
+    """
     lines = _lines(F.col("text"))
     named = F.transform(lines, lambda line, i: F.struct(
         i.alias("line"), F.xxhash64(line).alias("name"), F.length(line).cast("long").alias("chars"),
@@ -33,7 +36,7 @@ def _filled_lines(docs: DataFrame) -> DataFrame:
                     F.col("at.filled.line").alias("from_line"),
                     F.coalesce(F.col("at.next.line"), "n_lines").alias("to_line")))
     before = Window.partitionBy("doc_id").orderBy("from_line").rowsBetween(Window.unboundedPreceding, 0)
-    return (rows.withColumn("end", F.sum("chars").over(before))
+    return (rows.repartition("doc_id").distinct().withColumn("end", F.sum("chars").over(before))
             .withColumn("start", F.col("end") - F.col("chars")))
 
 
@@ -75,7 +78,8 @@ def delete_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFr
     """The rows of ``docs`` with later copies of repeated line runs taken out of ``text``.
 
     All columns stay, and so does every row: a text whose lines all repeat
-    earlier ones becomes empty.  ``doc_id`` must identify a row.  Null and empty texts
+    earlier ones becomes empty.  Rows with the same ``doc_id`` must have the same
+    text; they count as one document and are all cut alike.  Null and empty texts
     stay as they are, and blank lines go only with the line before them.
     """
     removed = repeated_line_runs(docs, min_chars).groupBy("doc_id").agg(

@@ -35,12 +35,14 @@ def _matches(docs: DataFrame, order: int, kind: str, pattern: str, group: int, l
         F.regexp_extract_all("text", F.lit(pattern), F.lit(group)).alias("value"),
         F.split("text", pattern, -1).alias("before"))).alias("number", "m")).where("m.match is not null")
     length = F.length("m.match").cast("long")
+    # Repeated rows of a document give each match once.
+    matches = found.select("doc_id", "owner", "repository", "number", length.alias("length"),
+                           (F.length("m.before") + length).alias("step"), F.length("m.value").alias("chars"),
+                           F.sha2("m.value", 256).alias("value")).distinct()
     so_far = Window.partitionBy("doc_id").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.length("m.before") + length).over(so_far)
-    return (found.select("doc_id", "owner", "repository", F.lit(order).alias("kind_order"), F.lit(kind).alias("kind"),
-                         (end - length).alias("start"), end.alias("end"), F.length("m.value").alias("chars"),
-                         F.sha2("m.value", 256).alias("value"))
-            .where(F.col("chars") >= least).drop("chars"))
+    return (matches.withColumn("end", F.sum("step").over(so_far)).where(F.col("chars") >= least)
+            .select("doc_id", "owner", "repository", F.lit(order).alias("kind_order"), F.lit(kind).alias("kind"),
+                    (F.col("end") - F.col("length")).alias("start"), "end", "value"))
 
 
 def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id",
@@ -51,7 +53,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     ``repositories``, ``owners``, ``live``.  A value is live when at most
     ``max_owners`` owners have it.  ``owner`` and ``repository`` name columns
     of ``docs``; a null counts as an owner or repository of its own.  Null and
-    empty texts have no secrets.  ``doc_id`` must identify a row.
+    empty texts have no secrets.  Repeated rows of a document count once.
     """
     named = docs.select("doc_id", "text", F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
                         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"))

@@ -85,6 +85,17 @@ def test_line_runs_count_by_all_their_characters(spark):
     assert [got[i].text for i in range(5)] == ["\n".join(r) for r in (rows[0], ["r", "s"], rows[2], ["u"], rows[4])]
 
 
+def test_repeated_rows_of_a_document_count_once(spark):
+    # A credential made up for the test.
+    lines = [*(f"line {i} of a text that is there twice" for i in range(40)), "token: abcdef1", "secret: abcdef2"]
+    df = spark.createDataFrame([(i, "\n".join(lines), "s", "x") for i in (1, 1, 2, 2)], SCHEMA)
+    got = line_dedup.delete_repeated_lines(df).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, "\n".join(lines))] * 2 + [(2, "")] * 2
+    once = by_id(secret_scan.secret_report(df.dropDuplicates(["doc_id"])))
+    twice = secret_scan.secret_report(df).collect()
+    assert len(twice) == 4 and all(r == once[r.doc_id] and r.n_assign == 2 for r in twice)
+
+
 def test_quality_counts_and_verdicts(docs, texts):
     got = by_id(quality_rules.quality_rules(docs))
     for doc_id, text in texts.items():
