@@ -2,10 +2,14 @@
 
 Each source (a Parquet dataset or a CSV export with a header) is read with
 the declared schema.  A source that cannot be opened or whose columns do not
-fit the schema is skipped and listed in the load report; the job fails only
-when no source loads.  Nothing is filtered or re-cased here.
+fit the schema is skipped and listed in the load report, and so is a single
+file of a source that cannot be read to its end; the job fails only when no
+source loads.  Nothing is filtered or re-cased here.
 """
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,40 +55,54 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def _read_source(spark: SparkSession, path: str) -> DataFrame:
-    schema = schemas.RETAIL_LINES
-    if path.lower().endswith(".csv"):
-        # Headers are matched to the schema by name after normalization, and
-        # every value is cast to its declared type (a bad value becomes null).
-        raw = normalize_columns(spark.read.option("header", True).option("mode", "FAILFAST")
-                                .csv(path))
-        missing = [f.name for f in schema if f.name not in raw.columns]
-        if missing:
-            raise ValueError(f"missing columns {missing}")
-        return raw.select(*[F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})")
-                            .alias(f.name) for f in schema])
-    found = spark.read.option("ignoreCorruptFiles", True).parquet(path).schema
-    missing = [f.name for f in schema if f.name not in found.fieldNames()]
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    # Headers are matched to the schema by name after normalization, and
+    # every value is cast to its declared type (a bad value becomes null).
+    raw = normalize_columns(spark.read.option("header", True).option("mode", "FAILFAST").csv(path))
+    _require_columns(raw)
+    return raw.select(*[F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})")
+                        .alias(f.name) for f in schemas.RETAIL_LINES])
+
+
+def _require_columns(found: DataFrame) -> None:
+    missing = [f.name for f in schemas.RETAIL_LINES if f.name not in found.columns]
     if missing:
         raise ValueError(f"missing columns {missing}")
-    return spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(path)
 
 
-def _broken_files(spark: SparkSession, path: str, lines: DataFrame) -> list:
-    """Files of a Parquet source that gave no rows because they can't be read, with the error."""
-    def plain(column):
-        return F.regexp_replace(column, "^file:/+", "/")
+def _read_parquet(spark: SparkSession, path: str) -> tuple[DataFrame, list]:
+    """Lines of the files that can be read to their end, and report rows of the others.
 
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
-             .select(plain("path").alias("file")))
-    silent = files.join(lines.select(plain(F.input_file_name()).alias("file")).distinct(), "file", "left_anti")
-    broken = []
-    for row in silent.toLocalIterator():
+    All columns are read once before.  Only where that fails, halves of the
+    file list are tried until each unreadable file is found.
+    """
+    reader = spark.read.option("ignoreCorruptFiles", False)
+    typed = spark.read.schema(schemas.RETAIL_LINES).option("ignoreCorruptFiles", False)
+    files = [re.sub("^file:/+", "/", unquote(f)) for f in typed.parquet(path).inputFiles()]
+    if len(files) > 1 and not re.search(r"[*?{\[]", path):
+        reader, typed = reader.option("basePath", path), typed.option("basePath", path)
+    good, broken, untried = [], [], [files]
+    while untried:
+        part = untried.pop()
         try:
-            spark.read.schema(schemas.RETAIL_LINES).parquet(row.file).limit(1).collect()
+            if part:
+                typed.parquet(*map(_literal, part)).write.format("noop").mode("overwrite").save()
+            good += part
         except Exception as exc:  # reported by name; the other files still load
-            broken.append((row.file, "skipped", str(exc).splitlines()[0]))
-    return broken
+            if len(part) == 1:
+                broken.append((part[0], "skipped", str(exc).splitlines()[0]))
+            else:
+                untried += [part[:len(part) // 2], part[len(part) // 2:]]
+    if broken and not good:
+        raise ValueError(broken[0][2])
+    paths = [_literal(f) for f in good] if broken else [path]
+    _require_columns(reader.parquet(*paths))
+    return typed.parquet(*paths), broken
+
+
+def _literal(path: str) -> str:
+    """A path whose wildcard characters stand for themselves."""
+    return re.sub(r"([\\*?{}\[\]])", r"\\\1", path)
 
 
 def read_sources(spark: SparkSession, sources: list):
@@ -92,8 +110,7 @@ def read_sources(spark: SparkSession, sources: list):
     frames, report = [], []
     for src in sources:
         try:
-            lines = _read_source(spark, src)
-            broken = [] if src.lower().endswith(".csv") else _broken_files(spark, src, lines)
+            lines, broken = (_read_csv(spark, src), []) if src.lower().endswith(".csv") else _read_parquet(spark, src)
             frames.append(lines)
             report += [(src, "loaded", None), *broken]
         except Exception as exc:  # a broken export must not stop the others

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from stockcast import schemas
@@ -94,6 +95,23 @@ def test_one_unreadable_file_is_skipped_and_named(spark, sf0001):
     assert named == {"retail_lines.parquet": "loaded", "part-broken.parquet": "skipped"}
 
 
+def test_a_partly_damaged_file_is_left_out_and_named(spark, sf0001):
+    folder = os.path.join(tempfile.mkdtemp(prefix="more exports-"), "retail_lines.parquet")
+    lines = load_table(spark, sf0001, "retail_lines").limit(3000).toArrow()
+    os.mkdir(folder)
+    for name in ("a [1]", "b", "c"):
+        pq.write_table(lines, os.path.join(folder, f"{name}.parquet"), row_group_size=300)
+    # Made up for the test: bytes overwritten in a late row group.
+    damaged = os.path.join(folder, "b.parquet")
+    start = pq.ParquetFile(damaged).metadata.row_group(8).column(0).dictionary_page_offset
+    with open(damaged, "r+b") as fh:
+        fh.seek(start)
+        fh.write(b"\xff" * 200)
+    got, report = ingest.read_sources(spark, [folder])
+    assert got.count() == 2 * lines.num_rows
+    assert {r.source: r.status for r in report.collect()} == {folder: "loaded", damaged: "skipped"}
+
+
 def test_feed_without_a_required_column_fails_validation(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="feed-")
     load_table(spark, sf0001, "daily_demand").limit(5).drop("promotion").write.parquet(f"{folder}/daily_demand.parquet")
