@@ -2,13 +2,13 @@
 
 The fitted models of an input folder live at a fixed place below the work
 root.  A fit job stores a new version there; forecast jobs read the newest
-one, and fit only where none is stored yet.
+one, and first fit the products that are new or whose train days have moved on.
 """
 
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast import schemas
@@ -24,10 +24,25 @@ def model_store(spark: SparkSession, data_dir: str, name: str) -> VersionedTable
     return VersionedTable(spark, os.path.join(store_root(spark, data_dir), "models", name), schemas.MODELS)
 
 
-def _stored(spark: SparkSession, data_dir: str, name: str,
-            fit: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+def _up_to_date(spark: SparkSession, data_dir: str, name: str, panel: DataFrame,
+                fit: Callable[[DataFrame], DataFrame], train_day: Column) -> DataFrame:
+    """Stored models of all products, after fitting those whose cutoff or last ``train_day`` is not the model's."""
     store = model_store(spark, data_dir, name)
-    return fit(spark, data_dir) if store.current_version() is None else store.read()
+    now = (time_split(panel).filter(F.col("split") == "train").groupBy("product")
+           .agg(F.max("cutoff").cast("string").alias("cutoff"), F.max(train_day).alias("last_day"))
+           .filter("last_day is not null"))
+    stored_cutoff = F.coalesce(F.col("params")["cutoff"], F.col("cutoff"))
+    state = materialize(now.join(store.read(), "product", "left").withColumn("current", F.coalesce(
+        (F.col("trained_through") == F.col("last_day")) & (stored_cutoff == F.col("cutoff")), F.lit(False))))
+    changed = state.filter("not current").select("product")
+    if not changed.isEmpty():
+        kept = state.filter("current").select(*schemas.MODELS.fieldNames())
+        store.write(kept.unionByName(fit(panel.join(changed, "product", "left_semi"))))
+    return store.read().join(now.select("product"), "product", "left_semi")
+
+
+def _sarima_models(spark: SparkSession, data_dir: str, panel: DataFrame) -> DataFrame:
+    return _up_to_date(spark, data_dir, "sarima", panel, sarima.sarima_fit, F.col("date"))
 
 
 def sarima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +54,14 @@ def sarima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal ARIMA forecasts of each product's 90 hold-out days, from stored models."""
-    return sarima.sarima_forecast(_stored(spark, data_dir, "sarima", sarima_fit))
+    return sarima.sarima_forecast(_sarima_models(spark, data_dir, batch.current_panel(spark, data_dir)))
 
 
 def sarima_predict_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored seasonal ARIMA models scored on each product's test dates."""
     panel = batch.current_panel(spark, data_dir)
     requests = time_split(panel).filter(F.col("split") == "test").select("product", "date")
-    return sarima.sarima_predict_range(_stored(spark, data_dir, "sarima", sarima_fit), requests)
+    return sarima.sarima_predict_range(_sarima_models(spark, data_dir, panel), requests)
 
 
 def additive_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +73,10 @@ def additive_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def additive_forecast(spark: SparkSession, data_dir: str, mode: str = "test") -> DataFrame:
     """Additive-model forecasts with 95% intervals (hold-out by default), from stored models."""
-    return additive.additive_forecast(batch.current_panel(spark, data_dir),
-                                      _stored(spark, data_dir, "additive", additive_fit), mode)
+    panel = batch.current_panel(spark, data_dir)
+    with_demand = F.when(F.col("demand").isNotNull(), F.col("date"))
+    stored = _up_to_date(spark, data_dir, "additive", panel, additive.additive_fit, with_demand)
+    return additive.additive_forecast(panel, stored, mode)
 
 
 def pooled_trees_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

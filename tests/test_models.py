@@ -7,7 +7,7 @@ import numpy as np
 from stockcast import schemas
 from stockcast.forecasting import additive, backtest, kernels_additive, kernels_arima, pooled_trees, sarima
 from stockcast.operators.features import build_features
-from stockcast.plans import models
+from stockcast.plans import batch, models
 
 START = dt.date(2023, 1, 1)
 
@@ -121,3 +121,15 @@ def test_forecasts_read_stored_models(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sarima, "sarima_fit", refuse)
     assert models.sarima_forecast(spark, data_dir).count() == 90
     assert models.sarima_predict_range(spark, data_dir).count() == 90
+
+
+def test_forecasts_follow_a_grown_table(spark, tmp_path):
+    data_dir, table = str(tmp_path), f"{tmp_path}/daily_demand.parquet"
+    synthetic_panel(spark, n_days=200, products=("A", "B")).write.parquet(table)
+    for job in (models.sarima_forecast, models.additive_forecast):
+        job(spark, data_dir).count()
+    synthetic_panel(spark, n_days=220, products=("A", "C")).write.mode("append").parquet(table)
+    last = batch.current_panel(spark, data_dir).groupBy("product").agg({"date": "max"}).collect()
+    for job in (models.sarima_forecast, models.sarima_predict_range, models.additive_forecast):
+        got = job(spark, data_dir).groupBy("product").agg({"date": "max"}).collect()
+        assert sorted(got) == sorted(last) and len(got) == 3
