@@ -6,12 +6,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from stockcast.llm import (
     byte_bpe, decontamination, importance_resampling, line_dedup, near_dedup, quality_rules, repeat_removal,
-    secret_scan, token_counts, toxicity,
+    secret_scan, token_counts, toxicity, word_arrays,
 )
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
@@ -181,6 +182,12 @@ def test_token_counts_equal_the_library_and_are_stored_once(spark, docs, texts,
         assert spark.read.parquet(cache).count() == len({" ".join(t.split()) for t in texts.values()})
 
 
+def test_the_first_block_of_a_worker_may_hold_no_text():
+    block = next(word_arrays.text_blocks(pa.RecordBatch.from_pydict({"text": pa.array([None, ""], pa.string())})))
+    word_arrays._powers.clear()
+    assert len(word_arrays.split_words(block).key) == 0
+
+
 def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     none, items = docs.limit(0), spark.createDataFrame([(1, " ".join(words(20, 1)))], "item_id long, text string")
     for df in (repeat_removal.remove_repeats(none), decontamination.find_leaks(none, items),
