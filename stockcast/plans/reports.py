@@ -65,7 +65,7 @@ def _long(df: DataFrame, section: str, product, item, values: list, is_best=None
         F.lit(section).alias("section"),
         (product if product is not None else F.lit(None).cast("string")).alias("product"),
         item.alias("item"),
-        (is_best if is_best is not None else F.lit(None).cast("int")).alias("is_best"),
+        (is_best if is_best is not None else F.lit(0)).alias("is_best"),
         *[F.col(v) for v in values])
     return base.selectExpr("section", "product", "item", "is_best",
                            f"stack({len(values)}, {stack}) as (value_name, value)").select(
@@ -76,9 +76,10 @@ def report_tables(spark: SparkSession, data_dir: str, products=None) -> DataFram
     """The report's tables in long form, one row per (section, product, item, value).
 
     Sections: ``overview`` (whole panel; dates as yyyymmdd numbers),
-    ``leaderboard`` (is_best = 1 on each product's winner), ``top_features``
-    (ten per product model) and ``inventory`` (best-model policy of every
-    product).  ``products`` filters only the leaderboard and top features.
+    ``leaderboard``, ``top_features`` (ten per product model, named
+    model/feature) and ``inventory`` (best-model policy of every product).
+    ``is_best`` is 1 on the leaderboard rows of each product's winner, else 0.
+    ``products`` filters only the leaderboard and top features.
     """
     panel = batch.current_panel(spark, data_dir)
     ov = profiles.dataset_overview(panel).select(
@@ -97,7 +98,7 @@ def report_tables(spark: SparkSession, data_dir: str, products=None) -> DataFram
     leaderboard = _long(board, "leaderboard", F.col("product"), F.col("model"),
                         ["rank", "mae", "rmse", "mape", "r2"],
                         is_best=(F.col("rank") == 1).cast("int"))
-    top_rows = _long(top, "top_features", F.col("product"), F.col("feature"),
+    top_rows = _long(top, "top_features", F.col("product"), F.concat_ws("/", "model", "feature"),
                      ["rank", "importance", "pct_of_max"])
     best = evaluation.best_model(board if products is None else
                                  evaluation.model_leaderboard(evaluation.forecast_metrics(clean)))

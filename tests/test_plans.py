@@ -34,6 +34,13 @@ def test_report_sections(spark, sf001):
                          & (F.col("value_name") == "rank"))
     assert winners.filter(F.col("value") != 1).count() == 0
     assert winners.count() == board.filter("rank = 1").count()
+    marks = {r.section: (r.items, r.marks) for r in rep.groupBy("section").agg(
+        F.collect_set("item").alias("items"), F.sort_array(F.collect_set("is_best")).alias("marks")).collect()}
+    models = {r.model for r in board.select("model").distinct().collect()}
+    assert marks["overview"] == (["dataset"], [0])
+    assert set(marks["leaderboard"][0]) == models and marks["leaderboard"][1] == [0, 1]
+    assert "gbt/lag_7" in marks["top_features"][0] and marks["top_features"][1] == [0]
+    assert set(marks["inventory"][0]) <= models and marks["inventory"][1] == [0]
     some = [r.product for r in board.select("product").distinct().limit(2).collect()]
     filtered = reports.report_tables(spark, sf001, products=some)
     assert filtered.filter((F.col("section") == "leaderboard")
