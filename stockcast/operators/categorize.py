@@ -9,9 +9,10 @@ The work runs on distinct descriptions, never on lines: a hot product's
 lines collapse to one description before any matching, and lines reach
 their category through an equi-join.
 
-Matching is an equality join: every description emits its substrings of each
-distinct keyword length, and those are joined to the keywords, so the number
-of keywords does not change the plan.
+Keywords are found by their first letters, as many as the shortest one has:
+every description emits each of its runs of that many letters once, those are
+joined to the keywords that begin with them, and the few pairs that meet are
+checked in full.  The number of keywords does not change the plan.
 """
 
 from pyspark.sql import DataFrame
@@ -24,15 +25,16 @@ def _normalized_rules(rules: DataFrame) -> DataFrame:
             .select("priority", "category", "keyword").distinct())
 
 
-def _match_substrings(texts: DataFrame, rules: DataFrame) -> DataFrame:
-    lengths = rules.select(F.length("keyword").alias("klen")).distinct()
-    # Each description meets only the keyword lengths, a handful of rows.
-    with_len = texts.join(F.broadcast(lengths), F.length("lowered") >= F.col("klen"))
-    grams = with_len.select(
-        "description", "lowered", "klen",
-        F.explode(F.sequence(F.lit(1), F.length("lowered") - F.col("klen") + 1)).alias("pos"))
-    grams = grams.select("description", F.expr("substring(lowered, pos, klen)").alias("keyword"))
-    return grams.join(rules, "keyword").select("description", "priority", "category")
+def _matches(texts: DataFrame, rules: DataFrame) -> DataFrame:
+    size = rules.agg(F.coalesce(F.min(F.length("keyword")), F.lit(1)))
+    # One row, which every description and every keyword meets.
+    texts, rules = (df.withColumn("size", size.scalar()) for df in (texts, rules))
+    places = F.sequence(F.lit(1), F.greatest(F.length("lowered") - F.col("size") + 1, F.lit(1)))
+    beginnings = F.array_distinct(F.transform(places, lambda i: F.substring("lowered", i, F.col("size"))))
+    return (texts.select("description", "lowered", F.explode(beginnings).alias("beginning"))
+            .join(rules.withColumn("beginning", F.substring("keyword", F.lit(1), F.col("size"))), "beginning")
+            .filter(F.col("lowered").contains(F.col("keyword")))
+            .select("description", "priority", "category"))
 
 
 def categorize_descriptions(descriptions: DataFrame, rules: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def categorize_descriptions(descriptions: DataFrame, rules: DataFrame) -> DataFr
     rules = _normalized_rules(rules)
     texts = (descriptions.select("description").filter(F.col("description").isNotNull())
              .distinct().withColumn("lowered", F.lower("description")))
-    best = _match_substrings(texts, rules).groupBy("description").agg(
+    best = _matches(texts, rules).groupBy("description").agg(
         F.min(F.struct("priority", "category")).alias("best"))
     return best.select(
         "description",

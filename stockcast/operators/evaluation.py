@@ -221,3 +221,20 @@ def forecast_bias(clean: DataFrame) -> DataFrame:
     return agg.select("product", "model", "n", "bias",
                       F.when(F.col("_mae") > 0, F.col("_sum") / F.col("_mae"))
                       .alias("tracking_signal"))
+
+
+def forecast_value_added(clean: DataFrame, panel: DataFrame, days_back: int = 7) -> DataFrame:
+    """Each model's error beside that of repeating the demand of ``days_back`` days earlier.
+
+    ``skill`` is above 0 exactly when the model beats that naive forecast, and
+    null when the naive forecast makes no error.  Dates without a known demand
+    that much earlier take no part in either error.
+    """
+    earlier = panel.filter(F.col("demand").isNotNull()).select(
+        "product", F.date_add("date", days_back).alias("date"), F.greatest("demand", F.lit(0)).alias("naive"))
+    errors = clean.join(earlier, ["product", "date"]).groupBy("product", "model").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sqrt(F.avg((F.col("actual") - F.col("prediction")) ** 2)).alias("rmse"),
+        F.sqrt(F.avg((F.col("actual") - F.col("naive")) ** 2)).alias("naive_rmse"))
+    skill = F.when(F.col("naive_rmse") != 0, 1 - F.col("rmse") / F.col("naive_rmse"))
+    return errors.withColumn("skill", skill)

@@ -20,7 +20,7 @@ PANEL_COLUMNS = ("product", "date", "demand", "price", "promotion",
 REQUIRED_COLUMNS = PANEL_COLUMNS
 
 
-def _latest_nonnull(col: str):
+def latest_nonnull(col: str):
     """Value of ``col`` among the latest-loaded rows, preferring non-null, then largest.
 
     ``max(struct(loaded_at, is_not_null, value))`` orders first by upload
@@ -44,9 +44,9 @@ def merge_daily_feed(feed: DataFrame) -> DataFrame:
                        nan_to_null("price").alias("price"), "promotion")
     merged = rows.groupBy("product", "date").agg(
         F.max("loaded_at").alias("loaded_at"),
-        _latest_nonnull("demand").alias("demand"),
-        _latest_nonnull("price").alias("price"),
-        _latest_nonnull("promotion").alias("promotion"))
+        latest_nonnull("demand").alias("demand"),
+        latest_nonnull("price").alias("price"),
+        latest_nonnull("promotion").alias("promotion"))
     return with_calendar(merged).select(*PANEL_COLUMNS)
 
 

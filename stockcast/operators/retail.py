@@ -6,7 +6,7 @@ A stock code that carries a large share of all lines therefore reaches the
 shuffle as one partial row per map task and day, never as raw lines.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast import settings
@@ -23,18 +23,19 @@ _PRICE_SUM_TYPE = "decimal(18,6)"
 STAGES = ("raw", "no_cancellation", "positive", "complete", "categorized")
 
 
+def line_sums() -> list[Column]:
+    """Aggregates of cleaned lines that can be added up further."""
+    return [F.sum("quantity").alias("demand"), F.sum(F.col("price").cast(_PRICE_SUM_TYPE)).alias("price_sum"),
+            F.count(F.lit(1)).alias("n_lines")]
+
+
 def _daily_partials(lines: DataFrame, key: str) -> DataFrame:
     """Cleaned lines summed per (key, calendar day)."""
-    return (cleaning.clean_lines(lines)
-            .groupBy(F.col(key), F.to_date("invoice_ts").alias("date"))
-            .agg(F.sum("quantity").alias("quantity"),
-                 F.sum(F.col("price").cast(_PRICE_SUM_TYPE)).alias("price_sum"),
-                 F.count(F.lit(1)).alias("n_lines")))
+    return cleaning.clean_lines(lines).groupBy(F.col(key), F.to_date("invoice_ts").alias("date")).agg(*line_sums())
 
 
-def categorized_daily(lines: DataFrame, rules: DataFrame,
-                      categories: DataFrame = None) -> DataFrame:
-    """Per category and day: demand, unrounded mean line price and line count.
+def categorized_sums(lines: DataFrame, rules: DataFrame, categories: DataFrame = None) -> DataFrame:
+    """Per category and day: demand, sum of line prices and line count.
 
     Lines are summed per (description, day) before the join to their
     category, so a hot description meets it as one row per day.
@@ -44,13 +45,18 @@ def categorized_daily(lines: DataFrame, rules: DataFrame,
             cleaning.clean_lines(lines).select("description"), rules))
     rows = _daily_partials(lines, "description").join(
         categories.select("description", "category"), "description").withColumnRenamed("category", "product")
-    return (rows.groupBy("product", "date")
-            .agg(F.sum("quantity").alias("demand"),
-                 F.sum("price_sum").alias("price_sum"),
-                 F.sum("n_lines").alias("n_lines"))
-            .select("product", "date", "demand",
-                    (F.col("price_sum").cast("double") / F.col("n_lines")).alias("price"),
-                    "n_lines"))
+    return rows.groupBy("product", "date").agg(*(F.sum(c).alias(c) for c in ("demand", "price_sum", "n_lines")))
+
+
+def with_mean_price(sums: DataFrame) -> DataFrame:
+    """Demand, unrounded mean line price and line count from sums per series and day."""
+    return sums.select("product", "date", "demand",
+                       (F.col("price_sum").cast("double") / F.col("n_lines")).alias("price"), "n_lines")
+
+
+def categorized_daily(lines: DataFrame, rules: DataFrame, categories: DataFrame = None) -> DataFrame:
+    """Per category and day: demand, unrounded mean line price and line count."""
+    return with_mean_price(categorized_sums(lines, rules, categories))
 
 
 def stage_counts_by_description(lines: DataFrame) -> DataFrame:
@@ -202,7 +208,7 @@ def build_sku_panel(lines: DataFrame) -> DataFrame:
     """
     partials = _daily_partials(lines, "stock_code")
     daily = partials.select(
-        "stock_code", "date", F.col("quantity").alias("demand"),
+        "stock_code", "date", "demand",
         (F.col("price_sum").cast("double") / F.col("n_lines")).alias("price"))
     dense = densify_own_range(daily, "stock_code")
     dense = dense.withColumn("demand", F.coalesce("demand", F.lit(0)).cast("long"))
@@ -214,3 +220,35 @@ def build_sku_panel(lines: DataFrame) -> DataFrame:
         cal["day_of_week"].alias("day_of_week"),
         cal["month"].alias("month"),
         cal["is_weekend"].alias("is_weekend"))
+
+
+def net_sku_demand(lines: DataFrame) -> DataFrame:
+    """Daily demand per stock code, less the units that customers sent back.
+
+    A cancellation takes units back out of the same customer's newest sales of
+    the stock code, its own day first, then older ones.  Units that find no
+    sale are ignored, and so are cancellations without a customer.  Returns one
+    row per stock code and day with a sale: ``gross``, ``cancelled``, ``demand``.
+
+    A customer's open units form a stack, and its height after each day is a
+    running sum that never falls below 0.  Units sold on a day lie above the
+    height of the day before; what the stack later falls below is cancelled.
+    All of that is windows over one row per customer, stock code and day.
+    """
+    sold = cleaning.not_cancelled() & cleaning.is_positive() & cleaning.is_complete()
+    back = F.col("invoice").startswith("C") & (F.col("quantity") < 0) & F.col("customer_id").isNotNull()
+    days = (lines.filter(F.col("invoice_ts").isNotNull() & (sold | back))
+            .groupBy("customer_id", "stock_code", F.to_date("invoice_ts").alias("date"))
+            .agg(F.coalesce(F.sum(F.when(sold, F.col("quantity"))), F.lit(0)).alias("sold"),
+                 F.sum("quantity").alias("change")))
+    series = Window.partitionBy("customer_id", "stock_code")
+    onwards = series.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    backwards = series.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, 0)
+    height = F.col("total") - F.least(F.lit(0), F.min("total").over(onwards))
+    stacked = (days.withColumn("total", F.sum("change").over(onwards)).withColumn("height", height)
+               .withColumn("before", F.coalesce(F.lag("height").over(series.orderBy("date")), F.lit(0)))
+               .withColumn("lowest", F.min("height").over(backwards)))
+    left = F.greatest(F.lit(0), F.least(F.col("lowest") - F.col("before"), F.col("sold")))
+    return (stacked.filter("sold > 0").groupBy("stock_code", "date")
+            .agg(F.sum("sold").alias("gross"), F.sum(F.col("sold") - left).alias("cancelled"))
+            .withColumn("demand", F.col("gross") - F.col("cancelled")))

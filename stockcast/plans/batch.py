@@ -62,6 +62,11 @@ def sku_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.build_sku_panel(lines(spark, data_dir))
 
 
+def net_sku_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily demand per stock code, less the units of each day's sales that were cancelled later."""
+    return retail.net_sku_demand(lines(spark, data_dir))
+
+
 # -- daily feed and panel --------------------------------------------------
 
 def feed_table(spark, data_dir):
@@ -252,6 +257,11 @@ def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.interval_coverage(clean_forecasts(spark, data_dir))
 
 
+def forecast_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better each model forecasts than the demand of a week earlier."""
+    return evaluation.forecast_value_added(clean_forecasts(spark, data_dir), current_panel(spark, data_dir))
+
+
 def predictions_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per product and date with one prediction column per model."""
     return evaluation.predictions_wide(clean_forecasts(spark, data_dir))
@@ -332,6 +342,11 @@ def inventory_plan_from_best_model(spark: SparkSession, data_dir: str) -> DataFr
     return inventory.inventory_policy(best_model_forecast(spark, data_dir))
 
 
+def inventory_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning models' inventory policy as labelled text for reports."""
+    return inventory.inventory_display(inventory_plan_from_best_model(spark, data_dir))
+
+
 def abc_inventory_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winning-model inventory policy joined with the ABC class."""
     policy = inventory_plan_from_best_model(spark, data_dir).select(

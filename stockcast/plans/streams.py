@@ -24,32 +24,46 @@ def _dirs(spark, name):
 def stream_append_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed, as it arrives, to a panel table with calendar columns."""
     sink, ck = _dirs(spark, "stream_append_daily")
-    return feed_streams.stream_append_daily(spark, table_path(data_dir, "daily_demand"), sink, ck)
+    return feed_streams.stream_append_daily(spark, table_path(data_dir, "daily_demand"), sink, ck).finish()
 
 
 def stream_upsert_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current panel up to date from the feed stream."""
     sink, ck = _dirs(spark, "stream_upsert_daily")
-    return feed_streams.stream_upsert_daily(spark, table_path(data_dir, "daily_demand"), sink, ck)
+    return feed_streams.stream_upsert_daily(spark, table_path(data_dir, "daily_demand"), sink, ck).finish()
 
 
 def stream_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-product baselines from the feed stream."""
     sink, ck = _dirs(spark, "stream_baselines")
-    return feed_streams.stream_baselines(spark, table_path(data_dir, "daily_demand"), sink, ck)
+    return feed_streams.stream_baselines(spark, table_path(data_dir, "daily_demand"), sink, ck).finish()
 
 
 def stream_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that received rows, per micro-batch of the feed stream."""
     sink, ck = _dirs(spark, "stream_change_log")
-    return feed_streams.stream_change_log(spark, table_path(data_dir, "daily_demand"), sink, ck)
+    return feed_streams.stream_change_log(spark, table_path(data_dir, "daily_demand"), sink, ck).finish()
 
 
 def stream_category_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time daily demand per category from the invoice-line stream."""
     sink, ck = _dirs(spark, "stream_category_daily_demand")
     return feed_streams.stream_category_daily_demand(
-        spark, table_path(data_dir, "retail_lines"), batch.rules(spark, data_dir), sink, ck)
+        spark, table_path(data_dir, "retail_lines"), batch.rules(spark, data_dir), sink, ck).finish()
+
+
+def stream_category_daily_demand_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily demand per category from the tills' lines, forgetting days that can no longer change."""
+    sink, ck = _dirs(spark, "stream_category_daily_demand_watermarked")
+    return feed_streams.stream_category_daily_demand_watermarked(
+        spark, table_path(data_dir, "line_feed"), batch.rules(spark, data_dir), sink, ck).finish()
+
+
+def live_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the stored forecasts, kept up to date while demand arrives in the feed."""
+    sink, ck = _dirs(spark, "live_forecast_accuracy")
+    return feed_streams.live_forecast_accuracy(
+        spark, table_path(data_dir, "daily_demand"), batch.clean_forecasts(spark, data_dir), sink, ck).finish()
 
 
 def refresh_changed_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,12 @@ DAILY_FEED = T.StructType([
     T.StructField("loaded_at", T.TimestampNTZType()),
 ])
 
+# Invoice lines as the shops' tills deliver them.
+LINE_FEED = T.StructType([
+    *[f for f in RETAIL_LINES if f.name not in ("customer_id", "country", "sheet")],
+    T.StructField("arrived_at", T.TimestampNTZType()),
+])
+
 FORECASTS = T.StructType([
     T.StructField("product", T.StringType()),
     T.StructField("model", T.StringType()),
@@ -78,6 +84,7 @@ TABLES = {
     "category_rules": CATEGORY_RULES,
     "warehouses": WAREHOUSES,
     "daily_demand": DAILY_FEED,
+    "line_feed": LINE_FEED,
     "forecasts": FORECASTS,
     "feature_importance": FEATURE_IMPORTANCE,
     "blend_weights": BLEND_WEIGHTS,

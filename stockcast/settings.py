@@ -72,5 +72,5 @@ ROUTE_HIGH = 50.0
 # multiple of the threshold.
 HIGH_PRIORITY_FACTOR = 1.5
 
-# Largest dimension table that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
+# How long after its invoice a till's line may arrive to be counted by the watermarked stream.
+TILL_DELAY_DAYS = 7

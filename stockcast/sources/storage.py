@@ -70,6 +70,13 @@ def list_dirs(spark: SparkSession, path: str) -> list:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list:
+    """Paths of the files right below ``path``, by name; those that Spark skips are left out."""
+    fs, jpath = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isFile()]
+    return [f"{path.rstrip('/')}/{name}" for name in sorted(names) if name[0] not in "._"]
+
+
 def _committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path + "/_SUCCESS")
 

@@ -10,23 +10,25 @@ it left off.  Sinks are exactly-once:
   batch id and overwrite it, so a batch replayed after a restart replaces
   its own earlier attempt instead of adding a second copy.
 
-Triggers default to ``availableNow`` (process what has arrived, then stop);
-pass ``processing_time="1 minute"`` for a long-running job.
+Every function starts its job and returns a ``StreamJob``, through which the
+caller watches and stops it and reads its result.  Jobs process what has
+arrived and end; with an ``interval`` they go on until they are stopped.
 """
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
 
 from stockcast import schemas, settings
 from stockcast.functions.calendar import basic_calendar
 from stockcast.functions.numeric import nan_to_null
-from stockcast.operators import cleaning
-from stockcast.operators.categorize import _normalized_rules
-from stockcast.operators.feed import PANEL_COLUMNS, merge_daily_feed
-from stockcast.sources.storage import list_dirs, path_exists
+from stockcast.operators import cleaning, retail
+from stockcast.operators.categorize import categorize_descriptions
+from stockcast.operators.feed import PANEL_COLUMNS, latest_nonnull, merge_daily_feed
+from stockcast.sources.storage import list_dirs, materialize, path_exists
+from stockcast.streaming.jobs import StreamJob, start
 
 
 def stream_path(path: str) -> str:
@@ -47,17 +49,6 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(stream_path(path))
 
 
-def _run(writer, processing_time: str = None, wait: bool = True) -> StreamingQuery:
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    else:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if wait and not processing_time:
-        query.awaitTermination()
-    return query
-
-
 def _committed_batches(spark: SparkSession, root: str) -> list:
     out = []
     for name in list_dirs(spark, root):
@@ -83,7 +74,6 @@ def _latest_snapshot(spark: SparkSession, root: str):
 
 def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """Rows of the latest snapshot (tagged with its batch id) and of every later batch."""
-    from pyspark.sql import types as T
     with_id = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     through, snap = _latest_snapshot(spark, root)
     dirs = [d for d in _committed_batches(spark, root)
@@ -138,13 +128,19 @@ def feed_rows(stream: DataFrame) -> DataFrame:
 # -- append ----------------------------------------------------------------
 
 def stream_append_daily(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        processing_time: str = None, max_files_per_trigger: int = None) -> DataFrame:
+                        interval: str = None, max_files_per_trigger: int = None) -> StreamJob:
     """Append arriving feed rows, with calendar columns, to the panel at ``sink``."""
     rows = feed_rows(read_stream(spark, source, schemas.DAILY_FEED, max_files_per_trigger))
     writer = (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .option("path", sink).outputMode("append"))
-    _run(writer, processing_time)
-    return spark.read.schema(schemas.DAILY_FEED).parquet(sink)
+
+    def read() -> DataFrame:
+        # The sink lists its files in a log, which is there once a batch has ended.
+        if not path_exists(spark, f"{sink}/_spark_metadata"):
+            return spark.createDataFrame([], schemas.DAILY_FEED)
+        return spark.read.schema(schemas.DAILY_FEED).parquet(sink)
+
+    return start(writer, read, interval)
 
 
 # -- upsert ----------------------------------------------------------------
@@ -156,7 +152,7 @@ def read_upserted_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_upsert_daily(spark: SparkSession, source: str, root: str, checkpoint: str,
-                        processing_time: str = None, max_files_per_trigger: int = None) -> DataFrame:
+                        interval: str = None, max_files_per_trigger: int = None) -> StreamJob:
     """Keep the current panel up to date from the feed stream, latest upload winning.
 
     Each micro-batch is merged on its own (one row per product and date) and
@@ -167,8 +163,7 @@ def stream_upsert_daily(spark: SparkSession, source: str, root: str, checkpoint:
     rows = read_stream(spark, source, schemas.DAILY_FEED, max_files_per_trigger)
     writer = (rows.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(_batch_writer(root, merge_daily_feed)))
-    _run(writer, processing_time)
-    return read_upserted_panel(spark, root)
+    return start(writer, lambda: read_upserted_panel(spark, root), interval)
 
 
 # -- running baselines ------------------------------------------------------
@@ -178,7 +173,7 @@ BASELINE_STATE = "product string, demand_sum bigint, demand_n bigint, price_sum
 
 
 def stream_baselines(spark: SparkSession, source: str, root: str, checkpoint: str,
-                     processing_time: str = None, max_files_per_trigger: int = None) -> DataFrame:
+                     interval: str = None, max_files_per_trigger: int = None) -> StreamJob:
     """Running mean demand, mean price, latest date and row count per product.
 
     A stateful aggregation in update mode: Spark keeps the running sums in
@@ -192,13 +187,11 @@ def stream_baselines(spark: SparkSession, source: str, root: str, checkpoint: st
         F.max("date").alias("last_date"), F.count(F.lit(1)).alias("n_rows"))
     writer = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_batch_writer(root, lambda b: b)))
-    _run(writer, processing_time)
-    return read_baselines(spark, root)
+    return start(writer, lambda: read_baselines(spark, root), interval)
 
 
 def baseline_state(spark: SparkSession, root: str) -> DataFrame:
     """The newest running sums per product, in the stored state layout."""
-    from pyspark.sql import types as T
     schema = T._parse_datatype_string(BASELINE_STATE)
     updates = _read_batches(spark, root, schema)
     cols = [c for c in schema.fieldNames() if c != "product"]
@@ -226,18 +219,16 @@ def _changes(batch: DataFrame) -> DataFrame:
 
 
 def stream_change_log(spark: SparkSession, source: str, root: str, checkpoint: str,
-                      processing_time: str = None, max_files_per_trigger: int = None) -> DataFrame:
+                      interval: str = None, max_files_per_trigger: int = None) -> StreamJob:
     """Per micro-batch: which products got rows, how many, their latest date and upload."""
     rows = read_stream(spark, source, schemas.DAILY_FEED, max_files_per_trigger)
     writer = (rows.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(_batch_writer(root, _changes)))
-    _run(writer, processing_time)
-    return read_change_log(spark, root)
+    return start(writer, lambda: read_change_log(spark, root), interval)
 
 
 def read_change_log(spark: SparkSession, root: str) -> DataFrame:
     schema = "product string, rows bigint, last_date date, last_loaded_at timestamp_ntz"
-    from pyspark.sql import types as T
     log = _read_batches(spark, root, T._parse_datatype_string(schema))
     return log.select(F.col("batch_id").cast("long"), "product", "rows", "last_date",
                       "last_loaded_at")
@@ -245,61 +236,137 @@ def read_change_log(spark: SparkSession, root: str) -> DataFrame:
 
 # -- event-time category demand ---------------------------------------------
 
-def rules_lookup(rules: DataFrame, limit: int = settings.BROADCAST_ROW_LIMIT):
-    """The keyword rules as a literal array sorted by (priority, category).
-
-    The first rule whose keyword occurs in a description is its category.
-    The rule table is collected only after its size is checked.
-    """
-    rules = _normalized_rules(rules)
-    n = rules.count()
-    if n > limit:
-        raise ValueError(f"{n} keyword rules exceed the streaming lookup limit {limit}")
-    ordered = rules.orderBy("priority", "category", "keyword").collect()
-    return F.array(*[F.struct(F.lit(r["keyword"]).alias("keyword"),
-                              F.lit(r["category"]).alias("category")) for r in ordered])
+CATEGORY_SUMS = "product string, date date, demand bigint, price_sum decimal(38,6), n_lines bigint"
 
 
 def stream_category_daily_demand(spark: SparkSession, source: str, rules: DataFrame, root: str,
-                                 checkpoint: str, processing_time: str = None,
-                                 max_files_per_trigger: int = None) -> DataFrame:
+                                 checkpoint: str, interval: str = None,
+                                 max_files_per_trigger: int = None) -> StreamJob:
     """Daily demand per category from invoice lines read as a stream.
 
-    A stateful aggregation by (category, calendar day) with no watermark:
-    a late line still updates its own day and none is dropped.  The state
-    holds one row per category and day, which the calendar bounds.
+    Each micro-batch is cleaned, categorized and summed like a batch of its own,
+    and its sums are stored under its id; a day's result is the total over all
+    batches.  A line thus updates its own day however late it comes.
     """
-    lookup = rules_lookup(rules)
     lines = read_stream(spark, source, schemas.RETAIL_LINES, max_files_per_trigger)
-    lowered = F.lower("description")
-    hit = F.filter(lookup, lambda r: lowered.contains(r["keyword"]))
-    kept = cleaning.clean_lines(lines).withColumn("category", F.get(hit, 0)["category"])
-    kept = kept.filter(F.col("category").isNotNull())
-    state = kept.groupBy(F.col("category").alias("product"),
-                         F.to_date("invoice_ts").alias("date")).agg(
-        F.sum("quantity").alias("demand"), F.sum("price").alias("price_sum"),
-        F.count(F.lit(1)).alias("n_lines"))
-    writer = (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(root, lambda b: b)))
-    _run(writer, processing_time)
-    return read_category_daily(spark, root)
-
-
-CATEGORY_STATE = "product string, date date, demand bigint, price_sum double, n_lines bigint"
+    writer = (lines.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(_batch_writer(root, lambda batch: retail.categorized_sums(batch, rules))))
+    return start(writer, lambda: read_category_daily(spark, root), interval)
 
 
 def category_state(spark: SparkSession, root: str) -> DataFrame:
-    """The newest running sums per (category, day), in the stored state layout."""
-    from pyspark.sql import types as T
-    updates = _read_batches(spark, root, T._parse_datatype_string(CATEGORY_STATE))
-    latest = updates.groupBy("product", "date").agg(
-        F.max_by(F.struct("demand", "price_sum", "n_lines"), "batch_id").alias("s"))
-    return latest.select("product", "date", "s.demand", "s.price_sum", "s.n_lines")
+    """The sums per (category, day) over all batches, in the stored layout."""
+    sums = _read_batches(spark, root, T._parse_datatype_string(CATEGORY_SUMS)).groupBy("product", "date").agg(
+        *(F.sum(c).alias(c) for c in ("demand", "price_sum", "n_lines")))
+    return sums.withColumn("price_sum", F.col("price_sum").cast("decimal(38,6)"))
 
 
 def read_category_daily(spark: SparkSession, root: str) -> DataFrame:
     """Demand, unrounded mean line price and line count per category and day."""
-    st = category_state(spark, root)
-    return st.select("product", "date", F.col("demand").cast("long").alias("demand"),
-                     (F.col("price_sum") / F.col("n_lines")).alias("price"),
-                     F.col("n_lines").cast("long").alias("n_lines"))
+    return retail.with_mean_price(category_state(spark, root))
+
+
+# -- category demand with state that expires ---------------------------------
+
+TEXT_SUMS = "product string, description string, date date, demand bigint, price_sum decimal(38,6), n_lines bigint"
+
+
+def _as_utc(column: str) -> Column:
+    """The instant at which a clock in UTC shows a local wall time, so that days begin at local midnight."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(column)))
+
+
+def stream_category_daily_demand_watermarked(spark: SparkSession, source: str, rules: DataFrame, root: str,
+                                             checkpoint: str, delay_days: int = settings.TILL_DELAY_DAYS,
+                                             interval: str = None, max_files_per_trigger: int = None) -> StreamJob:
+    """Daily demand per category from the tills' lines, with state only for days that can still change.
+
+    Lines are read in order of arrival.  One is taken if its invoice is not
+    later than its arrival and at most ``delay_days`` earlier; a taken line is
+    thus never behind the watermark, which follows the newest invoice by the
+    same delay.  The state holds sums per description and day, and those of a
+    day go when the watermark has passed it.  The categories are looked up for
+    the descriptions that a batch has changed.
+    """
+    lines = read_stream(spark, source, schemas.LINE_FEED, max_files_per_trigger)
+    delay = F.make_dt_interval(F.lit(delay_days))
+    taken = (F.col("invoice_ts") <= F.col("arrived_at")) & (F.col("invoice_ts") >= F.col("arrived_at") - delay)
+    day = F.window("invoice_at", "1 day")
+    sums = (cleaning.clean_lines(lines.filter(taken)).withColumn("invoice_at", _as_utc("invoice_ts"))
+            .withWatermark("invoice_at", f"{delay_days} days")
+            .groupBy(day, "description").agg(*retail.line_sums()))
+
+    def categorized(batch: DataFrame) -> DataFrame:
+        date = F.date_from_unix_date(F.floor(F.unix_seconds("window.start") / 86_400).cast("int"))
+        categories = categorize_descriptions(batch.select("description"), rules)
+        return batch.join(categories, "description").select(
+            F.col("category").alias("product"), "description", date.alias("date"), "demand",
+            F.col("price_sum").cast("decimal(38,6)").alias("price_sum"), "n_lines")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _batch_writer(root, categorized)(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return start(writer, lambda: read_watermarked_daily(spark, root), interval)
+
+
+def watermarked_state(spark: SparkSession, root: str) -> DataFrame:
+    """The newest sums per (description, day), in the stored layout."""
+    values = ("product", "demand", "price_sum", "n_lines")
+    latest = _read_batches(spark, root, T._parse_datatype_string(TEXT_SUMS)).groupBy("description", "date").agg(
+        F.max_by(F.struct(*values), "batch_id").alias("s"))
+    return latest.select("s.product", "description", "date", "s.demand", "s.price_sum", "s.n_lines")
+
+
+def read_watermarked_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Demand, unrounded mean line price and line count per category and day."""
+    return retail.with_mean_price(watermarked_state(spark, root).groupBy("product", "date").agg(
+        *(F.sum(c).alias(c) for c in ("demand", "price_sum", "n_lines"))))
+
+
+# -- running accuracy ---------------------------------------------------------
+
+SCORES = "product string, model string, n bigint, mae double, rmse double, bias double, last_date date"
+
+
+def live_forecast_accuracy(spark: SparkSession, source: str, forecasts: DataFrame, root: str, checkpoint: str,
+                           interval: str = None, max_files_per_trigger: int = None) -> StreamJob:
+    """Score stored forecasts while the demand they foretold arrives in the feed.
+
+    ``forecasts`` holds clean predictions, one row per product, model and date.
+    The state keeps each product's uploads for the dates of its forecasts.
+    When one arrives, the product's demand is merged anew from them and its
+    models are scored again, so a correction takes the place of the value before
+    it, and the order of rows and the split into batches don't matter.
+    """
+    forecasts = materialize(forecasts.select("product", "model", "date", "prediction"))
+    feed = read_stream(spark, source, schemas.DAILY_FEED, max_files_per_trigger)
+    upload = F.struct("date", "loaded_at", "demand")
+    uploads = (feed.join(forecasts.select("product", "date").distinct(), ["product", "date"], "left_semi")
+               .groupBy("product").agg(F.collect_set(upload).alias("uploads")))
+
+    def scored(batch: DataFrame) -> DataFrame:
+        demand = (batch.select("product", F.inline("uploads")).groupBy("product", "date")
+                  .agg(latest_nonnull("demand").alias("demand")))
+        # Every forecast of a changed product takes part, so a model that has lost its last demand is scored with n = 0.
+        pairs = demand.join(forecasts, ["product", "date"])
+        error = F.col("demand") - F.col("prediction")
+        return pairs.groupBy("product", "model").agg(
+            F.count("demand").alias("n"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.avg(error).alias("bias"), F.max(F.when(F.col("demand").isNotNull(), F.col("date"))).alias("last_date"))
+
+    writer = (uploads.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(_batch_writer(root, scored)))
+    return start(writer, lambda: read_accuracy(spark, root), interval)
+
+
+def read_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """The newest scores per product and model, of those with any demand to score."""
+    values = ("n", "mae", "rmse", "bias", "last_date")
+    latest = _read_batches(spark, root, T._parse_datatype_string(SCORES)).groupBy("product", "model").agg(
+        F.max_by(F.struct(*values), "batch_id").alias("s"))
+    return latest.select("product", "model", "s.*").filter("n > 0")

@@ -313,3 +313,23 @@ def test_single_product_route_is_critical(spark):
                                    "peak double, std double")
     r = logistics.route_priority(demand).collect()[0]
     assert (r.priority_score, r.priority_level, r.route_rank) == (100.0, "Critical", 1)
+
+
+def test_inventory_figures_as_text(spark):
+    row = dict(product="P", model="m", avg_daily_demand=1234.5, demand_std=0.5, annual_demand=45678, eoq=1234, safety_stock=0,
+               reorder_point=1000000, orders_per_year=43, days_of_supply=9, annual_ordering_cost=0.0,
+               annual_holding_cost=0.0, total_annual_cost=4272.5, lead_time_days=7, service_level=0.95)
+    shown = inventory.inventory_display(spark.createDataFrame([row]))
+    assert {r.label: r.value for r in shown.collect()} == {
+        "Avg Daily Demand": "1234 units", "Demand Std Dev": "0 units", "Annual Demand": "45,678 units", "Lead Time": "7 days",
+        "Service Level": "95%", "Days of Supply": "9 days", "Orders per Year": "43", "EOQ": "1,234", "Safety Stock": "0",
+        "Reorder Point": "1,000,000", "Annual Cost": "$4,272.50"}
+
+
+def test_value_added_of_a_forecast(spark):
+    clean = spark.createDataFrame([("P", "m", day(i), 10.0, p) for i, p in ((7, 9.0), (8, 11.0), (9, 50.0), (20, 50.0))],
+                                  "product string, model string, date date, actual double, prediction double")
+    panel = spark.createDataFrame([("P", day(0), -3), ("P", day(1), 10), ("P", day(2), None), ("Q", day(13), 1)],
+                                  "product string, date date, demand long")
+    r = evaluation.forecast_value_added(clean, panel).collect()[0]
+    assert (r.n, r.rmse, r.naive_rmse) == (2, 1.0, pytest.approx(50 ** 0.5)) and r.skill == pytest.approx(1 - 1 / 50 ** 0.5)

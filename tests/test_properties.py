@@ -1,14 +1,16 @@
 """Property tests: Spark operators against plain-Python loops of the same rules."""
 
+import collections
 import datetime as dt
 import math
+import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stockcast import schemas
-from stockcast.operators import feed, logistics
+from stockcast.operators import feed, logistics, retail
 
 D0 = dt.date(2024, 1, 1)
 FAST = settings(max_examples=15, deadline=None,
@@ -94,3 +96,32 @@ def test_merge_ignores_row_order_and_partitioning(spark, rows, parts):
     assert a == b
     again = sorted(feed.merge_daily_feed(feed.merge_daily_feed(df).unionByName(df)).collect(), key=str)
     assert again == a
+
+
+def test_cancelled_units_go_back_to_the_newest_sales(spark):
+    draw = random.Random(5)
+    rows = []
+    for _ in range(4000):
+        back = draw.random() < 0.4
+        ts = dt.datetime(2024, 1, draw.randrange(1, 25), draw.randrange(24))
+        units = draw.randrange(1, 60 if draw.random() < 0.1 else 9)
+        rows.append((draw.choice(["C1", "C"]) if back else draw.choice(["1", "c1", None]), draw.choice("AB"),
+                     None if back else "MUG", -units if back else units, ts, -1.0 if back else 2.0,
+                     draw.choice([None, *range(12)]), "Northland", "FY2024"))
+    gross, taken, stacks = collections.Counter(), collections.Counter(), collections.defaultdict(list)
+    for invoice, code, text, units, ts, _, customer, *_ in sorted(rows, key=lambda r: (r[4].date(), r[3] < 0)):
+        if units > 0:
+            gross[code, ts.date()] += units
+            stacks[customer, code].append([ts.date(), units])
+        elif customer is not None:
+            stack = stacks[customer, code]
+            while units < 0 and stack:
+                part = min(-units, stack[-1][1])
+                taken[code, stack[-1][0]] += part
+                units += part
+                stack[-1][1] -= part
+                if not stack[-1][1]:
+                    stack.pop()
+    got = retail.net_sku_demand(spark.createDataFrame(rows, schemas.RETAIL_LINES)).collect()
+    assert {(r.stock_code, r.date): (r.gross, r.cancelled, r.demand) for r in got} == {
+        k: (n, taken[k], n - taken[k]) for k, n in gross.items()} and len(got) == len(gross)

@@ -117,3 +117,26 @@ def test_feed_without_a_required_column_fails_validation(spark, sf0001):
     load_table(spark, sf0001, "daily_demand").limit(5).drop("promotion").write.parquet(f"{folder}/daily_demand.parquet")
     with pytest.raises(ValueError):
         batch.validate_daily(spark, folder)
+
+
+def test_a_folder_of_exports_with_differing_headers(spark, sf0001, tmp_path):
+    lines = load_table(spark, sf0001, "retail_lines").limit(400).toPandas()
+    names = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country", "Sheet"]
+    parts = [lines.iloc[i:i + 100] for i in range(0, 400, 100)]
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    parts[0].set_axis(names, axis=1).to_csv(folder / "a.csv", index=False)
+    parts[1].set_axis([f" {n.upper()} " for n in names], axis=1).to_parquet(folder / "b.parquet", coerce_timestamps="us")
+    parts[2].set_axis(names, axis=1).to_parquet(folder / "c.parquet", coerce_timestamps="us")
+    parts[3].drop(columns="price").to_parquet(folder / "no price.parquet", coerce_timestamps="us")
+    (folder / "d.parquet").write_text("not an export")
+    out = str(tmp_path / "out")
+    got = {r.source: r for r in ingest.load_export_folder(spark, str(folder), out, str(tmp_path / "report")).collect()}
+    assert {k: (r.status, r.n_lines, r.units) for k, r in got.items()} == {
+        **{k: ("loaded", 100, int(p.quantity.sum())) for k, p in zip("abc", parts)}, "d": ("skipped", 0, 0), "no price": ("skipped", 0, 0)}
+    assert "price" in got["no price"].error and got["d"].error and got["a"].error is None
+    assert spark.read.parquet(out).count() == 300
+    for name in ("a.csv", "b.parquet", "c.parquet"):
+        (folder / name).unlink()
+    with pytest.raises(RuntimeError, match="no price"):
+        ingest.load_export_folder(spark, str(folder), out, str(tmp_path / "report"))
