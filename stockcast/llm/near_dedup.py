@@ -6,15 +6,17 @@
    of each; an empty bin borrows from a bin that a second hash picks, so that
    two sets agree in a bin with a probability that equals their similarity.
 3. Bins are joined to bands.  Sets that share a band form a bucket.
-4. Each bucket proposes links from its members to one centre, not between all
-   of them, so candidates grow with the members.  The centre is the member
-   that meets the most others over all buckets: of a text and its edited
-   copies, the text.  Pairs of neighbouring bands form smaller buckets, with
-   centres of their own, for members that are near each other but not near
-   the centre of the larger bucket.
+4. Each bucket has one centre, and one order of all texts picks it everywhere.
+   The first is by how many others a text meets: of a text and its edited
+   copies, the text.  A text is linked with the centre that it shares the most
+   buckets with, so there is one candidate for each text, however large its
+   buckets are.  Pairs of neighbouring bands form smaller buckets, with centres
+   of their own, for texts that are near each other but not near the centre of
+   the larger bucket.
 5. Candidate links are confirmed on the full sets, and linked texts form
-   components.  Buckets that still hold several components then propose links
-   to further centres, drawn at random.
+   components.  Texts outside the largest component of a bucket then try a few
+   members of it: the one whose shingles are the most usual, thus the least
+   edited one, and some drawn at random.
 6. What is still outside the largest component of a bucket is compared with
    all texts of such buckets by its rarest shingles.  Two sets that are alike
    enough share one of them, so no link between components is left out.
@@ -36,6 +38,7 @@ MIN_PERCENT = 80
 BINS = 128
 BAND_BINS = 4
 RANDOM_CENTRES = 8
+TRIES = 8
 TEXTS_PER_PART = 1000
 
 _EMPTY = np.uint64((1 << 64) - 1)
@@ -126,18 +129,22 @@ def _bucket_members(classes: DataFrame) -> DataFrame:
     return materialize(members.join(shared, "band"))
 
 
-def _star_links(members: DataFrame, order: list[Column], min_percent: float, stars: list[str]) -> DataFrame:
-    """Candidate links (a, b) from the members of each star to its centre, the last in ``order``.
+def _centre_links(seekers: DataFrame, members: DataFrame, orders: list[Column], tries: int,
+                  min_percent: float) -> DataFrame:
+    """Candidate links (a, b) from texts to centres of their buckets, the last member in each order.
 
-    Members that earlier links have joined to the centre's component get none.
+    A text gets the ``tries`` centres that it shares the most buckets with, of
+    those that earlier links have not joined it to.
     """
-    centre = F.struct(*order, "doc_id", "n_shingles", "component")
-    centres = (members.groupBy(stars).agg(F.max(centre).alias("centre"))
-               .select(*stars, F.col("centre.doc_id").alias("b"), F.col("centre.n_shingles").alias("n_b"),
-                       F.col("centre.component").alias("component_b")))
-    return (members.join(centres, stars).where("component != component_b")
-            .where(100 * F.least("n_shingles", "n_b") >= min_percent * F.greatest("n_shingles", "n_b"))
-            .select(F.col("doc_id").alias("a"), "b", F.least("n_shingles", "n_b").alias("n")).distinct())
+    centres = members.groupBy("band").agg(F.array_distinct(F.array(*(
+        F.max(F.struct(order.alias("order"), "doc_id", "n_shingles", "component")) for order in orders))).alias("centres"))
+    met = (seekers.join(centres, "band").select("doc_id", "n_shingles", "component", F.explode("centres").alias("centre"))
+           .where("component != centre.component")
+           .where(100 * F.least("n_shingles", "centre.n_shingles") >= min_percent * F.greatest("n_shingles", "centre.n_shingles"))
+           .groupBy(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"))
+           .agg(F.count("*").alias("shared"), F.min(F.least("n_shingles", "centre.n_shingles")).alias("n")))
+    closest = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
+    return met.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= tries).select("a", "b", "n")
 
 
 def _likely(links: DataFrame, sketches: DataFrame, min_percent: float) -> DataFrame:
@@ -164,19 +171,21 @@ def _link_classes(classes: DataFrame, docs: DataFrame, n: int, min_percent: floa
     texts = materialize(docs.select("doc_id", "text").join(met.hint("shuffle_hash"), "doc_id", "left_semi"))
 
     first = members.join(met, "doc_id").withColumn("component", F.col("doc_id"))
-    links = _likely(_star_links(first, [F.col("met")], min_percent, ["band"]), sketches, min_percent)
+    links = _likely(_centre_links(first, first, [F.col("met")], 1, min_percent), sketches, min_percent)
     components = materialize(connected_components(_confirm(links, texts, n, min_percent)))
 
-    labelled = _labelled(members, components)
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    drawn = (labelled.join(mixed.where("low != high").select("band"), "band")
-             .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(RANDOM_CENTRES)))))
-    order = [F.xxhash64("doc_id", "band", "draw")]
-    links = _likely(_star_links(drawn, order, min_percent, ["band", "draw"]), sketches, min_percent)
-    components = _extended(components, _confirm(links, texts, n, min_percent))
+    mixed = _with_largest(_labelled(members, components))
+    open_texts = mixed.select("doc_id").distinct()
+    keys = materialize(_shingle_rows(texts.join(open_texts, "doc_id", "left_semi"), n))
+    shared = materialize(keys.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1"))
+    usual = keys.join(shared, "key").groupBy("doc_id").agg(F.sum("copies").alias("usual"))
+    mixed = materialize(mixed.join(usual, "doc_id", "left").na.fill(0, ["usual"]))
+    orders = [F.col("usual") / F.col("n_shingles"), *(F.xxhash64("doc_id", F.lit(i)) / 1.0 for i in range(RANDOM_CENTRES))]
+    links = _centre_links(mixed.where("component != largest"), mixed.where("component = largest"), orders, TRIES, min_percent)
+    components = _extended(components, _confirm(_likely(links, sketches, min_percent), texts, n, min_percent))
 
-    links = _likely(_rare_links(_labelled(members, components), texts, n, min_percent), sketches, min_percent)
-    return _extended(components, _confirm(links, texts, n, min_percent))
+    links = _rare_links(_with_largest(_labelled(members, components)), keys, shared, min_percent)
+    return _extended(components, _confirm(_likely(links, sketches, min_percent), texts, n, min_percent))
 
 
 def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -185,27 +194,29 @@ def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
             .withColumn("component", F.coalesce("component", "doc_id")))
 
 
+def _with_largest(labelled: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, with the largest one of the bucket."""
+    sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("size"))
+    mixed = (sizes.groupBy("band").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("n"))
+             .where("n > 1").select("band", F.col("top.component").alias("largest")))
+    return materialize(labelled.join(mixed, "band"))
+
+
 def _extended(components: DataFrame, links: DataFrame) -> DataFrame:
     """Components after further links."""
     known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
     return materialize(connected_components(known.union(links)))
 
 
-def _rare_links(labelled: DataFrame, texts: DataFrame, n: int, min_percent: float) -> DataFrame:
+def _rare_links(mixed: DataFrame, keys: DataFrame, shared: DataFrame, min_percent: float) -> DataFrame:
     """All links (a, b) that are possible between components that share a bucket.
 
     Shingles are ordered from rare to common.  The first one that two sets
     share bounds what they have in common by what comes after it in each.
     Texts of a common shingle are dealt to parts, so that no task gets them all.
     """
-    sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("size"))
-    mixed = (sizes.groupBy("band").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("n"))
-             .where("n > 1").select("band", F.col("top.component").alias("largest")))
-    open_texts = materialize(labelled.join(mixed, "band").groupBy("doc_id", "n_shingles", "component").agg(
+    open_texts = materialize(mixed.groupBy("doc_id", "n_shingles", "component").agg(
         F.max(F.col("component") != F.col("largest")).alias("outside")))
-
-    keys = materialize(_shingle_rows(texts.join(open_texts, "doc_id", "left_semi"), n))
-    shared = keys.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1")
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("copies"), "key")
     rare = (keys.join(shared, "key").withColumn("most", F.row_number().over(common_first))
             .join(open_texts, "doc_id").where(100 * F.col("most") >= min_percent * F.col("n_shingles"))
@@ -274,7 +285,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles`` (size of
     its set), ``component_id`` (smallest ``doc_id`` that links lead to) and
-    ``kept`` (true for that document).  ``doc_id`` must identify a row.
+    ``kept`` (true for that document).  Rows of the same ``doc_id`` must have the
+    same text; each gets that document's result.  Rows without one are kept.
     Letters A-Z count as a-z.  A null, empty or blank text has no shingles, is
     linked with nothing and is kept.  Other columns of ``docs`` are not read.
     """
@@ -290,11 +302,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (sketches.select("doc_id", *same).join(grouped, same, "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
-                    (F.col("doc_id") == component).alias("kept")))
+                    F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          min_percent: float = MIN_PERCENT) -> DataFrame:
-    """The rows of ``docs``, with all their columns, but for one document of each group only."""
-    kept = near_duplicates(docs, shingle_words, min_percent).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs``, with all their columns, but for one document of each group only.
+
+    Of a document that is there several times, one row stays.  Rows without
+    ``doc_id`` stay, and so do null, empty and blank texts.
+    """
+    found = materialize(near_duplicates(docs, shingle_words, min_percent).select("doc_id", "kept"))
+    rest = docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    repeated = found.where("doc_id is not null and kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not repeated.isEmpty():
+        once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        rest = rest.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return rest.select(docs.columns)

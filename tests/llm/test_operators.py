@@ -116,6 +116,12 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert kept.columns == docs.columns and kept.count() == sum(r.kept for r in got.values())
 
 
+def test_repeated_and_unnamed_rows_among_near_duplicates(spark):
+    text = " ".join(words(50, 1))
+    df = spark.createDataFrame([(i, text, "s", "x") for i in (None, 3, 3, 7)] + [(8, "other", "s", "x")] * 2, SCHEMA)
+    assert sorted((r.doc_id or 0) for r in near_dedup.drop_near_duplicates(df).collect()) == [0, 3, 8]
+
+
 def test_edited_copies_of_an_absent_text_are_grouped_as_by_all_pairs(spark):
     n, draw, base = 300, np.random.default_rng(3), [f"w{i}" for i in range(200)]
     rows, whole = [], np.ones((n, 199), bool)
