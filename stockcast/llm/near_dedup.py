@@ -124,7 +124,8 @@ def _sketches(docs: DataFrame, n: int) -> DataFrame:
 
 def _bucket_members(classes: DataFrame) -> DataFrame:
     """A row for each text and each of its buckets that holds other texts too."""
-    members = classes.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    # Dealt once, for the count and for the join with it.
+    members = classes.select("doc_id", "n_shingles", F.explode("bands").alias("band")).repartition("band")
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     return materialize(members.join(shared, "band"))
 
@@ -175,16 +176,14 @@ def _link_classes(classes: DataFrame, docs: DataFrame, n: int, min_percent: floa
     components = materialize(connected_components(_confirm(links, texts, n, min_percent)))
 
     mixed = _with_largest(_labelled(members, components))
-    open_texts = mixed.select("doc_id").distinct()
-    keys = materialize(_shingle_rows(texts.join(open_texts, "doc_id", "left_semi"), n))
-    shared = materialize(keys.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1"))
-    usual = keys.join(shared, "key").groupBy("doc_id").agg(F.sum("copies").alias("usual"))
-    mixed = materialize(mixed.join(usual, "doc_id", "left").na.fill(0, ["usual"]))
+    ordered = _ordered_shingles(texts.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi"), n)
+    usual = ordered.select("doc_id", F.aggregate("shingles.copies", F.lit(0).cast("long"), lambda a, b: a + b).alias("usual"))
+    mixed = mixed.join(usual, "doc_id", "left").na.fill(0, ["usual"])
     orders = [F.col("usual") / F.col("n_shingles"), *(F.xxhash64("doc_id", F.lit(i)) / 1.0 for i in range(RANDOM_CENTRES))]
     links = _centre_links(mixed.where("component != largest"), mixed.where("component = largest"), orders, TRIES, min_percent)
     components = _extended(components, _confirm(_likely(links, sketches, min_percent), texts, n, min_percent))
 
-    links = _rare_links(_with_largest(_labelled(members, components)), keys, shared, min_percent)
+    links = _rare_links(_with_largest(_labelled(members, components)), ordered, min_percent)
     return _extended(components, _confirm(_likely(links, sketches, min_percent), texts, n, min_percent))
 
 
@@ -208,20 +207,29 @@ def _extended(components: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(connected_components(known.union(links)))
 
 
-def _rare_links(mixed: DataFrame, keys: DataFrame, shared: DataFrame, min_percent: float) -> DataFrame:
+def _ordered_shingles(texts: DataFrame, n: int) -> DataFrame:
+    """Per text, the shingles that others have too, from common to rare: ``doc_id``, ``shingles`` (copies, key)."""
+    keys = materialize(_shingle_rows(texts, n))
+    shared = keys.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1")
+    return materialize(keys.join(shared, "key").repartition("doc_id").groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("copies", "key")), asc=False).alias("shingles")))
+
+
+def _rare_links(mixed: DataFrame, ordered: DataFrame, min_percent: float) -> DataFrame:
     """All links (a, b) that are possible between components that share a bucket.
 
-    Shingles are ordered from rare to common.  The first one that two sets
-    share bounds what they have in common by what comes after it in each.
+    Shingles are ordered from common to rare.  The rarest one that two sets
+    share bounds what they have in common by its place in each.
     Texts of a common shingle are dealt to parts, so that no task gets them all.
     """
-    open_texts = materialize(mixed.groupBy("doc_id", "n_shingles", "component").agg(
-        F.max(F.col("component") != F.col("largest")).alias("outside")))
-    common_first = Window.partitionBy("doc_id").orderBy(F.desc("copies"), "key")
-    rare = (keys.join(shared, "key").withColumn("most", F.row_number().over(common_first))
-            .join(open_texts, "doc_id").where(100 * F.col("most") >= min_percent * F.col("n_shingles"))
-            .withColumn("parts", F.ceil(F.col("copies") / TEXTS_PER_PART).cast("int")))
-    rare = materialize(rare.select("doc_id", "key", "most", "n_shingles", "component", "outside", "parts"))
+    open_texts = mixed.groupBy("doc_id", "n_shingles", "component").agg(
+        F.max(F.col("component") != F.col("largest")).alias("outside"))
+    least = F.ceil(min_percent * F.col("n_shingles") / 100).cast("int")
+    places = F.transform("shingles", lambda x, i: F.struct((i + 1).alias("most"), x["key"].alias("key"), x["copies"].alias("copies")))
+    rare = materialize(
+        ordered.join(open_texts, "doc_id").where(F.size("shingles") >= least)
+        .select("doc_id", "n_shingles", "component", "outside", F.inline(F.slice(places, least, F.size("shingles"))))
+        .withColumn("parts", F.ceil(F.col("copies") / TEXTS_PER_PART).cast("int")).drop("copies"))
     left = (rare.where("outside").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .select("key", "part", F.col("doc_id").alias("a"), F.col("most").alias("most_a"),
                     F.col("n_shingles").alias("n_a"), F.col("component").alias("component_a")))
