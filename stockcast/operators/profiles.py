@@ -4,7 +4,7 @@ All of these are single aggregations with map-side partial aggregation;
 none needs more than one shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast import settings
@@ -111,7 +111,6 @@ def demand_spikes(panel: DataFrame, sigmas: float = 2.0) -> DataFrame:
     to the current panel as an anomaly report; mean and deviation are over the
     product's non-null demand.
     """
-    from pyspark.sql import Window
     whole = Window.partitionBy("product")
     mean = F.avg("demand").over(whole)
     std = F.stddev_samp("demand").over(whole)
@@ -120,3 +119,27 @@ def demand_spikes(panel: DataFrame, sigmas: float = 2.0) -> DataFrame:
     limit = F.col("mean_demand") + F.lit(float(sigmas)) * F.col("std_demand")
     return out.filter(F.col("demand") > limit).withColumn(
         "excess", F.col("demand") - F.col("mean_demand"))
+
+
+def promotion_lift(panel: DataFrame, weeks: int = 8) -> DataFrame:
+    """Each past promotion's sales beside normal ones: ``lift`` is their ratio.
+
+    A promotion is a run of successive rows with the flag set; rows without
+    flag or demand are left out before.  A day's normal demand is the mean of the
+    same weekday without promotion in the ``weeks`` before the promotion began.
+    Days without such rows are left out, and so are promotions without any day left.
+    """
+    known = panel.filter("promotion is not null and demand is not null").select("product", "date", "demand", "promotion")
+    by_date = Window.partitionBy("product").orderBy("date")
+    usual_before = F.sum(F.when(F.col("promotion") == 1, 0).otherwise(1)).over(by_date)
+    run = Window.partitionBy("product", "run")
+    days = (known.withColumn("run", usual_before).filter("promotion = 1")
+            .withColumns({"first_date": F.min("date").over(run), "last_date": F.max("date").over(run)}))
+    weekday = F.pmod(F.datediff("date", "first_date"), F.lit(7))
+    earlier = F.transform(F.sequence(F.lit(1), F.lit(weeks)), lambda k: F.date_add("first_date", (weekday - 7 * k).cast("int")))
+    usual = known.filter("promotion = 0").select("product", F.col("date").alias("earlier"), F.col("demand").alias("usual"))
+    normal = (days.withColumn("earlier", F.explode(earlier)).join(usual, ["product", "earlier"])
+              .groupBy("product", "first_date", "last_date", "date", "demand").agg(F.avg("usual").alias("normal")))
+    totals = normal.groupBy("product", "first_date", "last_date").agg(
+        F.count("*").alias("n_days"), F.sum("demand").alias("demand"), F.sum("normal").alias("normal_demand"))
+    return totals.withColumn("lift", F.when(F.col("normal_demand") != 0, F.col("demand") / F.col("normal_demand")))

@@ -252,3 +252,16 @@ def net_sku_demand(lines: DataFrame) -> DataFrame:
     return (stacked.filter("sold > 0").groupBy("stock_code", "date")
             .agg(F.sum("sold").alias("gross"), F.sum(F.col("sold") - left).alias("cancelled"))
             .withColumn("demand", F.col("gross") - F.col("cancelled")))
+
+
+def merge_overlapping_exports(lines: DataFrame, export: str = "sheet") -> DataFrame:
+    """Lines of several exports together, where a line found in more than one counts once.
+
+    A line is kept as often as it occurs in the export that has it most often,
+    so repeats within an export stay.  Lines are equal when all their other
+    columns are; null equals null and NaN equals NaN.
+    """
+    columns = [c for c in lines.columns if c != export]
+    in_export = lines.groupBy(*columns, export).agg(F.count(F.lit(1)).alias("_copies"))
+    most = in_export.groupBy(*columns).agg(F.max("_copies").cast("int").alias("_copies"))
+    return most.withColumn("_copies", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).drop("_copies")

@@ -62,6 +62,14 @@ def sku_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.build_sku_panel(lines(spark, data_dir))
 
 
+def merge_overlapping_exports(spark: SparkSession, data_dir: str, output_root: str = None) -> DataFrame:
+    """Write the lines of all yearly exports as one table in which overlaps count once, and return it."""
+    from stockcast.sources.storage import new_run_dir
+    path = os.path.join(output_root or new_run_dir(spark, "merged_exports"), "transactions")
+    retail.merge_overlapping_exports(lines(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def net_sku_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily demand per stock code, less the units of each day's sales that were cancelled later."""
     return retail.net_sku_demand(lines(spark, data_dir))
@@ -164,6 +172,11 @@ def abc_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.abc_classification(product_value(spark, data_dir))
 
 
+def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each past promotion raised a product's sales above normal."""
+    return profiles.promotion_lift(current_panel(spark, data_dir))
+
+
 def factor_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-day seasonal baseline projection per product."""
     return profiles.factor_projection(product_baselines(spark, data_dir))

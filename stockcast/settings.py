@@ -74,3 +74,7 @@ HIGH_PRIORITY_FACTOR = 1.5
 
 # How long after its invoice a till's line may arrive to be counted by the watermarked stream.
 TILL_DELAY_DAYS = 7
+
+# Weights of the newest day in the smoothed size and chance of sparse sales.
+SIZE_WEIGHT = 0.1
+CHANCE_WEIGHT = 0.05

@@ -3,11 +3,13 @@
 import datetime as dt
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from stockcast import schemas
 from stockcast.forecasting import additive, backtest, kernels_additive, kernels_arima, pooled_trees, sarima
 from stockcast.operators.features import build_features
 from stockcast.plans import batch, models
+from tests.compare import assert_same_rows
 
 START = dt.date(2023, 1, 1)
 
@@ -133,3 +135,60 @@ def test_forecasts_follow_a_grown_table(spark, tmp_path):
     for job in (models.sarima_forecast, models.sarima_predict_range, models.additive_forecast):
         got = job(spark, data_dir).groupBy("product").agg({"date": "max"}).collect()
         assert sorted(got) == sorted(last) and len(got) == 3
+
+
+def stored_feed(panel, folder):
+    panel.write.mode("overwrite").parquet(f"{folder}/daily_demand.parquet")
+    return str(folder)
+
+
+def test_a_corrected_day_refits_its_product_only(spark, tmp_path, monkeypatch):
+    panel = synthetic_panel(spark, n_days=200)
+    data = stored_feed(panel, tmp_path)
+    fitted = []
+    fit = additive.additive_fit
+    monkeypatch.setattr(models.additive, "additive_fit", lambda rows, *a, **k: (
+        fitted.append({r.product for r in rows.select("product").distinct().collect()}), fit(rows, *a, **k))[1])
+    before = {(r.product, r.date): r.prediction for r in models.additive_forecast(spark, data).collect()}
+    models.additive_forecast(spark, data)
+    assert fitted == [{"A", "B"}]
+    fixed = F.when((F.col("product") == "A") & (F.col("date") == START), 900).otherwise(F.col("demand"))
+    stored_feed(spark.createDataFrame(panel.withColumn("demand", fixed.cast("long")).collect(), schemas.DAILY_FEED), tmp_path)
+    after = {(r.product, r.date): r.prediction for r in models.additive_forecast(spark, data).collect()}
+    assert fitted == [{"A", "B"}, {"A"}]
+    assert all((before[k] == after[k]) == (k[0] == "B") for k in before)
+
+
+def test_next_month_comes_from_stored_models(spark, tmp_path):
+    panel = synthetic_panel(spark, n_days=60, constant=40)
+    none = panel.filter("product = 'A'").limit(3).withColumns({"product": F.lit("none"), "demand": F.lit(None).cast("long")})
+    data, out = stored_feed(panel.union(none), tmp_path), str(tmp_path / "out")
+    first = models.next_month_forecast(spark, data, out).toPandas()
+    assert len(first) == 60 and np.allclose(first.prediction, 40, rtol=0.01)
+    assert [r.product for r in spark.read.parquet(f"{out}/without_forecast").collect()] == ["none"]
+    assert_same_rows(models.next_month_forecast(spark, data).toPandas(), first)
+    longer = synthetic_panel(spark, n_days=70, constant=40, products=("A", "B", "C"))
+    later = models.next_month_forecast(spark, stored_feed(longer, tmp_path)).toPandas()
+    through = later.groupby("product").trained_through.first()
+    assert through["A"] == first.trained_through[0] < through["C"] and len(later) == 90
+
+
+def test_stock_codes_with_constant_and_with_rare_sales(spark):
+    rows = [("even", START + dt.timedelta(days=i), 7) for i in range(200)]
+    rows += [("rare", START + dt.timedelta(days=i), 30 if i % 10 == 0 else 0) for i in range(191)]
+    rows += [("new", START + dt.timedelta(days=i), 5) for i in range(80)]
+    rows += [("new", START + dt.timedelta(days=80), 5)]
+    changed = rows[:199] + [("even", rows[199][1], 99)] + rows[200:]
+    got, again = ({(r.stock_code, r.model, r.date): r.prediction for r in backtest.backtest_skus(
+        spark.createDataFrame(x, "stock_code string, date date, demand long"))[0].collect()} for x in (rows, changed))
+    assert got == again and {k[0] for k in got} == {"even", "rare"} and len(got) == 2 * 2 * 90
+    assert all(abs(v - 7) < 0.07 for k, v in got.items() if k[0] == "even")
+    assert all(1 < v < 5 for k, v in got.items() if k[:2] == ("rare", "intermittent"))
+
+
+def test_pooled_trees_learn_what_promotions_do(spark):
+    rows = [(p, START + dt.timedelta(days=i), 100 if i % 5 == k else 10, 5.0, int(i % 5 == k), 0, 1, 0, dt.datetime(2025, 1, 1))
+            for k, p in enumerate("ABC") for i in range(400)]
+    features = build_features(spark.createDataFrame(rows, schemas.DAILY_FEED))
+    got = pooled_trees.pooled_trees_forecast(features, pooled_trees.pooled_trees_fit(features)).toPandas()
+    assert len(got) == 270 and np.sqrt(np.mean((got.actual - got.prediction) ** 2)) < 5
