@@ -79,24 +79,25 @@ def token_counts(docs: DataFrame, cache_path: str, vocabulary_path: str | None =
     """Size of every text: ``doc_id``, ``n_bytes``, ``n_tokens``, ``over_limit``; one row per row of ``docs``.
 
     ``cache_path`` is a folder on shared storage that belongs to this cache;
-    it is made by the first run and only ever appended to.  ``doc_id`` must
-    identify a row.  A null or empty text has 0 bytes and 0 tokens.  Other
-    columns of ``docs`` are not read.
+    it is made by the first run and only ever appended to.  Every row gets the
+    counts of its own text, also where rows share a ``doc_id`` or have none.  A null
+    or empty text has 0 bytes and 0 tokens.  Other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
     ship_package(spark)
     vocabulary = read_vocabulary(vocabulary_path)
     tokenizer = hashlib.sha256(vocabulary.encode()).hexdigest()
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    content = F.trim(F.regexp_replace("text", _SPACES, " "))
-    digests = materialize(texts.select(
-        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
-        F.unhex(F.sha2(content, 256)).alias("digest")))
+    text = F.coalesce("text", F.lit(""))
+    digest = F.unhex(F.sha2(F.trim(F.regexp_replace(text, _SPACES, " ")), 256))
+    texts = docs.select("doc_id", text.alias("text"), digest.alias("digest"))
+    digests = materialize(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest"))
 
     known = _stored(spark, cache_path, tokenizer)
-    missing = (digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-               .join(known, "digest", "left_anti"))
-    misses = texts.join(missing.hint("shuffle_hash"), "doc_id").select("digest", "text")
+    missing = (digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+               .join(known, "digest", "left_anti").withColumnRenamed("digest", "wanted"))
+    # The digest takes part as well, since an id may be null or have several texts.
+    found = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("wanted"))
+    misses = texts.join(missing.hint("shuffle_hash"), found).select("digest", "text")
     (_encode_misses(misses, vocabulary)
      .select(F.lit(tokenizer).alias("tokenizer"), "digest", "n_tokens")
      .write.mode("append").parquet(cache_path))

@@ -188,6 +188,13 @@ def test_token_counts_equal_the_library_and_are_stored_once(spark, docs, texts,
         assert spark.read.parquet(cache).count() == len({" ".join(t.split()) for t in texts.values()})
 
 
+def test_token_counts_go_with_the_text_and_not_with_the_id(spark, tmp_path):
+    rows = [(1, "one two three four five six", "s", "x"), (1, "one", "s", "x"), (1, "one", "s", "x"), (None, "one two", "s", "x")]
+    for _ in range(2):
+        got = token_counts.token_counts(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "counts")).collect()
+        assert sorted((r.n_bytes, r.n_tokens) for r in got) == [(3, 1), (3, 1), (7, 2), (27, 6)]
+
+
 def test_the_first_block_of_a_worker_may_hold_no_text():
     block = next(word_arrays.text_blocks(pa.RecordBatch.from_pydict({"text": pa.array([None, ""], pa.string())})))
     word_arrays._powers.clear()
