@@ -50,6 +50,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), "stockcast", name, uuid.uuid4().hex)
 
 
+def store_columns(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once and read it back from Parquet below the shared work folder.
+
+    Cuts the lineage like ``materialize``, in about a third of the space, and
+    small parts are read together.  The way rows were dealt to partitions is
+    forgotten, so ``materialize`` suits tables that are joined on the same key again.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
