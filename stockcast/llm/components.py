@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, functions as F
 
-from stockcast.sources.storage import materialize
+from stockcast.sources.storage import store_columns
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,12 +15,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of rounds that grows with the logarithm of their size.  All steps
     are joins and grouped minima, so no component is gathered in one task.
     """
-    edges = materialize(edges.where("a != b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = store_columns(edges.where("a != b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
     before = None
     while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
         before = now
-        edges = materialize(_hang_smaller(_hang_larger(edges)))
+        edges = store_columns(_hang_smaller(_hang_larger(edges)), "components")
     roots = edges.select(F.col("b").alias("a"), "b").distinct()
     return edges.union(roots).toDF("id", "component")
 

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from stockcast.llm.components import connected_components
 from stockcast.llm.word_arrays import Block, mix, ngram_keys, split_words, text_blocks
 from stockcast.session import ship_package
-from stockcast.sources.storage import materialize
+from stockcast.sources.storage import materialize, store_columns
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -127,7 +127,7 @@ def _bucket_members(classes: DataFrame) -> DataFrame:
     # Dealt once, for the count and for the join with it.
     members = classes.select("doc_id", "n_shingles", F.explode("bands").alias("band")).repartition("band")
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    return materialize(members.join(shared, "band"))
+    return store_columns(members.join(shared, "band"), "near_dedup")
 
 
 def _centre_links(seekers: DataFrame, members: DataFrame, orders: list[Column], tries: int,
@@ -198,7 +198,7 @@ def _with_largest(labelled: DataFrame) -> DataFrame:
     sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("size"))
     mixed = (sizes.groupBy("band").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("n"))
              .where("n > 1").select("band", F.col("top.component").alias("largest")))
-    return materialize(labelled.join(mixed, "band"))
+    return store_columns(labelled.join(mixed, "band"), "near_dedup")
 
 
 def _extended(components: DataFrame, links: DataFrame) -> DataFrame:
@@ -209,7 +209,7 @@ def _extended(components: DataFrame, links: DataFrame) -> DataFrame:
 
 def _ordered_shingles(texts: DataFrame, n: int) -> DataFrame:
     """Per text, the shingles that others have too, from common to rare: ``doc_id``, ``shingles`` (copies, key)."""
-    keys = materialize(_shingle_rows(texts, n))
+    keys = store_columns(_shingle_rows(texts, n), "near_dedup")
     shared = keys.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1")
     return materialize(keys.join(shared, "key").repartition("doc_id").groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("copies", "key")), asc=False).alias("shingles")))
@@ -226,10 +226,10 @@ def _rare_links(mixed: DataFrame, ordered: DataFrame, min_percent: float) -> Dat
         F.max(F.col("component") != F.col("largest")).alias("outside"))
     least = F.ceil(min_percent * F.col("n_shingles") / 100).cast("int")
     places = F.transform("shingles", lambda x, i: F.struct((i + 1).alias("most"), x["key"].alias("key"), x["copies"].alias("copies")))
-    rare = materialize(
+    rare = store_columns(
         ordered.join(open_texts, "doc_id").where(F.size("shingles") >= least)
         .select("doc_id", "n_shingles", "component", "outside", F.inline(F.slice(places, least, F.size("shingles"))))
-        .withColumn("parts", F.ceil(F.col("copies") / TEXTS_PER_PART).cast("int")).drop("copies"))
+        .withColumn("parts", F.ceil(F.col("copies") / TEXTS_PER_PART).cast("int")).drop("copies"), "near_dedup")
     left = (rare.where("outside").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .select("key", "part", F.col("doc_id").alias("a"), F.col("most").alias("most_a"),
                     F.col("n_shingles").alias("n_a"), F.col("component").alias("component_a")))
@@ -299,7 +299,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     linked with nothing and is kept.  Other columns of ``docs`` are not read.
     """
     ship_package(docs.sparkSession)
-    sketches = materialize(_sketches(docs, shingle_words))
+    sketches = store_columns(_sketches(docs, shingle_words), "near_dedup")
     same = ["n_shingles", "set_a", "set_b"]
     filled = sketches.where("n_shingles > 0")
     firsts = filled.groupBy(same).agg(F.min("doc_id").alias("class_id"))
