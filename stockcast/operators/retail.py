@@ -132,46 +132,37 @@ def _fill_price(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn("price", F.coalesce(fwd, bwd))
 
 
-def _fill_grid(grid: DataFrame, series: DataFrame, key: str) -> DataFrame:
-    """Left-join a (key, date) grid to one-row-per-(key, date) data, by union.
+def _fill_days(series: DataFrame, key: str, first: Column | None = None, last: Column | None = None) -> DataFrame:
+    """Each row, followed by empty rows for the days up to the next one of its key.
 
-    Grid rows carry nulls; ``max`` per (key, date) keeps the data's values.
-    Hashing by the key alone satisfies both this aggregate and the per-key
-    windows that follow, so filling a calendar costs a single shuffle.
+    ``first`` and ``last`` stretch every key to these dates.  The rows are dealt
+    and sorted by key once, which also serves the windows that follow.
     """
-    values = [c for c in series.columns if c not in (key, "date")]
-    empty = grid.select(key, "date", *[F.lit(None).cast(series.schema[c].dataType).alias(c)
-                                       for c in values])
-    both = empty.unionByName(series.select(key, "date", *values)).repartition(key)
-    return both.groupBy(key, "date").agg(*[F.max(c).alias(c) for c in values])
+    in_order = Window.partitionBy(key).orderBy("date")
+    start = F.col("date") if first is None else F.when(F.lag("date").over(in_order).isNull(), first).otherwise(F.col("date"))
+    end = F.coalesce(F.date_sub(F.lead("date").over(in_order), 1), "date" if last is None else last)
+    # A repeated date gives no gap, and a missing one has no days to fill.
+    days = F.when(F.col("date").isNotNull(), F.sequence("_start", F.greatest("_end", "date")))
+    spread = (series.select("*", start.alias("_start"), end.alias("_end"))
+              .select("*", F.explode_outer(days).alias("_day")))
+    own_day = F.col("_day").eqNullSafe(F.col("date"))
+    return spread.select(key, F.col("_day").alias("date"), *(
+        F.when(own_day, F.col(c)).alias(c) for c in series.columns if c not in (key, "date")))
 
 
 def densify_global(series: DataFrame, key: str) -> DataFrame:
     """Every date from the global first to last date, for every key.
 
-    ``series`` (one row per key and day, already aggregated) is materialized
-    once; the two bounds are scalar subqueries over it and each key
-    generates its own calendar from them.
+    ``series`` has one row per key and day.  It is read twice, the first time
+    for its dates only.
     """
-    series = materialize(series)
-    bounds = series.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    keys = series.select(key).distinct()
-    grid = keys.select(key, F.explode(F.sequence(lo, hi)).alias("date"))
-    return _fill_grid(grid, series, key)
+    bounds = series.agg(F.struct(F.min("date").alias("first"), F.max("date").alias("last"))).scalar()
+    return _fill_days(series, key, bounds["first"], bounds["last"])
 
 
 def densify_own_range(series: DataFrame, key: str) -> DataFrame:
-    """Every date from each key's own first to its own last date.
-
-    ``series`` (one row per key and day, already aggregated) is materialized
-    once and read for both the spans and the fill.
-    """
-    series = materialize(series)
-    spans = series.groupBy(key).agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    grid = spans.select(key, F.explode(F.sequence("lo", "hi")).alias("date"))
-    return _fill_grid(grid, series, key)
+    """Every date from each key's own first to its own last date; ``series`` has one row per key and day."""
+    return _fill_days(series, key)
 
 
 def build_category_panel(lines: DataFrame, rules: DataFrame,
@@ -183,7 +174,8 @@ def build_category_panel(lines: DataFrame, rules: DataFrame,
     within the category and rounded to 2 places; ``promotion`` marks days
     whose demand is above the category's mean plus two sample deviations.
     """
-    daily = categorized_daily(lines, rules, categories=categories).drop("n_lines")
+    # Small next to the lines, which are thus scanned once.
+    daily = materialize(categorized_daily(lines, rules, categories=categories).drop("n_lines"))
     dense = densify_global(daily, "product")
     dense = dense.withColumn("demand", F.coalesce("demand", F.lit(0)).cast("long"))
     dense = _fill_price(dense, "product")

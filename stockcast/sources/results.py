@@ -1,17 +1,23 @@
 """Result datasets: written with the product as a column, read back by kind.
 
-Per-product datasets are partitioned by product on disk, so reading a few
-products prunes to their folders instead of scanning everything.  A kind
+Products are dealt to a fixed number of folders by a hash of their name, so
+that any number of them can be stored, and reading a few opens only their
+folders.  A kind
 that was never written reads as an empty table with its declared schema.
 """
 
 import os
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockcast import schemas
+from stockcast.sources.storage import path_exists
+
+PRODUCT_BUCKETS = 64
+BUCKET = "product_bucket"
 
 RESULT_SCHEMAS = {
     "predictions": schemas.FORECASTS,
@@ -37,31 +43,37 @@ RESULT_SCHEMAS = {
 }
 
 
-def write_result(df: DataFrame, root: str, kind: str, partition_by_product: bool = True) -> str:
-    """Write one result kind below ``root``, replacing earlier output."""
+def _bucket(product: Column) -> Column:
+    return F.pmod(F.xxhash64(product), F.lit(PRODUCT_BUCKETS)).cast("int")
+
+
+def write_result(df: DataFrame, root: str, kind: str) -> str:
+    """Write one result kind below ``root``, replacing earlier output.
+
+    Small buckets share a task, and large ones are split over several.
+    """
     path = os.path.join(root, kind)
-    if partition_by_product and "product" in df.columns:
-        (df.repartition("product").write.mode("overwrite").partitionBy("product").parquet(path))
+    if "product" in df.columns:
+        (df.withColumn(BUCKET, _bucket(F.col("product"))).hint("rebalance", BUCKET)
+         .sortWithinPartitions(BUCKET, "product").write.mode("overwrite").partitionBy(BUCKET).parquet(path))
     else:
         df.write.mode("overwrite").parquet(path)
     return path
 
 
-def scan_results(spark: SparkSession, root: str, kind: str, products=None) -> DataFrame:
+def scan_results(spark: SparkSession, root: str, kind: str, products: Iterable[str] | None = None) -> DataFrame:
     """Stored rows of ``kind`` for the listed products (all when none are listed)."""
     schema = RESULT_SCHEMAS.get(kind)
     path = os.path.join(root, kind)
-    from stockcast.sources.storage import path_exists
     if not path_exists(spark, path):
         if schema is None:
             raise ValueError(f"unknown result kind {kind!r}")
         return spark.createDataFrame([], schema)
-    reader = spark.read.option("basePath", path)
+    reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())]))
     df = reader.parquet(path)
     if products is not None:
-        df = df.filter(F.col("product").isin(list(products)))
-    if schema is not None:
-        df = df.select(*schema.fieldNames())
-    return df
+        names = [F.lit(p) for p in products]
+        df = df.where(F.col(BUCKET).isin([_bucket(p) for p in names]) & F.col("product").isin(names))
+    return df.drop(BUCKET)

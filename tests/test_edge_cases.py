@@ -1,6 +1,7 @@
 """Small hand-computed cases for the operators' semantic corners."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +89,17 @@ def test_densify_and_regularize_fill_gaps_differently(spark):
     assert reg == [(5, 0), (5, 1), (7, 0)]
 
 
+def test_every_product_gets_the_whole_date_range(spark):
+    panel = _panel(spark, [("P", day(1), 5, None), ("P", day(3), None, 2.0), ("Q", day(0), 1, 1.0), ("Q", day(4), 2, 3.0), ("R", day(2), 9, None)])
+    rows = feed.densify_calendar(panel).orderBy("product", "date").collect()
+    assert [r.date for r in rows] == [day(i) for i in range(5)] * 3
+    assert [r.demand for r in rows] == [0, 5, 0, 0, 0, 1, 0, 0, 0, 2, 0, 0, 9, 0, 0]
+    assert [r.price for r in rows] == [2.0] * 5 + [1.0] * 4 + [3.0] + [None] * 5
+    own = feed.regularize_series(panel).where("product = 'P'").orderBy("date").collect()
+    assert [(r.date, r.demand, r.filled) for r in own] == [(day(1), 5, 0), (day(2), 5, 1), (day(3), 5, 1)]
+    assert feed.densify_calendar(panel.limit(0)).count() == 0
+
+
 def test_price_fill_forward_then_backward(spark):
     panel = _panel(spark, [("P", day(i), 1, p) for i, p in enumerate([None, 2.0, None, 3.0, None])])
     got = [r.price for r in feed.densify_calendar(panel).orderBy("date").collect()]
@@ -246,6 +258,20 @@ def test_blend_weight_with_cancelling_errors(spark):
     assert (r.alpha, r.rmse, r.n) == (0.5, 0.0, 5)
 
 
+def test_blend_weight_is_the_best_of_the_whole_grid(spark):
+    rng = random.Random(4)
+    series = {f"P{i}": [(y := rng.gauss(50, 20), y + rng.gauss(i - 8, 6), y + rng.gauss(8 - 2 * i, 9)) for _ in range(12)]
+              for i in range(16)}
+    series["same"] = [(y, 3.0, 3.0) for y in (1.0, 5.0)]
+    rows = [(p, model, day(i), y, value) for p, points in series.items() for i, (y, a, b) in enumerate(points)
+            for model, value in (("gbt", a), ("additive", b))]
+    fc = spark.createDataFrame(rows, "product string, model string, date date, actual double, prediction double")
+    got = {r["product"]: (r.alpha, r.rmse) for r in blend.blend_weights_fit(fc).collect()}
+    for p, points in series.items():
+        error, alpha = min((sum((y - b - al * (a - b)) ** 2 for y, a, b in points), al) for al in (i / 100 for i in range(101)))
+        assert got[p] == (alpha, pytest.approx((error / len(points)) ** 0.5))
+
+
 def test_merge_latest_upload_wins_and_is_idempotent(spark):
     t1, t2 = dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 5)
     rows = [("P", day(0), 5, 1.0, 0, 0, 1, 0, t1),

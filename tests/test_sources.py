@@ -5,13 +5,16 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stockcast import schemas
 from stockcast.operators import evaluation, feed
 from stockcast.plans import batch, stores
 from stockcast.sources import daily_files, ingest, results
+from stockcast.sources.storage import list_dirs
 from stockcast.sources.tables import load_table, table_path
 from tests.compare import assert_same_rows
+from tests.test_plan_shape import plan_text
 
 
 def test_daily_panel_csv_and_parquet_round_trip(spark, sf0001):
@@ -37,6 +40,20 @@ def test_scan_results_filters_products_and_types_missing_kinds(spark, sf0001):
     assert empty.count() == 0 and "eoq" in empty.columns
 
 
+def test_many_products_share_a_fixed_number_of_result_folders(spark):
+    ranks = spark.range(5000).selectExpr("concat('item ', id) AS product", "'m' AS model", "cast(id AS int) AS rank",
+                                         *(f"cast(id AS double) AS {c}" for c in ("mae", "rmse", "mape", "r2")))
+    odd = ranks.limit(1).withColumn("product", F.lit(None).cast("string")).union(ranks.limit(1).withColumn("product", F.lit("")))
+    root = tempfile.mkdtemp(prefix="results-")
+    path = results.write_result(ranks.union(odd), root, "comparison")
+    assert len(list_dirs(spark, path)) == results.PRODUCT_BUCKETS
+    assert_same_rows(results.scan_results(spark, root, "comparison").toPandas(), ranks.union(odd).toPandas())
+    one = results.scan_results(spark, root, "comparison", ["item 77"])
+    assert [r["rank"] for r in one.collect()] == [77]
+    assert results.BUCKET in plan_text(one).split("PartitionFilters")[1].split("PushedFilters")[0]
+    assert results.scan_results(spark, root, "comparison", []).count() == 0
+
+
 def test_ingest_skips_broken_source_and_reports_it(spark, sf0001):
     root = tempfile.mkdtemp(prefix="ingest-")
     broken = os.path.join(root, "broken.parquet")
