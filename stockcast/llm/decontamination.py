@@ -10,22 +10,32 @@
 4. The longest common subsequence of words decides: a long one is a leak, and
    a medium one is a leak if the end of the item, where answers stand, is
    there too.
+
+Items of a few words are found as exact word sequences instead.  The benchmark
+is searched in blocks of a fixed size, so tasks need no more memory for a
+larger one.
 """
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from stockcast.llm.word_arrays import split_words, text_blocks
+from stockcast.llm.word_arrays import Words, ngram_keys, split_words, text_blocks
 from stockcast.session import ship_package
-from stockcast.sources.storage import materialize
+from stockcast.sources.storage import materialize, store_columns
 
 PASSAGE_WORDS = 24
 STEP_WORDS = 8
+#: Items of fewer words are searched for word by word, since a few words in common mean little.
 MIN_ITEM_WORDS = 8
+#: Shorter wording also occurs by chance, so it alone doesn't make ``drop_leaks`` drop a document.
+MIN_TELLING_WORDS = 5
+BLOCK_PIECES = 2000
 MIN_SHARED_MASS = 0.3
 DIMENSIONS = 64
 MIN_COSINE = 0.5
@@ -46,23 +56,28 @@ class Benchmark(NamedTuple):
     vocabulary: np.ndarray
 
 
-def read_benchmark(items: DataFrame) -> Benchmark:
-    """Cut the items (``item_id``, ``text``) into pieces of at most one passage.
+def benchmark_blocks(items: DataFrame, block_pieces: int = BLOCK_PIECES) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Item ids and word keys of the pieces of all items (``item_id``, ``text``), in blocks of at most ``block_pieces``.
 
-    The benchmark is the stated query set and is held in memory.  Items with
-    fewer than 8 words are left out, since such wording also occurs by chance.
+    Items are cut into pieces of at most one passage.  Only one block is in
+    memory at a time.
     """
     ids, pieces = [], []
-    for batch in items.select("item_id", "text").toArrow().to_batches():
+    kind = items.select("item_id", "text").schema
+    for rows in batched(items.select("item_id", "text").toLocalIterator(), block_pieces):
+        batch = pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows]) for i in range(2)], kind.names)
         for block in text_blocks(batch):
             words = split_words(block, lower=True)
             ends = np.searchsorted(words.row, np.arange(block.rows.num_rows + 1))
             for item, a, b in zip(block.rows.column("item_id").to_pylist(), ends[:-1], ends[1:], strict=True):
-                if b - a >= MIN_ITEM_WORDS:
-                    parts = np.array_split(words.key[a:b], -(-(b - a) // PASSAGE_WORDS))
-                    ids += [item] * len(parts)
-                    pieces += parts
-    return Benchmark(ids, pieces, np.unique(np.concatenate([np.zeros(0, np.uint64), *pieces])))
+                parts = np.array_split(words.key[a:b], -(-(b - a) // PASSAGE_WORDS)) if b > a else []
+                ids += [item] * len(parts)
+                pieces += parts
+                while len(pieces) >= block_pieces:
+                    yield ids[:block_pieces], pieces[:block_pieces]
+                    ids, pieces = ids[block_pieces:], pieces[block_pieces:]
+    if pieces:
+        yield ids, pieces
 
 
 def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
@@ -109,7 +124,7 @@ def _candidate_passages(docs: DataFrame, weigh: _Weigher) -> DataFrame:
                 words = split_words(block, lower=True)
                 ends = np.searchsorted(words.row, np.arange(block.rows.num_rows + 1))
                 sizes = np.diff(ends)
-                steps = np.maximum(1, -(-(sizes - PASSAGE_WORDS) // STEP_WORDS) + 1) * (sizes >= MIN_ITEM_WORDS)
+                steps = np.maximum(1, -(-(sizes - PASSAGE_WORDS) // STEP_WORDS) + 1) * (sizes >= LIKELY_SHARE * MIN_ITEM_WORDS)
                 row = np.repeat(np.arange(len(sizes)), steps)
                 start = ends[row] + STEP_WORDS * (np.arange(len(row)) - np.repeat(np.cumsum(steps) - steps, steps))
                 end = np.minimum(start + PASSAGE_WORDS, ends[row + 1])
@@ -206,21 +221,75 @@ def _masks(words: list[int]) -> dict[int, int]:
     return out
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """Documents that hold benchmark items: ``doc_id``, ``item_id``, ``share``; one row per pair.
+def _exact_leaks(docs: DataFrame, item_ids: list, pieces: list[np.ndarray], result: str) -> DataFrame:
+    """Documents that hold one of these items word by word."""
+    items = {}
+    for item, piece in zip(item_ids, pieces, strict=True):
+        items.setdefault(len(piece), {}).setdefault(_sequence_key(piece), set()).add(item)
+    shared = docs.sparkSession.sparkContext.broadcast(items)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = {n: np.fromiter(keys, np.uint64) for n, keys in shared.value.items()}
+        for batch in batches:
+            for block in text_blocks(batch):
+                words = split_words(block, lower=True)
+                found = []
+                for n, keys in wanted.items():
+                    row, key = ngram_keys(words, n)
+                    hit = np.isin(key, keys)
+                    found += [(row, item, 1.0, n) for row, key in set(zip(row[hit].tolist(), key[hit].tolist(), strict=True))
+                              for item in shared.value[n][key]]
+                if found:
+                    row, *columns = zip(*found, strict=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [block.rows.column("doc_id").take(pa.array(row)), *map(pa.array, columns)],
+                        ["doc_id", "item_id", "share", "n_words"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, result)
+
+
+def _sequence_key(keys: np.ndarray) -> int:
+    n = len(keys)
+    return int(ngram_keys(Words(keys, keys, np.zeros(n, np.int64), keys), n)[1][0])
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, dimensions: int = DIMENSIONS,
+               block_pieces: int = BLOCK_PIECES) -> DataFrame:
+    """Documents that hold benchmark items: ``doc_id``, ``item_id``, ``share``, ``n_words``; one row per pair.
 
     ``share`` is the largest share of an item's words (or of a piece of it, if
-    it is longer than a passage) that a passage has in the same order.  Letters
-    A-Z count as a-z.  Null, empty and unaffected texts have no row, and
+    it is longer than a passage) that a passage has in the same order, and
+    ``n_words`` the length of the longest such item or piece.  Items of fewer than 8 words
+    must be there word by word; ``n_words`` tells which finds may be chance.
+    Letters A-Z count as a-z.  Null, empty and unaffected texts have no row, and
     repeated rows of ``docs`` or ``items`` don't repeat the result.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    result = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}, share double"
-    benchmark = read_benchmark(items)
-    if not benchmark.pieces:
+    result = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
+              f"item_id {items.schema['item_id'].dataType.simpleString()}, share double, n_words long")
+    found, inverse = [], None
+    for ids, pieces in benchmark_blocks(items, block_pieces):
+        brief = [len(p) < MIN_ITEM_WORDS for p in pieces]
+        few, many = ([(i, p) for i, p, b in zip(ids, pieces, brief, strict=True) if b == wanted] for wanted in (True, False))
+        if few:
+            found.append(_exact_leaks(docs, *zip(*few, strict=True), result))
+        if many:
+            inverse = _inverse_frequencies(docs) if inverse is None else inverse
+            ids, pieces = map(list, zip(*many, strict=True))
+            found.append(_reworded_leaks(docs, Benchmark(ids, pieces, np.unique(np.concatenate(pieces))), inverse, dimensions, result))
+    if not found:
         return spark.createDataFrame([], result)
-    weigh = _Weigher(_inverse_frequencies(docs), benchmark.vocabulary)
+    if len(found) > 1:
+        found = [store_columns(part, "benchmark_leaks") for part in found]
+    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(
+        F.max("share").alias("share"), F.max("n_words").alias("n_words"))
+
+
+def _reworded_leaks(docs: DataFrame, benchmark: Benchmark, inverse: np.ndarray, dimensions: int, result: str) -> DataFrame:
+    """Documents that hold most of the words of a piece, found through the latent space."""
+    spark = docs.sparkSession
+    weigh = _Weigher(inverse, benchmark.vocabulary)
     passages = materialize(_candidate_passages(docs, weigh))
     basis = latent_space(passages, benchmark, weigh, dimensions)
     shared = spark.sparkContext.broadcast((benchmark, weigh, basis))
@@ -252,14 +321,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, dimensions: int = DIMENSIONS)
                     n_answer = min(int(size), ANSWER_WORDS)
                     if share >= SURE_SHARE or (share >= LIKELY_SHARE and common_words(
                             answer, n_answer, passage) >= MIN_ANSWER_SHARE * n_answer):
-                        found.append((ids[i], benchmark.item_ids[j], share))
+                        found.append((ids[i], benchmark.item_ids[j], share, int(size)))
             if found:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(column) for column in zip(*found, strict=True)], ["doc_id", "item_id", "share"])
+                    [pa.array(column) for column in zip(*found, strict=True)], ["doc_id", "item_id", "share", "n_words"])
 
-    return passages.mapInArrow(run, result).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
+    return passages.mapInArrow(run, result)
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that hold no benchmark item."""
-    return docs.join(find_leaks(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def drop_leaks(docs: DataFrame, items: DataFrame, min_words: int = MIN_TELLING_WORDS) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that hold no benchmark item of ``min_words`` words or more."""
+    leaks = find_leaks(docs, items).where(F.col("n_words") >= min_words).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)

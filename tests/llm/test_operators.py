@@ -67,6 +67,19 @@ def test_benchmark_items_are_found_whole_and_reworded(spark, docs):
     found = decontamination.find_leaks(docs.union(leaks), items).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(100, 1), (101, 1)}
     assert decontamination.find_leaks(docs, items.where("item_id > 1")).count() == 0
+    in_blocks = decontamination.find_leaks(docs.union(leaks), items, block_pieces=1).collect()
+    assert {(r.doc_id, r.item_id) for r in in_blocks} == {(100, 1), (101, 1)}
+
+
+def test_short_benchmark_items_are_found_word_by_word(spark, docs):
+    texts = ["a b Who wrote the Iliad? Homer c", "who wrote the iliad? homer", "who wrote the iliad? by homer", "x yes y yes", None]
+    leaks = spark.createDataFrame([(100 + i, t, "s", "x") for i, t in enumerate(texts)], SCHEMA)
+    items = spark.createDataFrame([(1, "Who wrote the Iliad? Homer"), (2, "yes"), (3, "Yes "), (4, " "), (5, None)],
+                                  "item_id long, text string")
+    found = decontamination.find_leaks(docs.union(leaks), items).collect()
+    assert {tuple(r) for r in found} == {(100, 1, 1.0, 5), (101, 1, 1.0, 5), (103, 2, 1.0, 1), (103, 3, 1.0, 1)}
+    kept = decontamination.drop_leaks(leaks, items)
+    assert sorted(r.doc_id for r in kept.collect()) == [102, 103, 104]
 
 
 def test_later_copies_of_line_runs_are_deleted(docs, texts):
