@@ -51,7 +51,7 @@ _BUCKETS = 1 << 16
 class Benchmark(NamedTuple):
     """Pieces of benchmark items: id of the item, and the keys of the words."""
 
-    item_ids: list
+    item_ids: pa.Array
     pieces: list[np.ndarray]
     vocabulary: np.ndarray
 
@@ -221,7 +221,7 @@ def _masks(words: list[int]) -> dict[int, int]:
     return out
 
 
-def _exact_leaks(docs: DataFrame, item_ids: list, pieces: list[np.ndarray], result: str) -> DataFrame:
+def _exact_leaks(docs: DataFrame, item_ids: list, pieces: list[np.ndarray], id_type: pa.DataType, result: str) -> DataFrame:
     """Documents that hold one of these items word by word."""
     items = {}
     for item, piece in zip(item_ids, pieces, strict=True):
@@ -242,7 +242,7 @@ def _exact_leaks(docs: DataFrame, item_ids: list, pieces: list[np.ndarray], resu
                 if found:
                     row, *columns = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays(
-                        [block.rows.column("doc_id").take(pa.array(row)), *map(pa.array, columns)],
+                        [block.rows.column("doc_id").take(pa.array(row)), pa.array(columns[0], id_type), *map(pa.array, columns[1:])],
                         ["doc_id", "item_id", "share", "n_words"])
 
     return docs.select("doc_id", "text").mapInArrow(run, result)
@@ -268,16 +268,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, dimensions: int = DIMENSIONS,
     ship_package(spark)
     result = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
               f"item_id {items.schema['item_id'].dataType.simpleString()}, share double, n_words long")
+    id_type = items.select("item_id").limit(0).toArrow().schema.field(0).type
     found, inverse = [], None
     for ids, pieces in benchmark_blocks(items, block_pieces):
         brief = [len(p) < MIN_ITEM_WORDS for p in pieces]
         few, many = ([(i, p) for i, p, b in zip(ids, pieces, brief, strict=True) if b == wanted] for wanted in (True, False))
         if few:
-            found.append(_exact_leaks(docs, *zip(*few, strict=True), result))
+            found.append(_exact_leaks(docs, *zip(*few, strict=True), id_type, result))
         if many:
             inverse = _inverse_frequencies(docs) if inverse is None else inverse
             ids, pieces = map(list, zip(*many, strict=True))
-            found.append(_reworded_leaks(docs, Benchmark(ids, pieces, np.unique(np.concatenate(pieces))), inverse, dimensions, result))
+            benchmark = Benchmark(pa.array(ids, id_type), pieces, np.unique(np.concatenate(pieces)))
+            found.append(_reworded_leaks(docs, benchmark, inverse, dimensions, result))
     if not found:
         return spark.createDataFrame([], result)
     if len(found) > 1:
@@ -307,7 +309,7 @@ def _reworded_leaks(docs: DataFrame, benchmark: Benchmark, inverse: np.ndarray,
         for batch in batches:
             found = []
             near = unit(_rows(_unpacked(batch), weigh, basis)[0]) @ targets.T >= MIN_COSINE
-            ids, words = (batch.column(c).to_pylist() for c in ("doc_id", "words"))
+            words = batch.column("words").to_pylist()
             for i in np.flatnonzero(near.any(axis=1)):
                 keys = np.frombuffer(words[i], np.uint64)
                 place = np.unique(weigh(keys)[1])
@@ -321,10 +323,11 @@ def _reworded_leaks(docs: DataFrame, benchmark: Benchmark, inverse: np.ndarray,
                     n_answer = min(int(size), ANSWER_WORDS)
                     if share >= SURE_SHARE or (share >= LIKELY_SHARE and common_words(
                             answer, n_answer, passage) >= MIN_ANSWER_SHARE * n_answer):
-                        found.append((ids[i], benchmark.item_ids[j], share, int(size)))
+                        found.append((i, j, share, int(size)))
             if found:
+                row, piece, *columns = map(pa.array, zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(column) for column in zip(*found, strict=True)], ["doc_id", "item_id", "share", "n_words"])
+                    [batch.column("doc_id").take(row), benchmark.item_ids.take(piece), *columns], ["doc_id", "item_id", "share", "n_words"])
 
     return passages.mapInArrow(run, result)
 

@@ -128,12 +128,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = Fals
     text.  Strings are judged on the texts as they come and never reach over
     their ends.  Returns one row per row of ``docs``: ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` and ``kept_sha256`` (digest of the rest), and
-    the rest as binary ``kept`` if asked for.  ``doc_id`` must identify a row.
-    A null text counts as empty.
+    the rest as binary ``kept`` if asked for.  Rows of the same ``doc_id`` must
+    have the same text; they count as one document and are all cut alike.  Rows
+    without ``doc_id`` stay whole and are no earlier copy of others.  A null text
+    counts as empty.
     """
     ship_package(docs.sparkSession)
     ranges = later_copies(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    texts = docs.select("doc_id", "text")
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *["kept"] * with_text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +145,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = Fals
                 ranges = block.rows.column("ranges")
                 ends = np.concatenate([[0], np.cumsum(ranges.value_lengths().fill_null(0).to_numpy())])
                 start, end = (ranges.flatten().field(i).to_numpy() for i in range(2))
-                for i, doc in enumerate(block.rows.column("doc_id").to_pylist()):
+                for i in range(block.rows.num_rows):
                     data = block.data[block.offsets[i]:block.offsets[i + 1]]
                     mine = slice(ends[i], ends[i + 1])
                     change = (np.bincount(start[mine], minlength=len(data) + 1)
@@ -151,9 +153,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = Fals
                     gone = np.cumsum(change)[:-1] > 0
                     rest = data[~gone].tobytes()
                     spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + bool(gone[:1].any())
-                    out.append((doc, len(data), int(gone.sum()), int(spans), hashlib.sha256(rest).hexdigest(),
+                    out.append((len(data), int(gone.sum()), int(spans), hashlib.sha256(rest).hexdigest(),
                                 *[rest] * with_text))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], names)
+                yield pa.RecordBatch.from_arrays(
+                    [block.rows.column("doc_id"), *(pa.array(c) for c in zip(*out, strict=True))], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     result = f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text

@@ -71,6 +71,19 @@ def test_benchmark_items_are_found_whole_and_reworded(spark, docs):
     assert {(r.doc_id, r.item_id) for r in in_blocks} == {(100, 1), (101, 1)}
 
 
+def test_repeats_are_removed_with_short_missing_and_repeated_ids(spark):
+    text = " ".join(words(40, 60))
+    df = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text), (3, None)], "doc_id int, text string")
+    got = repeat_removal.remove_repeats(df).collect()
+    whole = len(text)
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in got) == [
+        (0, whole, 0), (1, whole, 0), (1, whole, 0), (2, whole, whole), (3, 0, 0)]
+    items = spark.createDataFrame([(7, " ".join(words(40, 60)[:20])), (8, words(40, 60)[0])], "item_id int, text string")
+    found = decontamination.find_leaks(df, items)
+    assert dict(found.dtypes)["doc_id"] == dict(found.dtypes)["item_id"] == "int"
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, j) for i in (1, 2, None) for j in (7, 8)}
+
+
 def test_short_benchmark_items_are_found_word_by_word(spark, docs):
     texts = ["a b Who wrote the Iliad? Homer c", "who wrote the iliad? homer", "who wrote the iliad? by homer", "x yes y yes", None]
     leaks = spark.createDataFrame([(100 + i, t, "s", "x") for i, t in enumerate(texts)], SCHEMA)
