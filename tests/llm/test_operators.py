@@ -103,6 +103,38 @@ def test_later_copies_of_line_runs_are_deleted(docs, texts):
     assert got[5].n_words == "x"
 
 
+def test_deleted_lines_are_those_of_all_runs_that_occur_earlier(spark):
+    draw = random.Random(5)
+    lines = [" ".join(words(draw.choice((1, 2, 4, 12, 40)), s)) for s in range(12)] + ["", " ", "x"]
+    passages = [[draw.choice(lines) for _ in range(draw.randrange(2, 30))] for _ in range(6)]
+    texts = {}
+    for doc_id in range(60):
+        parts = [draw.choice(passages) if draw.random() < 0.4 else [draw.choice(lines)] for _ in range(6)]
+        texts[doc_id] = [line for part in parts for line in part[draw.randrange(2):]]
+    seen, expected = set(), {}
+    for doc_id, text in texts.items():
+        filled = [i for i, line in enumerate(text) if line.strip()]
+        gone = set()
+        for a in range(len(filled)):
+            for b in range(a + 1, len(filled) + 1):
+                run = tuple(text[i] for i in filled[a:b])
+                if sum(map(len, run)) >= 100:
+                    if run in seen:
+                        gone |= set(range(filled[a], filled[b] if b < len(filled) else len(text)))
+                    seen.add(run)
+        expected[doc_id] = "\n".join(line for i, line in enumerate(text) if i not in gone)
+    df = spark.createDataFrame([(i, "\n".join(t), "s", "x") for i, t in texts.items()], SCHEMA)
+    got = by_id(line_dedup.delete_repeated_lines(df))
+    assert {i: r.text for i, r in got.items()} == expected
+
+
+def test_lines_of_texts_without_an_id_stay(spark):
+    text = "\n".join(" ".join(words(30, s)) for s in (2, 3))
+    df = spark.createDataFrame([(i, text, "s", "x") for i in (None, None, 4, 5)], SCHEMA)
+    got = line_dedup.delete_repeated_lines(df).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, text), (0, text), (4, text), (5, "")]
+
+
 def test_line_runs_count_by_all_their_characters(spark):
     short, long = [f"line {i} abcde" for i in range(9)], ["a" * 114, "b" * 114, "c" * 57]
     alone = [[f"{x}{i}", *short[3 * i:3 * i + 3], f"{x}-{i}"] for x in "xy" for i in range(3)]
