@@ -6,7 +6,9 @@ it left off.  Sinks are exactly-once:
 
 * the append job uses Spark's file sink, whose commit log lists exactly
   the files of committed batches;
-* ``foreachBatch`` jobs write each micro-batch to a folder named by its
+* the upsert job merges each micro-batch into a stored table, and merging it
+  again changes nothing;
+* other ``foreachBatch`` jobs write each micro-batch to a folder named by its
   batch id and overwrite it, so a batch replayed after a restart replaces
   its own earlier attempt instead of adding a second copy.
 
@@ -26,7 +28,8 @@ from stockcast.functions.calendar import basic_calendar
 from stockcast.functions.numeric import nan_to_null
 from stockcast.operators import cleaning, retail
 from stockcast.operators.categorize import categorize_descriptions
-from stockcast.operators.feed import PANEL_COLUMNS, latest_nonnull, merge_daily_feed
+from stockcast.operators.feed import latest_nonnull, merge_daily_feed
+from stockcast.sources.bucketed import BucketedTable
 from stockcast.sources.storage import list_dirs, materialize, path_exists
 from stockcast.streaming.jobs import StreamJob, start
 
@@ -95,9 +98,8 @@ def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
 def compact(spark: SparkSession, root: str, reader) -> int:
     """Fold the stored micro-batches of ``root`` into a snapshot; returns its batch id.
 
-    ``reader`` returns the job's rows in its stored layout (``read_upserted_panel``,
-    ``baseline_state`` or ``category_state``);
-    its result is stored once, tagged with the newest batch id it covers, and
+    ``reader`` returns the job's rows in its stored layout (``baseline_state`` or
+    ``category_state``); its result is stored once, tagged with the newest batch id it covers, and
     later reads start from it and add only newer batches.  Nothing is
     deleted, and a read gives the same rows before and after compaction.
     """
@@ -145,25 +147,22 @@ def stream_append_daily(spark: SparkSession, source: str, sink: str, checkpoint:
 
 # -- upsert ----------------------------------------------------------------
 
-def read_upserted_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The current panel from the merged micro-batches stored below ``root``."""
-    deltas = _read_batches(spark, root, schemas.DAILY_FEED)
-    return merge_daily_feed(deltas.select(*PANEL_COLUMNS))
-
-
 def stream_upsert_daily(spark: SparkSession, source: str, root: str, checkpoint: str,
                         interval: str = None, max_files_per_trigger: int = None) -> StreamJob:
     """Keep the current panel up to date from the feed stream, latest upload winning.
 
-    Each micro-batch is merged on its own (one row per product and date) and
-    stored under its batch id; the panel is the same merge over all stored
-    batches.  The merge is associative and idempotent, so the result does not
-    depend on batch boundaries, row order or replays.
+    Each micro-batch is merged into the panel stored at ``root``, of which it
+    rewrites only the buckets of products that it has rows for.  The merge is
+    associative and idempotent, so the result does not depend on batch
+    boundaries, row order or replays.
     """
     rows = read_stream(spark, source, schemas.DAILY_FEED, max_files_per_trigger)
-    writer = (rows.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(root, merge_daily_feed)))
-    return start(writer, lambda: read_upserted_panel(spark, root), interval)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        BucketedTable(batch.sparkSession, root, schemas.DAILY_FEED).merge(batch, merge_daily_feed)
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return start(writer, BucketedTable(spark, root, schemas.DAILY_FEED).read, interval)
 
 
 # -- running baselines ------------------------------------------------------

@@ -11,6 +11,7 @@ from stockcast import schemas
 from stockcast.operators import evaluation, feed
 from stockcast.plans import batch, stores
 from stockcast.sources import daily_files, ingest, results
+from stockcast.sources.bucketed import BucketedTable
 from stockcast.sources.storage import list_dirs
 from stockcast.sources.tables import load_table, table_path
 from tests.compare import assert_same_rows
@@ -78,6 +79,27 @@ def test_panel_store_upsert_is_idempotent(spark, sf0001):
     assert_same_rows(first.toPandas(), feed.merge_daily_feed(feed_df).toPandas())
 
 
+def test_a_merge_rewrites_only_the_buckets_it_has_rows_for(spark, sf0001):
+    feed_df = load_table(spark, sf0001, "daily_demand")
+    nameless = feed_df.limit(3).withColumn("product", F.lit(None).cast("string"))
+    table = BucketedTable(spark, os.path.join(tempfile.mkdtemp(prefix="store-"), "panel"), schemas.DAILY_FEED)
+    assert table.read().count() == 0
+    table.merge(feed_df.union(nameless), feed.merge_daily_feed)
+    before, places = table.read(), table.places()
+    one = feed_df.where(F.col("product") == feed_df.first()["product"])
+    fixed = one.withColumns({"demand": F.lit(7).cast("long"), "loaded_at": F.col("loaded_at") + F.expr("interval 1 year")})
+    table.merge(fixed, feed.merge_daily_feed)
+    assert sum(places[b] != folder for b, folder in table.places().items()) == 1
+    want = feed.merge_daily_feed(feed_df.union(nameless).union(fixed)).toPandas()
+    assert_same_rows(table.read().toPandas(), want)
+    assert before.where("demand = 7").count() < table.read().where("demand = 7").count()
+    table.merge(feed_df.limit(0), feed.merge_daily_feed)
+    table.merge(one, feed.merge_daily_feed)
+    assert_same_rows(table.read().toPandas(), want)
+    table.merge(one, lambda rows: rows.where(F.col("product") != one.first()["product"]))
+    assert table.read().where(F.col("product") == one.first()["product"]).count() == 0
+
+
 def test_csv_export_with_raw_headers_is_normalized(spark, sf0001):
     src = load_table(spark, sf0001, "retail_lines").limit(50)
     raw = src.select(

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stockcast import schemas
 from stockcast.operators import evaluation, feed, retail
+from stockcast.sources.bucketed import BucketedTable
 from stockcast.sources.tables import load_table
 from stockcast.streaming import feed_streams
 from tests.compare import assert_same_rows
@@ -43,9 +45,12 @@ def test_upsert_stream_equals_batch_merge_in_any_split(spark, sf0001):
     src = _split_files(spark, feed_df, 4)
     out, ck = _dirs()
     got = feed_streams.stream_upsert_daily(spark, src, out, ck, max_files_per_trigger=1).finish()
-    assert len(feed_streams._committed_batches(spark, out)) == 4
+    assert len(BucketedTable(spark, out, schemas.DAILY_FEED).versions()) == 4
     want = feed.merge_daily_feed(feed_df)
     assert_same_rows(got.toPandas(), want.toPandas())
+    # A lost checkpoint makes the stream replay everything into the same panel.
+    again = feed_streams.stream_upsert_daily(spark, src, out, _dirs()[1]).finish()
+    assert_same_rows(again.toPandas(), want.toPandas())
 
 
 def test_append_stream_restart_adds_no_duplicates(spark, sf0001):
@@ -96,15 +101,11 @@ def test_category_stream_counts_every_line_once(spark, sf0001):
 def test_compaction_keeps_results(spark, sf0001):
     feed_df = load_table(spark, sf0001, "daily_demand")
     src = _split_files(spark, feed_df, 4)
-    out, ck = _dirs()
-    before = feed_streams.stream_upsert_daily(spark, src, out, ck, max_files_per_trigger=2).finish()
-    assert feed_streams.compact(spark, out, feed_streams.read_upserted_panel) >= 0
-    after = feed_streams.read_upserted_panel(spark, out)
-    assert_same_rows(after.toPandas(), before.toPandas())
     b_out, b_ck = _dirs()
     base = feed_streams.stream_baselines(spark, src, b_out, b_ck, max_files_per_trigger=2).finish()
-    feed_streams.compact(spark, b_out, feed_streams.baseline_state)
-    assert_same_rows(feed_streams.read_baselines(spark, b_out).toPandas(), base.toPandas())
+    before = base.toPandas()
+    assert feed_streams.compact(spark, b_out, feed_streams.baseline_state) >= 0
+    assert_same_rows(feed_streams.read_baselines(spark, b_out).toPandas(), before)
 
 
 @pytest.mark.parametrize("parts", [1, 20])
