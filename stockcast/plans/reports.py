@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stockcast.operators import evaluation, importance, inventory, logistics, profiles
 from stockcast.plans import batch
-from stockcast.sources.results import write_result
 from stockcast.sources.storage import new_run_dir
 
 LOGISTICS_COLUMNS = {
@@ -130,6 +129,7 @@ def sink_results(spark: SparkSession, data_dir: str, output_root: str = None) ->
     }
     counts = []
     for name, df in datasets.items():
-        path = write_result(df, root, name, partition_by_product=False)
+        path = os.path.join(root, name)
+        df.write.mode("overwrite").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "dataset string, rows bigint")
