@@ -58,6 +58,13 @@ def test_sink_results_counts_match_jobs(spark, sf001):
     assert counts["routes"] == batch.route_priority(spark, sf001).count()
 
 
+def test_sink_results_reads_back_the_rows_written(spark, sf0001, tmp_path):
+    for _ in range(2):
+        reports.sink_results(spark, sf0001, str(tmp_path))
+    for name, job in (("comparison", batch.model_leaderboard), ("predictions", batch.predictions_wide)):
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}").toPandas(), job(spark, sf0001).toPandas())
+
+
 def test_daily_panel_job_writes_what_the_operator_computes(spark, sf0001):
     from stockcast.operators import retail
     written = batch.build_daily_panel(spark, sf0001)
