@@ -252,8 +252,12 @@ def merge_overlapping_exports(lines: DataFrame, export: str = "sheet") -> DataFr
     A line is kept as often as it occurs in the export that has it most often,
     so repeats within an export stay.  Lines are equal when all their other
     columns are; null equals null and NaN equals NaN.
+
+    Equal lines share their invoice and its time, so one shuffle by these serves
+    both counts.  It keeps the lines of an invoice together, which compress well.
     """
     columns = [c for c in lines.columns if c != export]
-    in_export = lines.groupBy(*columns, export).agg(F.count(F.lit(1)).alias("_copies"))
+    by_invoice = lines.repartition("invoice", "invoice_ts")
+    in_export = by_invoice.groupBy(*columns, export).agg(F.count(F.lit(1)).alias("_copies"))
     most = in_export.groupBy(*columns).agg(F.max("_copies").cast("int").alias("_copies"))
     return most.withColumn("_copies", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).drop("_copies")

@@ -46,3 +46,9 @@ def test_line_aggregates_combine_before_the_shuffle(spark, sf0001):
 def test_cleaning_filters_reach_the_scan(spark, sf0001):
     text = plan_text(batch.filter_positive(spark, sf0001))
     assert "GreaterThan(quantity,0)" in text and "GreaterThan(price,0.0)" in text
+
+
+def test_merged_exports_are_shuffled_once(spark, sf0001):
+    from stockcast.operators import retail
+    text = plan_text(retail.merge_overlapping_exports(batch.lines(spark, sf0001)))
+    assert text.count("Exchange hashpartitioning") == 1
