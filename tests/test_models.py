@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockcast import schemas
 from stockcast.forecasting import additive, backtest, kernels_additive, kernels_arima, pooled_trees, sarima
+from stockcast.forecasting.common import by_series, fit_partitions
 from stockcast.operators.features import build_features
 from stockcast.plans import batch, models
 from tests.compare import assert_same_rows
@@ -202,3 +203,13 @@ def test_arima_residuals_follow_the_day_by_day_recursion():
                 - theta * e[t - 1] - Theta * e[t - s] - theta * Theta * e[t - s - 1])
     np.testing.assert_allclose(kernels_arima._residuals(w, (phi, theta, Phi, Theta), s), e, atol=1e-10)
     np.testing.assert_allclose(kernels_arima._undo_lag(w, 0.5, 300), w)
+
+
+def test_fits_are_spread_though_series_were_shuffled_before(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        series = spark.range(100).select(F.col("id").cast("string").alias("product")).groupBy("product").count()
+        assert by_series(series).rdd.getNumPartitions() == fit_partitions(series) == 65
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
