@@ -213,3 +213,9 @@ def test_fits_are_spread_though_series_were_shuffled_before(spark):
         assert by_series(series).rdd.getNumPartitions() == fit_partitions(series) == 65
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_pooled_trees_do_not_depend_on_how_rows_are_dealt(spark):
+    feats = build_features(synthetic_panel(spark, n_days=200)).cache()
+    one, other = (pooled_trees.pooled_trees_fit(feats.repartition(n), n_trees=3).toDebugString for n in (2, 5))
+    assert one.split("\n")[1:] == other.split("\n")[1:]
