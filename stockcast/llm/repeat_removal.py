@@ -95,9 +95,14 @@ def _runs(texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
 
 
 def _stored(runs: DataFrame) -> DataFrame:
-    """Runs written as Parquet, which takes a third of the space of a checkpoint."""
+    """Runs or ranges written as Parquet, which takes a third of the space of a checkpoint.
+
+    Spark deletes the files of a finished shuffle when the JVM of the driver
+    collects its garbage, so that is asked for before the next shuffles begin.
+    """
     path = new_run_dir(runs.sparkSession, "repeat_removal")
     runs.write.parquet(path)
+    runs.sparkSession.sparkContext._jvm.System.gc()
     return runs.sparkSession.read.schema(runs.schema).parquet(path)
 
 
@@ -134,7 +139,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = Fals
     counts as empty.
     """
     ship_package(docs.sparkSession)
-    ranges = later_copies(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    ranges = _stored(later_copies(docs, length)).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     texts = docs.select("doc_id", "text")
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", *["kept"] * with_text]
 

@@ -52,3 +52,10 @@ def test_merged_exports_are_shuffled_once(spark, sf0001):
     from stockcast.operators import retail
     text = plan_text(retail.merge_overlapping_exports(batch.lines(spark, sf0001)))
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_repeats_are_stored_before_texts_are_shuffled(spark):
+    from stockcast.llm import repeat_removal
+    docs = spark.createDataFrame([(1, "ab" * 80), (2, "ab" * 80)], "doc_id long, text string")
+    text = plan_text(repeat_removal.remove_repeats(docs))
+    assert text.count("Exchange hashpartitioning") <= 2
