@@ -59,3 +59,17 @@ def test_repeats_are_stored_before_texts_are_shuffled(spark):
     docs = spark.createDataFrame([(1, "ab" * 80), (2, "ab" * 80)], "doc_id long, text string")
     text = plan_text(repeat_removal.remove_repeats(docs))
     assert text.count("Exchange hashpartitioning") <= 2
+
+
+def test_tree_features_are_stored_before_the_fit_reads_them(spark, monkeypatch):
+    from stockcast.forecasting import backtest
+    from tests.test_models import synthetic_panel
+    plans, fit = [], backtest.pooled_trees.pooled_trees_fit
+
+    def noted(features, *args):
+        plans.append(plan_text(features))
+        return fit(features, *args)
+
+    monkeypatch.setattr(backtest.pooled_trees, "pooled_trees_fit", noted)
+    backtest.validation_blend_weights(synthetic_panel(spark, n_days=250), 90, 60, n_trees=1)
+    assert len(plans) == 1 and "Window" not in plans[0]
