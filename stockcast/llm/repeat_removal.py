@@ -15,6 +15,9 @@ are settled together:
 3. Only the first run of each kind, where its anchor also has runs of another
    kind, goes on.  Its strings are filed again under longer anchors, which
    fewer other strings share, and at last under all their bytes.
+
+Only the bytes of those strings are cut out of the texts and stored for the
+next step, so that it need not shuffle whole texts beside its runs.
 """
 
 import hashlib
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from stockcast.llm.word_arrays import Block, range_keys, text_blocks
 from stockcast.session import ship_package
-from stockcast.sources.storage import new_run_dir
+from stockcast.sources.storage import free_shuffles, scratch_columns, store_columns
 
 LENGTH = 100
 ANCHOR_SHARES = (0.16, 0.5, 1)
@@ -43,12 +46,8 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:])
 
 
-def anchored_runs(block: Block, length: int, anchor_bytes: int,
-                  wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Runs of strings with a common anchor: row, first start, number of strings, anchor key, key of all bytes.
-
-    ``wanted`` tells for each byte whether the string that starts there counts.
-    """
+def anchored_runs(block: Block, length: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
+    """Runs of strings with a common anchor: row, first start, number of strings, anchor key, key of all bytes."""
     data, offsets = block.data, block.offsets
     if len(data) < length:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
@@ -59,8 +58,6 @@ def anchored_runs(block: Block, length: int, anchor_bytes: int,
               & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(anchor)]
     inside = np.arange(len(anchor)) + length <= offsets[row + 1]
-    if wanted is not None:
-        inside &= wanted[:len(anchor)]
     begins = inside.copy()
     begins[1:] &= (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]) | ~inside[:-1]
     start = np.flatnonzero(begins)
@@ -78,42 +75,69 @@ def _marked(block: Block) -> np.ndarray:
     return np.cumsum(np.bincount(start, minlength=size) - np.bincount(start + n, minlength=size))[:-1] > 0
 
 
-def _runs(texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
-    """Runs of all strings, or of those that start in the ``ranges`` of the texts."""
+def _pieces(texts: DataFrame, ranges: DataFrame, length: int) -> DataFrame:
+    """The bytes of all strings that start in the ``ranges`` of a text, one row for each unbroken range."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch):
+                marked = np.concatenate([[False], _marked(block), [False]])
+                start, end = np.flatnonzero(marked[1:] != marked[:-1]).reshape(-1, 2).T
+                row = np.searchsorted(block.offsets, start, "right") - 1
+                size = end - start + length - 1
+                ends = np.cumsum(size)
+                place = np.arange(size.sum()) + np.repeat(start - ends + size, size)
+                text = pa.Array.from_buffers(pa.large_binary(), len(size), [
+                    None, pa.py_buffer(np.concatenate([[0], ends])), pa.py_buffer(block.data[place])])
+                yield pa.RecordBatch.from_arrays(
+                    [block.rows.column("doc_id").take(pa.array(row)), pa.array(start - block.offsets[row]),
+                     text.cast(pa.binary())], ["doc_id", "start", "text"])
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return (texts.join(ranges, "doc_id").select("doc_id", "text", "ranges")
+            .mapInArrow(run, f"doc_id {kind}, start long, text binary"))
+
+
+def _runs(pieces: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
+    """Runs of all strings in pieces of texts, which begin at ``start``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch):
-                wanted = _marked(block) if "ranges" in batch.schema.names else None
-                row, start, n, anchor, content = anchored_runs(block, length, anchor_bytes, wanted)
+                row, start, n, anchor, content = anchored_runs(block, length, anchor_bytes)
+                begin = block.rows.column("start").to_numpy() - block.offsets[:-1]
                 yield pa.RecordBatch.from_arrays(
-                    [block.rows.column("doc_id").take(pa.array(row)), pa.array(start - block.offsets[row]), pa.array(n),
+                    [block.rows.column("doc_id").take(pa.array(row)), pa.array(start + begin[row]), pa.array(n),
                      pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
                     ["doc_id", "start", "n", "anchor", "content"])
 
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"doc_id {kind}, start long, n long, anchor long, content long")
+    kind = pieces.schema["doc_id"].dataType.simpleString()
+    return pieces.mapInArrow(run, f"doc_id {kind}, start long, n long, anchor long, content long")
 
 
-def _stored(runs: DataFrame) -> DataFrame:
-    """Runs or ranges written as Parquet, which takes a third of the space of a checkpoint.
+def _stored(rows: DataFrame) -> DataFrame:
+    """Runs or ranges written as Parquet, with the shuffles behind them freed before the next ones begin."""
+    stored = store_columns(rows, "repeat_removal")
+    free_shuffles(rows.sparkSession)
+    return stored
 
-    Spark deletes the files of a finished shuffle when the JVM of the driver
-    collects its garbage, so that is asked for before the next shuffles begin.
-    """
-    path = new_run_dir(runs.sparkSession, "repeat_removal")
-    runs.write.parquet(path)
-    runs.sparkSession.sparkContext._jvm.System.gc()
-    return runs.sparkSession.read.schema(runs.schema).parquet(path)
+
+def _shared_runs(pieces: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
+    """Stored runs whose anchor occurs more than once."""
+    runs = _runs(pieces, length, anchor_bytes)
+    shared = runs.groupBy("anchor").count().where("count > 1")
+    return _stored(runs.join(shared, "anchor", "left_semi"))
 
 
 def later_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte ranges (``doc_id``, ``start``, ``end``) made of strings that also start earlier; they may overlap."""
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    still_open, found = texts, None
+    ranges, found = None, None
     for share in ANCHOR_SHARES:
-        runs = _runs(still_open, length, max(1, int(share * length)))
-        shared = runs.groupBy("anchor").count().where("count > 1")
-        runs = _stored(runs.join(shared, "anchor", "left_semi"))
+        anchor_bytes = max(1, int(share * length))
+        if ranges is None:
+            runs = _shared_runs(texts.withColumn("start", F.lit(0).cast("long")), length, anchor_bytes)
+        else:
+            with scratch_columns(_pieces(texts, _stored(ranges), length), "repeat_removal") as pieces:
+                runs = _shared_runs(pieces, length, anchor_bytes)
         firsts = runs.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "n")).alias("first"))
         later = (runs.join(firsts, ["anchor", "content"])
                  .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
@@ -122,7 +146,6 @@ def later_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         varied = firsts.groupBy("anchor").count().where("count > 1")
         ranges = (firsts.join(varied, "anchor", "left_semi").groupBy("first.doc_id")
                   .agg(F.collect_list(F.struct("first.start", "first.n")).alias("ranges")))
-        still_open = texts.join(ranges, "doc_id")
     return found
 
 

@@ -61,6 +61,24 @@ def test_repeats_are_stored_before_texts_are_shuffled(spark):
     assert text.count("Exchange hashpartitioning") <= 2
 
 
+def test_repeats_are_sought_in_stored_pieces_and_not_beside_shuffled_texts(spark, monkeypatch):
+    from stockcast.llm import repeat_removal
+    from stockcast.sources.storage import path_exists
+    plans, files, runs = [], [], repeat_removal._runs
+
+    def noted(pieces, *args):
+        plans.append(plan_text(pieces))
+        files.extend(pieces.inputFiles())
+        return runs(pieces, *args)
+
+    monkeypatch.setattr(repeat_removal, "_runs", noted)
+    same = "".join(map(str, range(100)))
+    docs = spark.createDataFrame([(1, "left" + same), (2, "other" + same)], "doc_id long, text string")
+    assert [r.n_removed for r in repeat_removal.remove_repeats(docs).orderBy("doc_id").collect()] == [0, len(same)]
+    assert len(plans) == 3 and not any("Exchange" in plan for plan in plans)
+    assert files and not any(path_exists(spark, file) for file in files)
+
+
 def test_tree_features_are_stored_before_the_fit_reads_them(spark, monkeypatch):
     from stockcast.forecasting import backtest
     from tests.test_models import synthetic_panel
