@@ -219,3 +219,17 @@ def test_pooled_trees_do_not_depend_on_how_rows_are_dealt(spark):
     feats = build_features(synthetic_panel(spark, n_days=200)).cache()
     one, other = (pooled_trees.pooled_trees_fit(feats.repartition(n), n_trees=3).toDebugString for n in (2, 5))
     assert one.split("\n")[1:] == other.split("\n")[1:]
+
+
+def test_pooled_trees_prepare_the_training_rows_once(spark, monkeypatch):
+    given, fit = [], pooled_trees.GBTRegressor.fit
+
+    def noted(learner, train):
+        given.append((train, train.storageLevel.useDisk))
+        return fit(learner, train)
+
+    monkeypatch.setattr(pooled_trees.GBTRegressor, "fit", noted)
+    pooled_trees.pooled_trees_fit(build_features(synthetic_panel(spark, n_days=200)), n_trees=2)
+    (train, stored), = given
+    assert stored
+    assert not train.storageLevel.useDisk
