sink_results: clean the forecasts once and keep them by product

Symptom: the job moved 111 MB between tasks to write results from 9 MB of forecasts.
Evidence: each result dataset read and cleaned the forecasts again: six scans, and six shuffles of 11 to 13 MB, over 0.66 million forecast rows.
Fix: the cleaned forecasts are dealt by product once and stay on the executors' disks until all datasets are written, and so do the winners' predictions.
Effect: at 1 GB of input CPU 599 -> 642 s, shuffle 1.48 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.55 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 185 -> 102 MB; at 6 GB of input CPU 1288 -> 822 s, shuffle 9.09 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 3.35 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 805 -> 403 MB; with hot keys, at 1 GB of input CPU 551 -> 555 s, shuffle 1.48 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.55 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 185 -> 102 MB.

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from stockcast.operators import evaluation, importance, inventory, logistics, profiles
 from stockcast.plans import batch
@@ -113,11 +114,17 @@ def sink_results(spark: SparkSession, data_dir: str, output_root: str = None) ->
     Datasets: comparison (leaderboard), predictions (wide), importance
     (ranking), inventory (best-model policy), allocation and routes; each
     keeps the product as a column and replaces earlier output.
+
+    Five of them come from the cleaned forecasts and group these by product,
+    so they are cleaned and dealt by product once.  Cleaning comes first: it
+    leaves a product one row per model and date, however often it was delivered.
     """
     root = output_root or new_run_dir(spark, "results")
-    clean = batch.clean_forecasts(spark, data_dir)
+    clean = (batch.clean_forecasts(spark, data_dir).select("product", "model", "date", "actual", "prediction")
+             .repartition("product").persist(StorageLevel.DISK_ONLY))
     board = evaluation.model_leaderboard(evaluation.forecast_metrics(clean))
-    best_fc = evaluation.best_model_forecast(clean, evaluation.best_model(board))
+    best_fc = (evaluation.best_model_forecast(clean, evaluation.best_model(board)).select("product", "model", "prediction")
+               .persist(StorageLevel.DISK_ONLY))
     tables = logistics_tables(best_fc, batch.warehouses(spark, data_dir))
     datasets = {
         "comparison": board,
@@ -132,4 +139,6 @@ def sink_results(spark: SparkSession, data_dir: str, output_root: str = None) ->
         path = os.path.join(root, name)
         df.write.mode("overwrite").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
+    best_fc.unpersist()
+    clean.unpersist()
     return spark.createDataFrame(counts, "dataset string, rows bigint")

@@ -54,6 +54,20 @@ def test_merged_exports_are_shuffled_once(spark, sf0001):
     assert text.count("Exchange hashpartitioning") == 1
 
 
+def test_result_sink_groups_forecasts_by_product_without_another_shuffle(spark, sf0001, monkeypatch, tmp_path):
+    from stockcast.plans import reports
+    plans, wide = [], reports.evaluation.predictions_wide
+
+    def noted(clean):
+        clean.count()
+        plans.append(plan_text(wide(clean)))
+        return wide(clean)
+
+    monkeypatch.setattr(reports.evaluation, "predictions_wide", noted)
+    reports.sink_results(spark, sf0001, str(tmp_path))
+    assert len(plans) == 1 and "Exchange" not in plans[0].split("InMemoryTableScan")[0]
+
+
 def test_repeats_are_stored_before_texts_are_shuffled(spark):
     from stockcast.llm import repeat_removal
     docs = spark.createDataFrame([(1, "ab" * 80), (2, "ab" * 80)], "doc_id long, text string")

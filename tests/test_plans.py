@@ -1,7 +1,10 @@
 """Composite jobs agree with the single jobs they are built from."""
 
+import datetime
+
 from pyspark.sql import functions as F
 
+from stockcast import schemas
 from stockcast.plans import batch, reports
 from tests.compare import assert_same_rows
 
@@ -65,6 +68,24 @@ def test_sink_results_reads_back_the_rows_written(spark, sf0001, tmp_path):
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}").toPandas(), job(spark, sf0001).toPandas())
 
 
+def test_sink_results_of_odd_forecasts_equal_single_jobs(spark, sf0001, tmp_path):
+    day, nan = datetime.date(2024, 1, 1), float("nan")
+    rows = [("a", "sarima", day, 5.0, 4.0), ("a", "sarima", day, 5.0, 4.0), ("a", "gbt", day, 5.0, nan),
+            ("a", "gbt", day, 5.0, 9.0), ("b", None, day, 3.0, 2.0), ("b", "gbt", day, 3.0, None),
+            (None, "gbt", day, 1.0, 1.0), ("c", "gbt", day, 0.0, -2.0), ("d", "new", day, 7.0, 6.0)]
+    for name in ("feature_importance", "warehouses"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/in/{name}.parquet")
+    for found, folder in ((rows, "in"), ([], "none")):
+        forecasts = spark.createDataFrame([(*r, None, None) for r in found], schemas.FORECASTS)
+        forecasts.write.mode("overwrite").parquet(f"{tmp_path}/in/forecasts.parquet")
+        reports.sink_results(spark, f"{tmp_path}/in", f"{tmp_path}/{folder}_out")
+        for name, job in (("comparison", batch.model_leaderboard), ("predictions", batch.predictions_wide),
+                          ("inventory", batch.inventory_plan_from_best_model), ("allocation", batch.allocate_warehouses),
+                          ("routes", batch.route_priority)):
+            written = spark.read.parquet(f"{tmp_path}/{folder}_out/{name}")
+            assert_same_rows(written.toPandas(), job(spark, f"{tmp_path}/in").toPandas())
+
+
 def test_daily_panel_job_writes_what_the_operator_computes(spark, sf0001):
     from stockcast.operators import retail
     written = batch.build_daily_panel(spark, sf0001)
