net_sku_demand: net only the stock codes that a customer sent back

Symptom: the job moved 362 MB between tasks for 61 MB of invoice lines, and sorted every customer's sales twice.
Evidence: three shuffles of 134, 142 and 86 MB carried nearly every sale, though only 0.7 of 7.3 million lines with a customer have a cancellation of the same stock code.
Fix: total sales are summed per stock code and day before they are moved. Only those of a customer and stock code with a cancellation, picked by a join that moves each line once, go through the windows that net them.
Effect: at 1 GB of input CPU 1036 -> 559 s, shuffle 3.99 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.64 GB, longest task 44 -> 11 s, peak JVM execution memory of a task 805 -> 235 MB; at 6 GB of input CPU 4299 -> 2088 s, shuffle 24.74 -> 9.66 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 9.81 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 772 -> 440 MB; with hot keys, at 1 GB of input CPU 972 -> 608 s, shuffle 3.33 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.69 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 1007 -> 303 MB.

@@ -226,13 +226,20 @@ def net_sku_demand(lines: DataFrame) -> DataFrame:
     running sum that never falls below 0.  Units sold on a day lie above the
     height of the day before; what the stack later falls below is cancelled.
     All of that is windows over one row per customer, stock code and day.
+
+    Few customers send a stock code back, and only their sales of it go through
+    these windows.  All other sales are summed per stock code and day right away.
     """
     sold = cleaning.not_cancelled() & cleaning.is_positive() & cleaning.is_complete()
     back = F.col("invoice").startswith("C") & (F.col("quantity") < 0) & F.col("customer_id").isNotNull()
-    days = (lines.filter(F.col("invoice_ts").isNotNull() & (sold | back))
-            .groupBy("customer_id", "stock_code", F.to_date("invoice_ts").alias("date"))
-            .agg(F.coalesce(F.sum(F.when(sold, F.col("quantity"))), F.lit(0)).alias("sold"),
-                 F.sum("quantity").alias("change")))
+    dated = lines.filter(F.col("invoice_ts").isNotNull())
+    date = F.to_date("invoice_ts").alias("date")
+    returned = dated.filter(back).select(F.col("customer_id").alias("_customer"), F.col("stock_code").alias("_code")).distinct()
+    # A missing stock code counts as one of its own.  The many sales pass by a hash table of the few returns unsorted.
+    touched = dated.filter(sold | back).select("customer_id", "stock_code", date, "quantity").join(
+        returned.hint("shuffle_hash"), (F.col("customer_id") == F.col("_customer")) & F.col("stock_code").eqNullSafe(F.col("_code")), "left_semi")
+    days = touched.groupBy("customer_id", "stock_code", "date").agg(
+        F.sum(F.greatest("quantity", F.lit(0))).alias("sold"), F.sum("quantity").alias("change"))
     series = Window.partitionBy("customer_id", "stock_code")
     onwards = series.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     backwards = series.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, 0)
@@ -241,8 +248,10 @@ def net_sku_demand(lines: DataFrame) -> DataFrame:
                .withColumn("before", F.coalesce(F.lag("height").over(series.orderBy("date")), F.lit(0)))
                .withColumn("lowest", F.min("height").over(backwards)))
     left = F.greatest(F.lit(0), F.least(F.col("lowest") - F.col("before"), F.col("sold")))
-    return (stacked.filter("sold > 0").groupBy("stock_code", "date")
-            .agg(F.sum("sold").alias("gross"), F.sum(F.col("sold") - left).alias("cancelled"))
+    taken = stacked.select("stock_code", "date", F.lit(0).alias("gross"), (F.col("sold") - left).alias("cancelled"))
+    gross = dated.filter(sold).select("stock_code", date, F.col("quantity").alias("gross"), F.lit(0).alias("cancelled"))
+    return (gross.union(taken.filter("cancelled > 0")).groupBy("stock_code", "date")
+            .agg(F.sum("gross").alias("gross"), F.sum("cancelled").alias("cancelled"))
             .withColumn("demand", F.col("gross") - F.col("cancelled")))
 
 

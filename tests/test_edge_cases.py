@@ -49,6 +49,19 @@ def test_incomplete_keeps_empty_text(spark):
     assert cleaning.drop_incomplete(df).count() == 2
 
 
+def test_netting_of_missing_codes_missing_customers_and_repeated_lines(spark):
+    ts, later = dt.datetime(2024, 1, 1, 9), dt.datetime(2024, 1, 2, 9)
+    rows = [("1", None, "MUG", 5, ts, 1.0, 7), ("C2", None, None, -2, later, None, 7),
+            ("1", "A", "MUG", 4, ts, 1.0, None), ("C3", "A", "MUG", -4, later, 1.0, None),
+            ("4", "B", "MUG", 3, ts, 1.0, 7), ("4", "B", "MUG", 3, ts, 1.0, 7), ("4", "B", "MUG", 2, ts, 1.0, 8),
+            ("C5", "B", "MUG", -2, later, 1.0, 7), ("C5", "B", "MUG", -2, later, 1.0, 7),
+            (None, "B", "MUG", 1, later, 1.0, 7), ("6", "B", "MUG", 9, None, 1.0, 7), ("C7", "D", "MUG", -1, ts, 1.0, 7)]
+    df = spark.createDataFrame([(*r, "Northland", "FY2024") for r in rows], schemas.RETAIL_LINES)
+    got = {tuple(r) for r in retail.net_sku_demand(df).collect()}
+    assert got == {(None, ts.date(), 5, 2, 3), ("A", ts.date(), 4, 0, 4), ("B", ts.date(), 8, 3, 5), ("B", later.date(), 1, 1, 0)}
+    assert retail.net_sku_demand(df.limit(0)).collect() == []
+
+
 def test_categories_match_inside_words_and_first_priority_wins(spark):
     rules = spark.createDataFrame(RULES, schemas.CATEGORY_RULES)
     texts = spark.createDataFrame([("LEATHER WALLET",), ("HEART MUG",), ("XYZ",), (None,)],

@@ -54,6 +54,15 @@ def test_merged_exports_are_shuffled_once(spark, sf0001):
     assert text.count("Exchange hashpartitioning") == 1
 
 
+def test_only_sales_of_returned_products_are_netted(spark, sf0001):
+    text = plan_text(batch.net_sku_demand(spark, sf0001))
+    # The windows stand above the join that picks these sales, and the join can be split by Spark where one
+    # customer and stock code have many lines, since the daily sums are dealt anew.
+    above, below = text.split("LeftSemi")
+    assert "Window" in above and "Window" not in below
+    assert "Exchange" in above[above.rindex("Window"):]
+
+
 def test_result_sink_groups_forecasts_by_product_without_another_shuffle(spark, sf0001, monkeypatch, tmp_path):
     from stockcast.plans import reports
     plans, wide = [], reports.evaluation.predictions_wide
